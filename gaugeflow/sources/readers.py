@@ -61,9 +61,13 @@ def read_delimited_by_header(
     schema: T.StructType,
     sep: str = ";",
     encoding: str = "UTF-8",
+    null_value: str = "",
 ) -> DataFrame:
     """Read delimited text files whose header lines may order columns differently.
 
+    ``null_value`` is the text that stands for NULL; with a marker such as
+    ``\\N``, empty fields stay empty strings instead of becoming NULL.
+
     The files are scanned once without header handling. Each file's header row
     is recognised by holding every schema column name; it yields a small table
     (one row per file) of name-to-position maps, which is joined back to the
@@ -79,11 +83,17 @@ def read_delimited_by_header(
         .option("header", "false")
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(paths)
         .select("*", F.col("_metadata.file_path").alias("_file"))
     )
     cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    is_header = reduce(lambda a, b: a & b, [F.array_contains(cells, n) for n in names])
+    # array_contains is NULL (not false) when a row has NULL cells and no match.
+    is_header = F.coalesce(
+        reduce(lambda a, b: a & b, [F.array_contains(cells, n) for n in names]), F.lit(False)
+    )
     headers = raw.where(is_header).select(
         "_file",
         F.map_from_arrays(
@@ -103,9 +113,11 @@ def read_delimited_by_header(
     return out
 
 
-def read_export_files(spark: SparkSession, paths: str | list[str], sep: str = ";") -> DataFrame:
+def read_export_files(
+    spark: SparkSession, paths: str | list[str], sep: str = ";", null_value: str = ""
+) -> DataFrame:
     """Gauge export files (all text, header per file) as raw reading rows."""
-    return read_delimited_by_header(spark, paths, schemas.RAW_READINGS, sep=sep)
+    return read_delimited_by_header(spark, paths, schemas.RAW_READINGS, sep=sep, null_value=null_value)
 
 
 def read_sample_sheets(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
