@@ -65,11 +65,20 @@ def day_of(c: Column | str) -> Column:
 
     No time zone is applied: the day is the date as written, so
     ``2024-06-08T19:10:00.000Z`` is 2024-06-08. Impossible dates give NULL.
+    A regular expression checks the layout; the fields are fixed-width
+    substrings, which is cheaper than a date formatter on every row.
     """
     c = _col(c)
-    iso = F.try_to_date(F.regexp_extract(c, _ISO_DAY, 1), "yyyy-MM-dd")
-    dmy = F.try_to_date(F.regexp_extract(c, _DMY_DAY, 1), "dd/MM/yyyy")
-    return F.coalesce(iso, dmy)
+
+    def ymd(y: Column, m: Column, d: Column) -> Column:
+        zero = F.lit(0)
+        return F.try_make_timestamp_ntz(
+            y.cast("int"), m.cast("int"), d.cast("int"), zero, zero, zero.cast("decimal(8,6)")
+        ).cast("date")
+
+    iso = ymd(F.substring(c, 1, 4), F.substring(c, 6, 2), F.substring(c, 9, 2))
+    dmy = ymd(F.substring(c, 7, 4), F.substring(c, 4, 2), F.substring(c, 1, 2))
+    return F.when(c.rlike(_ISO_DAY), iso).when(c.rlike(_DMY_DAY), dmy)
 
 
 def sample_day(c: Column | str) -> Column:
@@ -91,28 +100,24 @@ def local_time(c: Column | str) -> Column:
 
     Accepted layouts: ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-ddTHH:mm:ss.000Z``
     (the ``Z`` is ignored: exports write local time) and ``dd/MM/yyyy HH:mm``.
-    Other text, or an impossible date or time, gives NULL.
+    Other text, or an impossible date or time, gives NULL. One regular
+    expression checks the layout; the fields are then fixed-width substrings.
     """
     c = _col(c)
 
-    def g(pattern: str, i: int) -> Column:
-        return F.regexp_extract(c, pattern, i)
+    def sub(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length)
 
-    iso = _make_ts(
-        g(_TS_ISO, 1), g(_TS_ISO, 2), g(_TS_ISO, 3), g(_TS_ISO, 4), g(_TS_ISO, 5),
-        g(_TS_ISO, 6).cast("decimal(8,6)"),
-    )
-    zulu_seconds = F.concat(g(_TS_ZULU, 6), g(_TS_ZULU, 7)).cast("decimal(8,6)")
-    zulu = _make_ts(
-        g(_TS_ZULU, 1), g(_TS_ZULU, 2), g(_TS_ZULU, 3), g(_TS_ZULU, 4), g(_TS_ZULU, 5),
-        zulu_seconds,
+    iso_like = _make_ts(
+        sub(1, 4), sub(6, 2), sub(9, 2), sub(12, 2), sub(15, 2), sub(18, 2).cast("decimal(8,6)")
     )
+    zulu_seconds = F.regexp_extract(c, r"T\d{2}:\d{2}:(\d{2}(\.\d{1,3})?)Z$", 1).cast("decimal(8,6)")
+    zulu = _make_ts(sub(1, 4), sub(6, 2), sub(9, 2), sub(12, 2), sub(15, 2), zulu_seconds)
     dmy = _make_ts(
-        g(_TS_DMY, 3), g(_TS_DMY, 2), g(_TS_DMY, 1), g(_TS_DMY, 4), g(_TS_DMY, 5),
-        F.lit(0).cast("decimal(8,6)"),
+        sub(7, 4), sub(4, 2), sub(1, 2), sub(12, 2), sub(15, 2), F.lit(0).cast("decimal(8,6)")
     )
     return (
-        F.when(c.rlike(_TS_ISO), iso)
+        F.when(c.rlike(_TS_ISO), iso_like)
         .when(c.rlike(_TS_ZULU), zulu)
         .when(c.rlike(_TS_DMY), dmy)
     )
@@ -122,10 +127,10 @@ def arrival_time(c: Column | str) -> Column:
     """Network receive time, strictly ``yyyy-MM-dd HH:mm:ss``."""
     c = _col(c)
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(c, _TS_ISO, i)
+    def sub(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length)
 
-    ts = _make_ts(g(1), g(2), g(3), g(4), g(5), g(6).cast("decimal(8,6)"))
+    ts = _make_ts(sub(1, 4), sub(6, 2), sub(9, 2), sub(12, 2), sub(15, 2), sub(18, 2).cast("decimal(8,6)"))
     return F.when(c.rlike(_TS_ISO), ts)
 
 
