@@ -163,3 +163,12 @@ def round_half_up(c: Column | str, places: int = 1) -> Column:
 def exact(c: Column | str, dtype: str = "decimal(38,6)") -> Column:
     """Exact decimal copy of a double that came from rounded decimal text."""
     return _col(c).cast(dtype)
+
+
+def exact_mean(c: Column | str, dtype: str = MEASURE_TYPE) -> Column:
+    """Arithmetic mean summed exactly in decimal, returned as double.
+
+    Values that came from decimal text convert back to decimal without loss,
+    so the mean does not depend on the order in which partitions are added.
+    """
+    return F.avg(_col(c).cast(dtype)).cast("double")

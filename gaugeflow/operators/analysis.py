@@ -41,7 +41,7 @@ def wet_dry_contrast(long_fact: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
+            P.exact_mean("value").alias("mean_value"),
         )
     )
 
@@ -124,7 +124,7 @@ def parameter_summary(long_samples: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, min, median and max per group."""
     return long_samples.groupBy("station_id", "parameter").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean_value"),
+        P.exact_mean("value").alias("mean_value"),
         F.stddev_samp("value").alias("stddev_value"),
         F.min("value").alias("min_value"),
         F.percentile("value", 0.5).alias("median_value"),
@@ -137,12 +137,31 @@ def parameter_monthly_trend(long_samples: DataFrame) -> DataFrame:
     monthly = (
         long_samples.where(F.col("sample_date").isNotNull())
         .groupBy("station_id", "parameter", P.month_start("sample_date").alias("month_start"))
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean_value"))
+        .agg(F.count(F.lit(1)).alias("n"), P.exact_mean("value").alias("mean_value"))
     )
     w = Window.partitionBy("station_id", "parameter").orderBy("month_start")
     return monthly.withColumn("mean_change", F.col("mean_value") - F.lag("mean_value").over(w))
 
 
+def parameter_seasonality(long_samples: DataFrame) -> DataFrame:
+    """Mean of each parameter per station and calendar month, over all years.
+
+    Separates the seasonal cycle from rain effects: a wet-day contrast is only
+    meaningful against the usual value of the same month. Undated samples are
+    left out; ``n_years`` counts the distinct years behind each mean.
+    """
+    dated = long_samples.where(F.col("sample_date").isNotNull())
+    return dated.groupBy(
+        "station_id", "parameter", F.month("sample_date").cast("int").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(F.year("sample_date")).alias("n_years"),
+        P.exact_mean("value").alias("mean_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
 def exceedance_by_rain_context(long_fact: DataFrame, limits: DataFrame, recent_days: int = 5) -> DataFrame:
     """Share of values outside the expected range, per parameter and rain context."""
     labelled = long_fact.withColumn("context", context_label(recent_days))
@@ -172,7 +191,7 @@ def rain_lag_response(long_fact: DataFrame) -> DataFrame:
     return (
         long_fact.withColumn("bucket", lag_bucket(F.col("days_since_rain")))
         .groupBy("parameter", "bucket")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean_value"))
+        .agg(F.count(F.lit(1)).alias("n"), P.exact_mean("value").alias("mean_value"))
     )
 
 
@@ -209,8 +228,8 @@ def wet_dry_significance(long_fact: DataFrame) -> DataFrame:
     moments = long_fact.where(F.col("rained").isNotNull()).groupBy("parameter").agg(
         F.count(wet).alias("n_wet"),
         F.count(dry).alias("n_dry"),
-        F.avg(wet).alias("mean_wet"),
-        F.avg(dry).alias("mean_dry"),
+        P.exact_mean(wet).alias("mean_wet"),
+        P.exact_mean(dry).alias("mean_dry"),
         F.var_samp(wet).alias("_vw"),
         F.var_samp(dry).alias("_vd"),
     )

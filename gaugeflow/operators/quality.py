@@ -8,6 +8,7 @@ rather than exploding every input row once per column before the shuffle.
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -170,16 +171,35 @@ def duplicate_keys(samples: DataFrame, keys: tuple[str, ...] = ("station_id", "s
     )
 
 
+def latest_changing_load(raw: DataFrame) -> int | None:
+    """The highest load that adds a sample or changes a cell of an earlier version.
+
+    One aggregation over the distinct versions; a single number reaches the
+    driver.
+    """
+    fields = list(RAW_SAMPLE_FIELDS)
+    versions = raw.select("sample_id", "load_id", *fields).dropDuplicates(["sample_id", "load_id"])
+    w = Window.partitionBy("sample_id").orderBy("load_id")
+    first = F.lag("load_id").over(w).isNull()
+    changed = [~F.col(c).eqNullSafe(F.lag(c).over(w)) for c in fields]
+    marks = versions.select("load_id", (first | reduce(lambda x, y: x | y, changed)).alias("m"))
+    return marks.where("m").agg(F.max("load_id")).first()[0]
+
+
 def snapshot_diff(raw: DataFrame, load_id: int | Column | None = None) -> DataFrame:
-    """Samples added and cells changed by load ``load_id`` (default: the latest).
+    """Samples added and cells changed by load ``load_id``.
 
     The old snapshot holds each sample's row of highest load below
-    ``load_id``; the new one each sample's row of highest load overall.
+    ``load_id``; the new one each sample's row of highest load overall. By
+    default ``load_id`` is the latest load that adds a sample or changes a
+    cell, so the comparison is never empty for a table that has data.
     """
     from gaugeflow.operators.samples import latest_loads
 
     if load_id is None:
-        cut = raw.select(F.max("load_id")).scalar()
+        load_id = latest_changing_load(raw)
+    if load_id is None:
+        cut = F.lit(None).cast("bigint")
     elif isinstance(load_id, Column):
         cut = load_id
     else:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.functions import parse as P
 from gaugeflow.functions.geo import great_circle_km, grid_cell, neighbour_cells
 
 
@@ -119,5 +120,5 @@ def network_agreement(recency: DataFrame, stations: DataFrame, max_km: float = 1
         F.first("distance_km").alias("distance_km"),
         F.count(F.lit(1)).alias("n_common_days"),
         F.count_if(F.col("rained_a") == F.col("rained_b")).alias("n_agree"),
-        F.avg(F.abs(F.col("mm_a") - F.col("mm_b"))).alias("mean_abs_diff_mm"),
+        P.exact_mean(F.abs(F.col("mm_a") - F.col("mm_b")), "decimal(38,6)").alias("mean_abs_diff_mm"),
     )

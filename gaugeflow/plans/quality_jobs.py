@@ -117,17 +117,24 @@ WHERE sample_date IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2""",
 
 
 def dq_snapshot_diff_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Samples added and cells changed by the latest sample load."""
+    """Samples added and cells changed by the latest load that changed anything."""
     return quality.snapshot_diff(Inputs(spark, folder).samples())
 
 
+_DIFF_MARKS = " OR ".join(
+    f"{c} IS DISTINCT FROM lag({c}) OVER s" for c in RAW_SAMPLE_FIELDS
+)
+
 _DIFF_CELLS = "\n  UNION ALL ".join(
     f"SELECT n.sample_id, '{c}' AS column_name, o.{c} AS old_value, n.{c} AS new_value "
     f"FROM new n JOIN old o USING (sample_id) WHERE o.{c} IS DISTINCT FROM n.{c}"
     for c in RAW_SAMPLE_FIELDS
 )
 
-DQ_SNAPSHOT_DIFF_SQL = f"""WITH cut AS (SELECT max(load_id) AS l FROM water_samples),
+DQ_SNAPSHOT_DIFF_SQL = f"""WITH v AS (SELECT DISTINCT ON (sample_id, load_id) * FROM water_samples ORDER BY sample_id, load_id),
+marks AS (SELECT load_id, lag(load_id) OVER s IS NULL OR {_DIFF_MARKS} AS m
+          FROM v WINDOW s AS (PARTITION BY sample_id ORDER BY load_id)),
+cut AS (SELECT max(load_id) AS l FROM marks WHERE m),
 new AS (SELECT * FROM water_samples
         QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY load_id DESC) = 1),
 old AS (SELECT * FROM water_samples WHERE load_id < (SELECT l FROM cut)
@@ -419,7 +426,7 @@ NETWORK_AGREEMENT_SQL = with_ctes(
 SELECT p.station_a, p.station_b, any_value(p.distance_km) AS distance_km,
        count(*)::BIGINT AS n_common_days,
        count(*) FILTER (WHERE ra.rained = rb.rained)::BIGINT AS n_agree,
-       avg(abs(ra.rain_mm - rb.rain_mm)) AS mean_abs_diff_mm
+       avg(abs(ra.rain_mm - rb.rain_mm)::DECIMAL(38,6))::DOUBLE AS mean_abs_diff_mm
 FROM pairs p
 JOIN rain_recency ra ON ra.station_id = p.station_a
 JOIN rain_recency rb ON rb.station_id = p.station_b AND rb.obs_date = ra.obs_date

@@ -37,7 +37,7 @@ def wet_dry_contrast_job(spark: SparkSession, folder: str) -> DataFrame:
 WET_DRY_CONTRAST_SQL = with_ctes(
     _LONG_GOLD,
     """SELECT condition_source, parameter, condition, count(*)::BIGINT AS n,
-       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+       min(value) AS min_value, max(value) AS max_value, avg(value::DECIMAL(28,8))::DOUBLE AS mean_value
 FROM (SELECT 'field' AS condition_source, parameter, field_condition AS condition, value FROM long_gold
       UNION ALL
       SELECT 'gauge', parameter, CASE WHEN rained THEN 'wet' WHEN NOT rained THEN 'dry' END, value FROM long_gold)
@@ -105,7 +105,7 @@ def parameter_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 PARAMETER_SUMMARY_SQL = with_ctes(
     _LONG_SILVER,
-    """SELECT station_id, parameter, count(*)::BIGINT AS n, avg(value) AS mean_value,
+    """SELECT station_id, parameter, count(*)::BIGINT AS n, avg(value::DECIMAL(28,8))::DOUBLE AS mean_value,
        stddev_samp(value) AS stddev_value, min(value) AS min_value,
        quantile_cont(value, 0.5) AS median_value, max(value) AS max_value
 FROM long_samples GROUP BY 1, 2""",
@@ -121,11 +121,25 @@ PARAMETER_MONTHLY_TREND_SQL = with_ctes(
     _LONG_SILVER,
     """SELECT *, mean_value - lag(mean_value) OVER (PARTITION BY station_id, parameter ORDER BY month_start) AS mean_change
 FROM (SELECT station_id, parameter, date_trunc('month', sample_date)::DATE AS month_start,
-             count(*)::BIGINT AS n, avg(value) AS mean_value
+             count(*)::BIGINT AS n, avg(value::DECIMAL(28,8))::DOUBLE AS mean_value
       FROM long_samples WHERE sample_date IS NOT NULL GROUP BY 1, 2, 3)""",
 )
 
 
+def parameter_seasonality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of each parameter per station and calendar month over all years."""
+    return analysis.parameter_seasonality(Inputs(spark, folder).long_samples())
+
+
+PARAMETER_SEASONALITY_SQL = with_ctes(
+    _LONG_SILVER,
+    """SELECT station_id, parameter, month(sample_date)::INT AS month, count(*)::BIGINT AS n,
+       count(DISTINCT year(sample_date))::BIGINT AS n_years,
+       avg(value::DECIMAL(28,8))::DOUBLE AS mean_value, min(value) AS min_value, max(value) AS max_value
+FROM long_samples WHERE sample_date IS NOT NULL GROUP BY 1, 2, 3""",
+)
+
+
 def exceedance_by_rain_context_job(spark: SparkSession, folder: str) -> DataFrame:
     """How often each parameter leaves its range, by rain context."""
     i = Inputs(spark, folder)
@@ -153,7 +167,7 @@ RAIN_LAG_RESPONSE_SQL = with_ctes(
        CASE WHEN days_since_rain IS NULL THEN 'unknown'
             WHEN days_since_rain <= 5 THEN CAST(days_since_rain AS VARCHAR)
             WHEN days_since_rain <= 10 THEN '6-10' ELSE '11+' END AS bucket,
-       count(*)::BIGINT AS n, avg(value) AS mean_value
+       count(*)::BIGINT AS n, avg(value::DECIMAL(28,8))::DOUBLE AS mean_value
 FROM long_gold GROUP BY 1, 2""",
 )
 

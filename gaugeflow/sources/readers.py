@@ -123,3 +123,13 @@ def read_export_files(
 def read_sample_sheets(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
     """Field-sample sheets with a header, measurements kept as text."""
     return read_delimited_by_header(spark, paths, schemas.RAW_SAMPLES, sep=sep)
+
+
+def read_csv_inferred(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
+    """Header CSV with Spark's type inference, for exploring a new sheet layout.
+
+    Inference costs an extra pass over the files and its result depends on
+    the data (whole numbers become int, an empty column string), so the
+    layer refresh always reads with declared schemas instead.
+    """
+    return spark.read.option("header", "true").option("sep", sep).option("inferSchema", "true").csv(paths)

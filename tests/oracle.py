@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(v.tolist())
     if isinstance(v, list):
@@ -40,11 +40,25 @@ def _norm(v):
     return v
 
 
+def _key(x):
+    if isinstance(x, float):
+        return (False, f"{x:.4g}")
+    return (x is None, str(x))
+
+
 def canonical(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = []
     for rec in df[columns].itertuples(index=False, name=None):
         rows.append(tuple(_norm(v) for v in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple(_key(x) for x in r))
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def spark_pandas(df) -> pd.DataFrame:
@@ -66,5 +80,5 @@ def assert_same_rows(spark_df, folder: str, sql: str, ignore: tuple[str, ...] =
         a = canonical(got, cols)
         b = canonical(exp_df, cols)
     assert len(a) == len(b), (len(a), len(b))
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not all(_same(p, q) for p, q in zip(x, y))]
     assert not bad, bad[:5]
