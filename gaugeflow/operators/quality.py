@@ -527,3 +527,42 @@ def quarantine_samples(raw: DataFrame, stations: DataFrame) -> DataFrame:
         .where(F.col("c.reason").isNotNull())
         .select("sample_id", "load_id", "c.column_name", "c.raw_value", "c.reason")
     )
+
+
+def station_reliability(raw: DataFrame, daily: DataFrame) -> DataFrame:
+    """Monthly reliability of each gauge: coverage, gaps and arrival delay in one row.
+
+    ``reliability`` is the share of the month's days within the station's
+    record span that have adequate coverage. Arrival delay comes from rows
+    with a readable observation and arrival time. Used to pick donor gauges
+    and to flag stations for maintenance.
+    """
+    cover = coverage_by_station_month(daily)
+    delays = (
+        raw.select(
+            "station_id",
+            P.local_time("observed_at").alias("_t"),
+            F.timestamp_diff("SECOND", P.local_time("observed_at"), P.arrival_time("received_at")).alias("_d"),
+        )
+        .where(F.col("_d").isNotNull())
+        .groupBy("station_id", F.trunc(F.col("_t").cast("date"), "month").alias("month_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n_timed_rows"),
+            F.percentile("_d", 0.5).alias("median_delay_s"),
+            F.count_if(F.col("_d") > 86400).alias("n_over_day"),
+        )
+    )
+    joined = cover.join(delays, ["station_id", "month_start"], "left")
+    span = F.col("days_with_data") + F.col("missing_days")
+    return joined.select(
+        "station_id",
+        "month_start",
+        span.cast("int").alias("days_in_span"),
+        "days_with_data",
+        "adequate_days",
+        "missing_days",
+        F.coalesce("n_timed_rows", F.lit(0)).alias("n_timed_rows"),
+        "median_delay_s",
+        F.coalesce("n_over_day", F.lit(0)).alias("n_over_day"),
+        (F.col("adequate_days") / span).alias("reliability"),
+    )

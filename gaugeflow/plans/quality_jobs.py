@@ -433,3 +433,23 @@ JOIN rain_recency rb ON rb.station_id = p.station_b AND rb.obs_date = ra.obs_dat
 WHERE p.distance_km <= 10.0
 GROUP BY 1, 2""",
 )
+
+
+def station_reliability_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly reliability of each gauge: coverage, gaps and arrival delay."""
+    i = Inputs(spark, folder)
+    return quality.station_reliability(i.readings(), i.daily())
+
+
+STATION_RELIABILITY_SQL = f"""WITH cov AS ({COVERAGE_BY_STATION_MONTH_SQL}),
+dl AS (
+  SELECT station_id, date_trunc('month', t)::DATE AS month_start, count(*)::BIGINT AS n_timed_rows,
+         quantile_cont(d, 0.5) AS median_delay_s, count(*) FILTER (WHERE d > 86400)::BIGINT AS n_over_day
+  FROM (SELECT station_id, {LOCAL_TIME_SQL} AS t, datediff('second', {LOCAL_TIME_SQL}, {_ARRIVAL_SQL}) AS d
+        FROM gauge_readings)
+  WHERE d IS NOT NULL GROUP BY 1, 2)
+SELECT cov.station_id, cov.month_start, (days_with_data + missing_days)::INT AS days_in_span,
+       days_with_data, adequate_days, missing_days, coalesce(n_timed_rows, 0)::BIGINT AS n_timed_rows,
+       median_delay_s, coalesce(n_over_day, 0)::BIGINT AS n_over_day,
+       adequate_days::DOUBLE / (days_with_data + missing_days) AS reliability
+FROM cov LEFT JOIN dl USING (station_id, month_start)"""

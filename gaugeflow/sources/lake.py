@@ -127,7 +127,8 @@ class Lake:
             old = _signature(self.spark.table(name).schema)
             if old == _signature(schema):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-                self._comment_table(name, comment)
+                if comment != self.spark.catalog.getTable(name).description:
+                    self._comment_table(name, comment)
                 self._comment_columns(name, schema)
                 return
             self.spark.sql(f"DROP TABLE {name}")
@@ -140,9 +141,10 @@ class Lake:
             self.spark.sql(f"COMMENT ON TABLE {name} IS {_sql_text(comment)}")
 
     def _comment_columns(self, name: str, schema: T.StructType) -> None:
+        stored = {c.name: c.description for c in self.spark.catalog.listColumns(name)}
         for f in schema.fields:
             text = f.metadata.get("comment")
-            if text is not None:
+            if text is not None and stored.get(f.name) != text:
                 self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN {f.name} COMMENT {_sql_text(text)}")
 
     def set_column_comments(self, layer: str, table: str, comments: dict[str, str]) -> None:

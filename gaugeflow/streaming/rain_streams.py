@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 from gaugeflow.columns import DAILY_COLUMNS
 from gaugeflow.functions import parse as P
 from gaugeflow.operators import fact, rain
-from gaugeflow.plans.incremental import ReadingMerger, merge_sample_load
+from gaugeflow.plans.incremental import ReadingMerger, SampleMerger
 from gaugeflow.sources import schemas
+from gaugeflow.sources.monthly import MonthlyTable
 from gaugeflow.sources.lake import Lake
 
 
@@ -33,15 +34,11 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, base_path:
     return reader.parquet(path)
 
 
-def upsert(lake: Lake, layer: str, table: str, rows: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``rows`` and add new ones."""
-    rows = rows.checkpoint()
-    if lake.exists(layer, table):
-        kept = lake.read(layer, table).join(rows.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(rows).checkpoint()
-    else:
-        merged = rows
-    lake.write(merged, layer, table, replace_schema=True)
+def result_table(
+    lake: Lake, layer: str, table: str, schema: T.StructType, date_col: str, keys: list[str]
+) -> MonthlyTable:
+    """Output table of a stream, partitioned by month so an upsert rewrites only touched months."""
+    return MonthlyTable(lake.spark, f"{lake.root}/{layer}/{table}", schema, date_col, keys)
 
 
 def _run(query_builder, checkpoint: str):
@@ -72,11 +69,15 @@ def stream_daily_rain(
         rain.coverage_class(F.col("n_readings"), min_readings).alias("coverage"),
     )
 
+    out = result_table(
+        lake, "silver", "silver_daily_rain_stream", shaped.schema, "obs_date", ["station_id", "obs_date"]
+    )
+
     def sink(batch: DataFrame, _epoch: int) -> None:
-        upsert(lake, "silver", "silver_daily_rain", batch.select(*DAILY_COLUMNS), ["station_id", "obs_date"])
+        out.upsert(batch.select(*DAILY_COLUMNS))
 
     _run(shaped.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return lake.read("silver", "silver_daily_rain")
+    return out.read()
 
 
 def hourly_with_lateness(rows: DataFrame, allowed_hours: int = 24) -> DataFrame:
@@ -124,11 +125,15 @@ def stream_rain_with_lateness(
     """Maintain hourly rain with late-row counts from a stream of raw rows."""
     shaped = _hourly_totals(hourly_with_lateness(source, allowed_hours))
 
+    out = result_table(
+        lake, "silver", "hourly_rain_lateness", shaped.schema, "hour_start", ["station_id", "hour_start"]
+    )
+
     def sink(batch: DataFrame, _epoch: int) -> None:
-        upsert(lake, "silver", "hourly_rain_lateness", batch, ["station_id", "hour_start"])
+        out.upsert(batch)
 
     _run(shaped.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return lake.read("silver", "hourly_rain_lateness")
+    return out.read()
 
 
 def stream_sample_fact(
@@ -146,11 +151,10 @@ def stream_sample_fact(
     The two streams run one after the other so their gold upserts never race.
     """
     merger = ReadingMerger(lake)
+    sample_store = SampleMerger(lake)
 
     def emit(sample_ids: DataFrame | None, station_days: DataFrame | None) -> None:
-        if not lake.exists("silver", "silver_samples"):
-            return
-        current = lake.read("silver", "silver_samples")
+        current = sample_store.samples()
         if sample_ids is not None:
             current = current.join(sample_ids, "sample_id", "left_semi")
         if station_days is not None:
@@ -159,24 +163,19 @@ def stream_sample_fact(
                 ["station_id", "sample_date"],
                 "left_semi",
             )
-        recency = (
-            lake.read("silver", "rain_recency")
-            if lake.exists("silver", "rain_recency")
-            else lake.spark.createDataFrame([], rain_recency_schema(lake.spark))
-        )
-        upsert(lake, "gold", "gold_sample_fact", fact.sample_fact(current, recency), ["sample_id"])
+        rows = fact.sample_fact(current, merger.recency()).checkpoint()
+        if lake.exists("gold", "gold_sample_fact"):
+            kept = lake.read("gold", "gold_sample_fact").join(rows.select("sample_id"), "sample_id", "left_anti")
+            rows = kept.unionByName(rows).checkpoint()
+        lake.write(rows, "gold", "gold_sample_fact")
 
     def on_readings(batch: DataFrame, epoch: int) -> None:
-        batch = batch.checkpoint()
-        merger.apply(batch, f"r{epoch:08d}")
-        touched = rain.parsed_readings(batch).select("station_id", "obs_date").where(
-            F.col("obs_date").isNotNull()
-        ).distinct()
+        touched = merger.apply(batch, f"r{epoch:08d}")
         emit(None, touched)
 
     def on_samples(batch: DataFrame, epoch: int) -> None:
         batch = batch.checkpoint()
-        merge_sample_load(lake, batch)
+        sample_store.merge(batch)
         emit(batch.select("sample_id").distinct(), None)
 
     _run(readings.writeStream.foreachBatch(on_readings), f"{checkpoint}/readings")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixtures import edge_reading_rows, readings_df, sample_row, samples_df
 from gaugeflow.columns import SILVER_SAMPLE_COLUMNS
 from gaugeflow.operators import rain, samples
-from gaugeflow.plans.incremental import ExportLoader, ReadingMerger, merge_sample_load
+from gaugeflow.plans.incremental import ExportLoader, ReadingMerger, SampleMerger
 from gaugeflow.sources import schemas
 from gaugeflow.sources.lake import Lake
 from gaugeflow.sources.readers import RawTables, read_export_files
@@ -59,6 +59,10 @@ def test_export_loader_resumes_without_loss_or_double_load(spark, scratch_dir):
         loader.load(failing, files_per_commit=2)
     loader.load(exports)
     assert loader.load(exports) == []
+    by_file = {}
+    for name in sorted(os.listdir(landing)):
+        by_file.setdefault(name, []).append(os.path.join(landing, name))
+    assert loader.load_files(by_file) == []
     expected = readings_df(spark, rows)
     got = loader.table()
     assert got.count() == len(rows)
@@ -81,13 +85,13 @@ def _sample_loads():
 def test_sample_upsert_out_of_order_and_repeated(spark, scratch_dir):
     rows = _sample_loads()
     raw = samples_df(spark, rows)
-    lake = Lake.fresh(spark, scratch_dir)
+    merger = SampleMerger(Lake.fresh(spark, scratch_dir))
     for load_id in (3, 1, 4, 2, 3):
-        merge_sample_load(lake, raw.where(F.col("load_id") == load_id))
-    got = lake.read("silver", "silver_samples").drop("ingested_at")
+        merger.merge(raw.where(F.col("load_id") == load_id))
+    got = merger.samples().drop("ingested_at")
     expected = samples.refine_samples(raw).drop("ingested_at")
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
-    assert lake.read("silver", "silver_samples").columns == list(SILVER_SAMPLE_COLUMNS)
+    assert merger.samples().columns == list(SILVER_SAMPLE_COLUMNS)
 
 
 def test_reading_merger_matches_full_rebuild(spark, sf0001, scratch_dir):
@@ -112,3 +116,20 @@ def test_reading_merger_on_the_edge_case(spark, scratch_dir):
     merger.apply(raw.where(F.col("observed_at") < "2024-01-05"), "earlier")
     expected = rain.rain_recency(rain.daily_rain(raw))
     assert sorted(merger.recency().collect()) == sorted(expected.select(*merger.recency().columns).collect())
+
+
+def test_load_files_reads_only_pending_files(spark, scratch_dir):
+    rows = _many_file_rows()
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _write_exports(landing, rows)
+    by_file = {name: [os.path.join(landing, name)] for name in sorted(os.listdir(landing))}
+    loader = ExportLoader(spark, os.path.join(scratch_dir, "bronze"))
+    first = loader.load_files(dict(list(by_file.items())[:7]), files_per_commit=3)
+    # A loaded file that is no longer readable is never opened again.
+    os.remove(by_file[first[0]][0])
+    rest = loader.load_files(by_file)
+    assert len(first) + len(rest) == len(by_file)
+    expected = readings_df(spark, rows)
+    got = loader.table()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
