@@ -69,13 +69,15 @@ def read_delimited_by_header(
     ``\\N``, empty fields stay empty strings instead of becoming NULL.
 
     The files are scanned once without header handling. Each file's header row
-    is recognised by holding every schema column name; it yields a small table
-    (one row per file) of name-to-position maps, which is joined back to the
-    data rows by file path. Columns missing from a file's header read as NULL.
-    Values are then cast to the declared schema, NULL on failure.
+    is recognised by its cells being mostly schema column names; it yields a
+    small table (one row per file) of name-to-position maps, which is joined
+    back to the data rows by file path. Columns missing from a file's header
+    read as NULL and unknown columns are ignored. Values are then cast to the
+    declared schema, NULL on failure.
     """
     names = [f.name for f in schema.fields]
-    width = len(names)
+    # A few spare cells so that files with extra, unknown columns still read.
+    width = len(names) + 8
     text = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     raw = (
         spark.read.schema(text)
@@ -90,15 +92,20 @@ def read_delimited_by_header(
         .select("*", F.col("_metadata.file_path").alias("_file"))
     )
     cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    # array_contains is NULL (not false) when a row has NULL cells and no match.
-    is_header = F.coalesce(
-        reduce(lambda a, b: a & b, [F.array_contains(cells, n) for n in names]), F.lit(False)
+    # A header row is one whose cells are mostly known column names; a data
+    # row never holds two of them.
+    present = F.size(F.filter(cells, lambda c: c.isNotNull()))
+    named = F.size(F.filter(cells, lambda c: c.isin(names)))
+    is_header = (named >= 2) & (named * 2 > present)
+    positions = F.filter(
+        F.transform(
+            F.sequence(F.lit(1), F.lit(width)),
+            lambda i: F.struct(F.element_at(cells, i).alias("k"), i.alias("v")),
+        ),
+        lambda e: e["k"].isin(names),
     )
     headers = raw.where(is_header).select(
-        "_file",
-        F.map_from_arrays(
-            cells, F.sequence(F.lit(1), F.lit(width))
-        ).alias("_pos"),
+        "_file", F.map_from_entries(positions).alias("_pos")
     ).dropDuplicates(["_file"])
     data = raw.where(~is_header).join(headers, "_file", "inner")
     cells_of = F.array(*[F.col(f"_c{i}") for i in range(width)])
