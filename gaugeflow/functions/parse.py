@@ -39,7 +39,9 @@ def parse_decimal(c: Column | str, dtype: str = AMOUNT_TYPE) -> Column:
     """Exact number from export text such as ``' 0,2'``; NULL if not finite.
 
     ``NaN``, ``Infinity``, ``1.234,5`` (which becomes ``1.234.5``), ``n/d``,
-    ``<0.01`` and blanks give NULL because a decimal cannot hold them.
+    ``<0.01`` and blanks give NULL because a decimal cannot hold them. Blanks
+    and ASCII control characters around the number are ignored; digits must be
+    ASCII.
     """
     return number_text(c).try_cast(dtype)
 
