@@ -80,7 +80,10 @@ def turbidity_forecast(
     ``p_exceed``, ``exceeds`` (observed; NULL without a measurement) and
     ``alert`` (``p_exceed`` at least ``alert_probability``).
     """
-    feats = forecast_features(fact, daily)
+    # The hold-out date, the fit and the scoring each pass over the features;
+    # computing them once (lineage cut in the shared checkpoint folder) keeps
+    # the gold and antecedent-rain joins from running three times.
+    feats = forecast_features(fact, daily).checkpoint()
     if holdout_from is None:
         holdout_from = default_holdout(feats)
     split = F.when(F.col("sample_date") < F.lit(holdout_from), "train").otherwise("test")
