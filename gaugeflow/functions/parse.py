@@ -35,15 +35,19 @@ def number_text(c: Column | str) -> Column:
     return F.replace(F.trim(_col(c)), F.lit(","), F.lit("."))
 
 
+# Plain decimal notation: optional sign, ASCII digits, at most one point.
+_PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+
+
 def parse_decimal(c: Column | str, dtype: str = AMOUNT_TYPE) -> Column:
-    """Exact number from export text such as ``' 0,2'``; NULL if not finite.
+    """Exact number from export text such as ``' 0,2'``; NULL if not a plain number.
 
     ``NaN``, ``Infinity``, ``1.234,5`` (which becomes ``1.234.5``), ``n/d``,
-    ``<0.01`` and blanks give NULL because a decimal cannot hold them. Blanks
-    and ASCII control characters around the number are ignored; digits must be
-    ASCII.
+    ``<0.01``, scientific notation and blanks give NULL; so does a value too
+    large for ``dtype``. Blanks around the number are ignored.
     """
-    return number_text(c).try_cast(dtype)
+    t = number_text(c)
+    return F.when(t.rlike(_PLAIN_NUMBER), t.try_cast(dtype))
 
 
 def parse_measure(c: Column | str) -> Column:

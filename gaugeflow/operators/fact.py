@@ -26,16 +26,31 @@ REPORT_COLUMNS = (
 )
 
 
+def days_of_samples(daily: DataFrame, samples: DataFrame) -> DataFrame:
+    """Rows of a daily table whose station and day carry at least one sample.
+
+    A semi-join with the samples' (station, day) keys. The key set is small
+    next to a daily table of every station and day, so Catalyst can broadcast
+    it (when its measured size allows) and filter the daily rows where they
+    lie, without shuffling them.
+    """
+    keys = samples.where(F.col("sample_date").isNotNull()).select(
+        "station_id", F.col("sample_date").alias("obs_date")
+    )
+    return daily.join(keys, ["station_id", "obs_date"], "left_semi")
+
+
 def sample_fact(samples: DataFrame, recency: DataFrame) -> DataFrame:
     """Left join of samples to the recency row of the same station and day.
 
     The join is exact, not as-of: a sample on a day without gauge rows, with
     no date, or at an unknown station gets NULL in all five rain columns (a
     missing day is not a dry day). The rain flag comes from the recency table
-    and is never filled. Catalyst chooses the strategy from table sizes:
-    broadcast while the daily table is small, sort-merge once it is not.
+    and is never filled. The recency rows are first reduced to the sampled
+    station days (``days_of_samples``), so the final join meets a table no
+    larger than the samples and the full daily history is never shuffled for it.
     """
-    rain = recency.select(
+    rain = days_of_samples(recency, samples).select(
         "station_id", F.col("obs_date").alias("sample_date"), *FACT_RAIN_COLUMNS
     )
     return samples.join(rain, ["station_id", "sample_date"], "left").select(*GOLD_COLUMNS)

@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 
 from gaugeflow.columns import CATEGORICAL, MEASURES, RAW_SAMPLE_FIELDS
 from gaugeflow.functions import parse as P
+from gaugeflow.operators.fact import days_of_samples
 from gaugeflow.operators.rain import parsed_readings
+from gaugeflow.operators.samples import latest_loads
 
 COMPLETENESS_COLUMNS = ("sample_date", *CATEGORICAL, *MEASURES)
 
@@ -84,8 +86,12 @@ def station_outages(daily: DataFrame, min_days: int = 7) -> DataFrame:
 
 
 def uncovered_samples(samples: DataFrame, daily: DataFrame) -> DataFrame:
-    """Dated samples whose station and day have no gauge row."""
-    days = daily.select("station_id", F.col("obs_date").alias("sample_date"))
+    """Dated samples whose station and day have no gauge row.
+
+    The daily rows are first reduced to sampled station days, so the anti-join
+    never shuffles the whole daily table.
+    """
+    days = days_of_samples(daily, samples).select("station_id", F.col("obs_date").alias("sample_date"))
     return (
         samples.where(F.col("sample_date").isNotNull())
         .select("sample_id", "station_id", "sample_date")
@@ -194,8 +200,6 @@ def snapshot_diff(raw: DataFrame, load_id: int | Column | None = None) -> DataFr
     default ``load_id`` is the latest load that adds a sample or changes a
     cell, so the comparison is never empty for a table that has data.
     """
-    from gaugeflow.operators.samples import latest_loads
-
     if load_id is None:
         load_id = latest_changing_load(raw)
     if load_id is None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions import parse as P
 from gaugeflow.functions.geo import great_circle_km, grid_cell, neighbour_cells
+from gaugeflow.operators.fact import days_of_samples
 
 
 def nearby_pairs(stations: DataFrame, max_km: float) -> DataFrame:
@@ -62,7 +63,7 @@ def neighbor_gauge_fill(
     smaller station id. Samples without a donor keep NULL donor columns.
     """
     registered = stations.select("station_id")
-    own_days = daily.select("station_id", F.col("obs_date").alias("sample_date"))
+    own_days = days_of_samples(daily, samples).select("station_id", F.col("obs_date").alias("sample_date"))
     wanting = (
         samples.where(F.col("sample_date").isNotNull())
         .select("sample_id", "station_id", "sample_date")

@@ -12,8 +12,9 @@ from gaugeflow.columns import MEASURES
 
 
 def number_sql(col: str, dtype: str = "DECIMAL(28,8)") -> str:
-    """Exact number from text; NULL when not a finite decimal."""
-    return f"TRY_CAST(replace(trim({col}), ',', '.') AS {dtype})"
+    """Exact number from text in plain decimal notation; NULL otherwise."""
+    t = f"replace(trim({col}), ',', '.')"
+    return f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$') THEN TRY_CAST({t} AS {dtype}) END)"
 
 
 def day_sql(col: str) -> str:

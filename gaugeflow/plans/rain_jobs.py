@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import fact, rain
-from gaugeflow.plans.common_sql import GOLD_CTES, RAIN_CTES, RECENCY_CTES, SILVER_CTES, with_ctes
+from gaugeflow.plans.common_sql import GOLD_CTES, RAIN_CTES, RECENCY_CTES, SILVER_CTES, number_sql, with_ctes
 from gaugeflow.plans.inputs import Inputs
 
 
@@ -96,7 +96,7 @@ parsed AS (
                 THEN try_strptime(substr(observed_at, 1, 10), '%Y-%m-%d')::DATE END,
            CASE WHEN regexp_matches(observed_at, '^\\d{2}/\\d{2}/\\d{4}')
                 THEN try_strptime(substr(observed_at, 1, 10), '%d/%m/%Y')::DATE END) AS obs_date,
-         TRY_CAST(replace(trim(amount), ',', '.') AS DECIMAL(20,6)) AS amount_mm
+         """ + number_sql("amount", "DECIMAL(20,6)") + """ AS amount_mm
   FROM latest)
 SELECT station_id, obs_date, round(sum(amount_mm), 1)::DOUBLE AS rain_mm,
        count(*)::BIGINT AS n_readings,
@@ -118,7 +118,7 @@ LOCAL_TIME_SQL = """coalesce(
        THEN try_strptime(observed_at, '%d/%m/%Y %H:%M') END)"""
 
 HOURLY_RAIN_SQL = f"""SELECT station_id, date_trunc('hour', ts) AS hour_start,
-       round(sum(TRY_CAST(replace(trim(amount), ',', '.') AS DECIMAL(20,6))), 1)::DOUBLE AS rain_mm,
+       round(sum({number_sql("amount", "DECIMAL(20,6)")}), 1)::DOUBLE AS rain_mm,
        count(*)::BIGINT AS n_readings
 FROM (SELECT *, {LOCAL_TIME_SQL} AS ts FROM gauge_readings)
 WHERE ts IS NOT NULL GROUP BY 1, 2"""

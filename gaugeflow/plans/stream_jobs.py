@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.plans.common_sql import number_sql
 from gaugeflow.plans.rain_jobs import LOCAL_TIME_SQL
 from gaugeflow.sources import schemas
 from gaugeflow.sources.lake import Lake
@@ -35,7 +36,7 @@ def stream_rain_with_lateness_job(spark: SparkSession, folder: str) -> DataFrame
 
 STREAM_RAIN_WITH_LATENESS_SQL = f"""WITH t AS (
   SELECT station_id, date_trunc('hour', {LOCAL_TIME_SQL}) AS hour_start,
-         TRY_CAST(replace(trim(amount), ',', '.') AS DECIMAL(20,6)) AS amount_mm,
+         {number_sql("amount", "DECIMAL(20,6)")} AS amount_mm,
          CASE WHEN regexp_matches(received_at, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$')
               THEN try_strptime(received_at, '%Y-%m-%d %H:%M:%S') END AS arrived_at
   FROM gauge_readings),

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions import parse as P
 
-# Export numbers use ASCII digits only; other Unicode digits are not numbers.
-_NUMBER = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$", re.ASCII)
+# Export numbers are plain decimals with ASCII digits: no exponent, no other digits.
+_NUMBER = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$", re.ASCII)
 
 
 def python_amount(text):
     if text is None:
         return None
-    # Blanks and ASCII control characters around the number are ignored.
-    t = text.strip(" ").replace(",", ".").strip("".join(chr(i) for i in range(33)))
+    t = text.strip(" ").replace(",", ".")
     if not _NUMBER.match(t):
         return None
     try:
