@@ -276,18 +276,6 @@ WHERE old_load_id IS NOT NULL AND old_salinity IS NOT NULL AND old_tds IS NOT NU
   AND old_salinity = tds AND old_tds = salinity AND old_salinity <> old_tds"""
 
 
-def wet_dry_significance_inputs_sql() -> str:
-    """Group moments behind the Welch test (the tail probability is checked separately)."""
-    return with_ctes(
-        _LONG_GOLD,
-        """SELECT parameter,
-       count(*) FILTER (WHERE rained)::BIGINT AS n_wet, count(*) FILTER (WHERE NOT rained)::BIGINT AS n_dry,
-       avg(value) FILTER (WHERE rained) AS mean_wet, avg(value) FILTER (WHERE NOT rained) AS mean_dry,
-       var_samp(value) FILTER (WHERE rained) AS var_wet, var_samp(value) FILTER (WHERE NOT rained) AS var_dry
-FROM long_gold WHERE rained IS NOT NULL GROUP BY 1""",
-    )
-
-
 def turbidity_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Turbidity and exceedance probability forecast from recent rain, with a time hold-out."""
     from gaugeflow.operators.forecast import turbidity_forecast
