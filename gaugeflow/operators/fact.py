@@ -180,3 +180,28 @@ def antecedent_rain(samples: DataFrame, daily: DataFrame) -> DataFrame:
         "rain_prev_7d",
         F.coalesce("days_with_data_7d", F.lit(0)).alias("days_with_data_7d"),
     )
+
+
+def sample_rain_windows(samples: DataFrame, daily: DataFrame, windows: tuple[int, ...] = (1, 3, 7, 30)) -> DataFrame:
+    """Rain at the sample's station in several windows before the sampling day.
+
+    For each dated current sample and each window of ``w`` days (the sampling
+    day excluded), ``rain_prev_<w>d`` is the exact total of the daily rows in
+    it (NULL when none has a total); ``wettest_day_7d_mm`` is the largest
+    daily total of the 7 days before. Each sample asks for its own candidate
+    days, so the window is an equi-join and never a range or cross join.
+    """
+    longest = max(max(windows), 7)
+    asks = _days_before(samples, 1, longest)
+    rain = daily.select("station_id", "obs_date", "rain_mm", P.exact("rain_mm").alias("mm"))
+    hits = asks.join(rain, ["station_id", "obs_date"], "inner")
+    aggs = [
+        F.sum(F.when(F.col("offset") <= w, F.col("mm"))).cast("double").alias(f"rain_prev_{w}d")
+        for w in windows
+    ]
+    aggs.append(F.max(F.when(F.col("offset") <= 7, F.col("rain_mm"))).alias("wettest_day_7d_mm"))
+    sums = hits.groupBy("sample_id").agg(*aggs)
+    dated = samples.where(F.col("sample_date").isNotNull()).select("sample_id", "station_id", "sample_date")
+    return dated.join(sums, "sample_id", "left").select(
+        "sample_id", "station_id", "sample_date", *[f"rain_prev_{w}d" for w in windows], "wettest_day_7d_mm"
+    )

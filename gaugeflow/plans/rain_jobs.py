@@ -285,3 +285,24 @@ FROM (
   WHERE s.sample_date IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY s.sample_id ORDER BY r.obs_date DESC NULLS LAST) = 1)""",
 )
+
+
+def sample_rain_windows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rain in the 1, 3, 7 and 30 days before each current sample."""
+    i = Inputs(spark, folder)
+    return fact.sample_rain_windows(i.current_samples(), i.daily())
+
+
+SAMPLE_RAIN_WINDOWS_SQL = with_ctes(
+    [*RAIN_CTES, *SILVER_CTES],
+    """SELECT s.sample_id, s.station_id, s.sample_date,
+       sum(d.rain_mm::DECIMAL(38,6)) FILTER (WHERE d.obs_date >= s.sample_date - 1)::DOUBLE AS rain_prev_1d,
+       sum(d.rain_mm::DECIMAL(38,6)) FILTER (WHERE d.obs_date >= s.sample_date - 3)::DOUBLE AS rain_prev_3d,
+       sum(d.rain_mm::DECIMAL(38,6)) FILTER (WHERE d.obs_date >= s.sample_date - 7)::DOUBLE AS rain_prev_7d,
+       sum(d.rain_mm::DECIMAL(38,6))::DOUBLE AS rain_prev_30d,
+       max(d.rain_mm) FILTER (WHERE d.obs_date >= s.sample_date - 7) AS wettest_day_7d_mm
+FROM silver_samples s LEFT JOIN daily_rain d
+  ON d.station_id = s.station_id AND d.obs_date BETWEEN s.sample_date - 30 AND s.sample_date - 1
+WHERE s.sample_date IS NOT NULL
+GROUP BY 1, 2, 3""",
+)

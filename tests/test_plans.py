@@ -51,3 +51,8 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = rain.rain_recency(rain.daily_rain(i.readings().coalesce(1)))
     many = rain.rain_recency(rain.daily_rain(i.readings().repartition(13, F.rand(3))))
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_gold_join_reduces_the_daily_rows_first(spark):
+    plan = _plan(_inputs(spark).gold())
+    assert "LeftSemi" in plan and "LeftOuter" in plan
