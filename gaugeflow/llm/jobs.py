@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import byte_pairs, personal_data
+from gaugeflow.llm import byte_pairs, credentials, packing, personal_data, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,49 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(_span_list("base"), 256).alias("base_sha256"),
         _span_list("spans").alias("spans"),
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether the quality rules keep it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return quality_rules.judge_quality(docs).select("doc_id", "quality.*")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: pattern matches, and all spans with the live-looking tokens.
+
+    A document's source is its owner, its source and language its repository.
+    """
+    found = credentials.find_secrets(
+        _table(spark, folder, "documents"),
+        owner="source", repository=F.concat_ws("/", "source", "lang"), keep=("doc_id",),
+    )
+    return found.select("doc_id", "secrets.*").select(
+        "doc_id",
+        *(_count_of("base", kind).alias(f"n_{kind}") for kind in credentials.KINDS[:3]),
+        F.sha2(_span_list("base"), 256).alias("base_sha256"),
+        _span_list("spans").alias("spans"),
+        "n_live",
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The binary-length pieces of each document's tokens, each a sequence of its own."""
+    return piece_digests(_table(spark, folder, "documents"))
+
+
+def piece_digests(docs: DataFrame) -> DataFrame:
+    """Place, length and checksum of each packed piece of ``docs``.
+
+    Ids of sequences follow from the input's partitions and need no shuffle.
+    """
+    pieces = packing.pack_documents(docs.select("doc_id", "text"), _tokenizer("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id",
+        "piece.start",
+        "piece.length",
+        F.crc32("piece.ids").alias("ids_crc32"),
+        "piece.doc_tokens",
+        F.monotonically_increasing_id().alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
+    )
