@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import byte_pairs, credentials, packing, personal_data, quality_rules
+from gaugeflow.llm import near_copies as near_copies_of
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +106,9 @@ def piece_digests(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of each document among texts that share 80 % of their five-word sequences."""
+    groups = near_copies_of.near_copy_groups(_table(spark, folder, "documents"))
+    return groups.select("doc_id", "class_id", "n_links", "kept")
