@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import byte_pairs, credentials, packing, personal_data, quality_rules
+from gaugeflow.llm import (
+    byte_pairs, credentials, line_copies, packing, personal_data, quality_rules,
+)
 from gaugeflow.llm import near_copies as near_copies_of
 
 
@@ -112,3 +114,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of each document among texts that share 80 % of their five-word sequences."""
     groups = near_copies_of.near_copy_groups(_table(spark, folder, "documents"))
     return groups.select("doc_id", "class_id", "n_links", "kept")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line of the corpus, and how many those were."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_copies.drop_repeated_lines(docs, removed="n_removed_lines")
