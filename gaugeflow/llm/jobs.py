@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import (
-    byte_pairs, credentials, line_copies, packing, personal_data, quality_rules,
+    byte_pairs, credentials, line_copies, packing, personal_data, quality_rules, shards,
 )
 from gaugeflow.llm import near_copies as near_copies_of
 
@@ -120,3 +120,18 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line of the corpus, and how many those were."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return line_copies.drop_repeated_lines(docs, removed="n_removed_lines")
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in forty shards of equal row counts that keep equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.md5(text.cast("binary")).alias("text_md5"),
+    )
+    return shards.assign_shards(docs, link="text_md5").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
