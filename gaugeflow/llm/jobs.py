@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import (
-    byte_pairs, credentials, line_copies, packing, personal_data, quality_rules, shards,
+    byte_pairs, credentials, line_copies, packing, personal_data, quality_rules, shards, web_archives,
 )
 from gaugeflow.llm import near_copies as near_copies_of
+from gaugeflow.llm import vector_copies as vector_copies_of
+from gaugeflow.llm.scratch import new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -135,3 +137,17 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What compressed archives of all pages hold, read back: type, size and digest of each record."""
+    path = new_folder(spark, "archives")
+    web_archives.write_archives(_table(spark, folder, "pages"), path)
+    return web_archives.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all vectors with a cosine of at least 0.9."""
+    return vector_copies_of.near_vectors(_table(spark, folder, "embeddings"))
