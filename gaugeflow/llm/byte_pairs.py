@@ -13,6 +13,7 @@ import base64
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +114,7 @@ def encode_text(ranks_path: str) -> Callable[[Column | str], Column]:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = load_byte_pairs(ranks_path)
-        ids = [np.array(bpe.encode(t or ""), "int32") for t in texts.to_pylist()]
+        ids = [np.array(bpe.encode(t.as_py() or ""), "int32") for t in texts]
         ends = np.cumsum([0, *map(len, ids)], dtype="int32")
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "int32"), *ids]))
 
@@ -125,7 +126,8 @@ def decode_ids(ranks_path: str) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
-        bpe = load_byte_pairs(ranks_path)
-        return pa.array([bpe.decode(ids or []) for ids in arrays.to_pylist()], pa.binary())
+        bpe, ids = load_byte_pairs(ranks_path), arrays.values.to_numpy(zero_copy_only=False)
+        ends = pairwise(arrays.offsets.to_pylist())
+        return pa.array((bpe.decode(ids[a:b].tolist()) for a, b in ends), pa.binary())
 
     return decode
