@@ -85,4 +85,6 @@ def compare_in_groups(
         out = pd.concat(pd.DataFrame({"member": m, "n_links": n, "root": r}) for m, n, r in found)
         return out[out.n_links > 0]
 
-    return placed.groupBy("group", "low", "high").applyInPandas(compare, "member long, n_links long, root long")
+    # Without this, the join's partitioning would leave all blocks of a group in one task.
+    spread = placed.repartition("group", "low", "high")
+    return spread.groupBy("group", "low", "high").applyInPandas(compare, "member long, n_links long, root long")
