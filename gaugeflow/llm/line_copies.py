@@ -146,12 +146,12 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         "lines",
     )
     distinct = lines.groupBy("key", "check").agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.first("halves").alias("halves")
+        F.min("place").alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")
     )
     distinct = stored(distinct, "distinct-lines")
     copies = (
         lines.select("place", "key", "check")
-        .join(distinct.where("first < last").select("key", "check", "first"), ["key", "check"])
+        .join(distinct.where("n > 1").select("key", "check", "first"), ["key", "check"])
         .where("place > first").select("place")
     )
 
@@ -171,8 +171,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     parts = variants.where("at >= 0")
     replaced = (
         parts.join(
-            parts.groupBy("key", "check", "at").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-            .where("low < high").drop("high"),
+            parts.groupBy("key", "check", "at").agg(F.min("place").alias("low"), F.count("*").alias("n"))
+            .where("n > 1").drop("n"),
             ["key", "check", "at"],
         ).where("place > low").select("place")
     )
