@@ -43,7 +43,7 @@ class LineHashes:
 
     def __init__(self, lines: list[list[str]]):
         known = LineHashes._known
-        if len(known) > 500_000:
+        if len(known) > 200_000:
             known.clear()
         words = list(chain.from_iterable(lines))
         for word in words:

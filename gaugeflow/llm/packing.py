@@ -26,7 +26,7 @@ END_ID = 2
 _CACHED_WORDS = 700_000
 #: Latin letters, each lower-cased to one letter, and marks that are tokens of their own after a letter.
 _PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([.,;:!?|*$%&#)]*)").fullmatch
-_BYTES_AT_ONCE = 16_000_000
+_BYTES_AT_ONCE = 8_000_000
 
 
 class WordTokenizer:
@@ -143,10 +143,10 @@ def pack_documents(
         texts = pc.fill_null(texts, "")
         group = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
         starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
-        out = []
-        for start, end in pairwise(starts):
-            out += map(pieces, tokenizer.encode(texts[start:end]))
-        return pa.array(out, pa.list_(item))
+        parts = [
+            pa.array(map(pieces, tokenizer.encode(texts[start:end])), pa.list_(item)) for start, end in pairwise(starts)
+        ]
+        return pa.concat_arrays(parts)
 
     others = [c for c in docs.columns if c.lower() != text.lower()]
     name = unused_name(docs.select(*others), "piece")
