@@ -129,6 +129,24 @@ def local_time(c: Column | str) -> Column:
     )
 
 
+def hour_start(time: Column) -> Column:
+    """Start of the hour of a ``timestamp_ntz``; ``date_trunc`` would go through the session zone."""
+    day, zero = time.cast("date"), F.lit(0)
+    return F.try_make_timestamp_ntz(
+        F.year(day), F.month(day), F.day(day), F.hour(time), zero, zero.cast("decimal(8,6)")
+    )
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one ``timestamp_ntz`` to another, the same in any session zone."""
+
+    def of_day(time: Column) -> Column:
+        return F.hour(time) * 3600 + F.minute(time) * 60 + F.extract(F.lit("SECOND"), time)
+
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("long")
+    return (days * 86400 + of_day(end) - of_day(start)).cast("long")
+
+
 def arrival_time(c: Column | str) -> Column:
     """Network receive time, strictly ``yyyy-MM-dd HH:mm:ss``."""
     c = _col(c)

@@ -311,10 +311,10 @@ def approx_parameter_quantiles(long_samples: DataFrame, accuracy: int = 10000) -
     )
 
 
-def approx_distinct_readings(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_readings(raw: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Rows and approximate distinct ``reading_id`` per station and month.
 
-    HyperLogLog++ sketches merge map-side, so repeated exports of a hot station
+    HyperLogLog sketches, near exact for small counts, merge map-side, so repeated exports of a hot station
     never gather in one task; the estimate is capped at the exact row count.
     """
     dated = raw.select(
@@ -324,7 +324,7 @@ def approx_distinct_readings(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
         dated.groupBy("station_id", "month_start")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.approx_count_distinct("reading_id", rsd).alias("_nd"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("reading_id", log_buckets)).alias("_nd"),
         )
         .select(
             "station_id", "month_start", "n_rows",

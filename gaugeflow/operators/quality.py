@@ -259,20 +259,26 @@ def flag_outliers(long_samples: DataFrame, k: float = 1.5) -> DataFrame:
     reported, never removed.
     """
     q = F.percentile("value", [0.25, 0.75])
+    q1, q3 = F.col("q")[0], F.col("q")[1]
+    # Decimal comparison: a value on a fence is not beyond it by a rounding error.
+    exact = "decimal(38,12)"
     fences = (
         long_samples.groupBy("station_id", "parameter")
         .agg(q.alias("q"))
         .select(
             "station_id",
             "parameter",
-            (F.col("q")[0] - F.lit(k) * (F.col("q")[1] - F.col("q")[0])).alias("lower_fence"),
-            (F.col("q")[1] + F.lit(k) * (F.col("q")[1] - F.col("q")[0])).alias("upper_fence"),
+            (q1 - F.lit(k) * (q3 - q1)).cast(exact).alias("lower_fence"),
+            (q3 + F.lit(k) * (q3 - q1)).cast(exact).alias("upper_fence"),
         )
     )
     flagged = long_samples.join(fences, ["station_id", "parameter"], "inner")
-    return flagged.where(
-        (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
-    ).select("sample_id", "station_id", "parameter", "value", "lower_fence", "upper_fence")
+    value = F.col("value").cast(exact)
+    return flagged.where((value < F.col("lower_fence")) | (value > F.col("upper_fence"))).select(
+        "sample_id", "station_id", "parameter", "value",
+        F.col("lower_fence").cast("double").alias("lower_fence"),
+        F.col("upper_fence").cast("double").alias("upper_fence"),
+    )
 
 
 def _bad_number_count(columns) -> Column:
@@ -393,7 +399,7 @@ def overlapping_files(raw: DataFrame) -> DataFrame:
 
 
 def _strip_accents(text: str) -> str:
-    decomposed = unicodedata.normalize("NFKD", text)
+    decomposed = unicodedata.normalize("NFD", text)
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
@@ -454,7 +460,7 @@ def arrival_delay(raw: DataFrame) -> DataFrame:
     """Per station: rows with a readable time, median and max delay, delays over a day."""
     delays = raw.select(
         "station_id",
-        F.timestamp_diff("SECOND", P.local_time("observed_at"), P.arrival_time("received_at")).alias("d"),
+        P.seconds_between(P.local_time("observed_at"), P.arrival_time("received_at")).alias("d"),
     ).where(F.col("d").isNotNull())
     return delays.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -546,7 +552,7 @@ def station_reliability(raw: DataFrame, daily: DataFrame) -> DataFrame:
         raw.select(
             "station_id",
             P.local_time("observed_at").alias("_t"),
-            F.timestamp_diff("SECOND", P.local_time("observed_at"), P.arrival_time("received_at")).alias("_d"),
+            P.seconds_between(P.local_time("observed_at"), P.arrival_time("received_at")).alias("_d"),
         )
         .where(F.col("_d").isNotNull())
         .groupBy("station_id", F.trunc(F.col("_t").cast("date"), "month").alias("month_start"))

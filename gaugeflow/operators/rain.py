@@ -110,7 +110,7 @@ def hourly_rain(raw: DataFrame) -> DataFrame:
     """Hourly rain per station from raw rows that carry a readable local time."""
     timed = raw.select(
         "station_id",
-        F.date_trunc("hour", P.local_time("observed_at")).alias("hour_start"),
+        P.hour_start(P.local_time("observed_at")).alias("hour_start"),
         P.parse_decimal("amount").alias("amount_mm"),
     ).where(F.col("hour_start").isNotNull())
     return (
@@ -118,7 +118,7 @@ def hourly_rain(raw: DataFrame) -> DataFrame:
         .agg(F.sum("amount_mm").alias("_total"), F.count(F.lit(1)).alias("n_readings"))
         .select(
             "station_id",
-            F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
+            "hour_start",
             P.round_half_up("_total", 1).alias("rain_mm"),
             "n_readings",
         )

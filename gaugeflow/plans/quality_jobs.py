@@ -21,6 +21,7 @@ from gaugeflow.plans.common_sql import (
 )
 from gaugeflow.plans.inputs import Inputs
 from gaugeflow.plans.rain_jobs import LOCAL_TIME_SQL
+from gaugeflow.sources.lake import Lake
 
 _COMPLETENESS = ("sample_date", "field_condition", "color", "clarity", *MEASURES)
 
@@ -171,7 +172,7 @@ DQ_OUTLIERS_SQL = with_ctes(
   FROM long_samples l JOIN (
     SELECT station_id, parameter, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
     FROM long_samples GROUP BY 1, 2) f USING (station_id, parameter))
-WHERE value < lower_fence OR value > upper_fence""",
+WHERE value::DECIMAL(38,12) < lower_fence::DECIMAL(38,12) OR value::DECIMAL(38,12) > upper_fence::DECIMAL(38,12)""",
 )
 
 
@@ -342,9 +343,10 @@ WHERE s.sample_date IS NOT NULL
 
 
 def quarantine_bad_readings_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw gauge rows that break a rule, with the first rule broken."""
+    """Write gauge rows that break a rule, with the first rule broken, to the table of rejected rows."""
     i = Inputs(spark, folder)
-    return quality.quarantine_readings(i.readings(), i.stations())
+    rejected = quality.quarantine_readings(i.readings(), i.stations())
+    return Lake.fresh(spark).write(rejected, "silver", "rejected_readings")
 
 
 QUARANTINE_BAD_READINGS_SQL = f"""SELECT reading_id, station_id, source_file, observed_at, amount, reason FROM (
@@ -358,9 +360,10 @@ WHERE reason IS NOT NULL"""
 
 
 def quarantine_bad_samples_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw sample fields that fail validation, with the reason."""
+    """Write sample fields that fail validation, with the reason, to the table of rejected fields."""
     i = Inputs(spark, folder)
-    return quality.quarantine_samples(i.samples(), i.stations())
+    rejected = quality.quarantine_samples(i.samples(), i.stations())
+    return Lake.fresh(spark).write(rejected, "silver", "rejected_sample_fields")
 
 
 QUARANTINE_BAD_SAMPLES_SQL = "\nUNION ALL\n".join(

@@ -8,6 +8,7 @@ from gaugeflow.columns import MEASURES
 from gaugeflow.operators import analysis, samples
 from gaugeflow.plans.common_sql import GOLD_CTES, SILVER_CTES, long_form_cte, with_ctes
 from gaugeflow.plans.inputs import Inputs
+from gaugeflow.sources.lake import Lake
 
 _LONG_SILVER = [*SILVER_CTES, long_form_cte("long_samples", "silver_samples")]
 _LONG_GOLD = [
@@ -238,8 +239,9 @@ def approx_distinct_readings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_versions_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Version history of every sample across loads."""
-    return samples.sample_versions(Inputs(spark, folder).samples())
+    """Write the version history of every sample across loads to a table."""
+    history = samples.sample_versions(Inputs(spark, folder).samples())
+    return Lake.fresh(spark).write(history, "silver", "sample_versions")
 
 
 _RAW_FIELDS_SORTED = sorted(

@@ -10,12 +10,15 @@ so both survive overwrites.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gaugeflow.sources.storage import children
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -76,7 +79,18 @@ class Lake:
         return f"{self.namespace}_{layer}.{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(layer, table))
+        name = self.qualified(layer, table)
+        return self.spark.catalog.tableExists(name) or self._recover(layer, table, name)
+
+    def _recover(self, layer: str, table: str, name: str) -> bool:
+        """Register the latest committed version that an earlier session left in the lake's folder."""
+        folder = f"{self.root}/{layer}/{table}"
+        for version in reversed(children(self.spark, folder)):
+            if "_SUCCESS" in children(self.spark, f"{folder}/{version}"):
+                path = f"{folder}/{version}"
+                self._publish(layer, name, path, self.spark.read.parquet(path).schema, None, table)
+                return True
+        return False
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
@@ -113,7 +127,7 @@ class Lake:
         if column_comments is None and self.exists(layer, table):
             column_comments = self.column_comments(layer, table)
         df = with_comments(df, column_comments)
-        path = f"{self.root}/{layer}/{table}/v-{uuid.uuid4().hex}"
+        path = f"{self.root}/{layer}/{table}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         self._publish(layer, name, path, df.schema, comment, table)
         return self.read(layer, table)

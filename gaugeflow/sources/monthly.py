@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaugeflow.sources.storage import holds_rows
+
 PART = "_month"
 
 
@@ -34,11 +36,7 @@ class MonthlyTable:
         return F.trunc(F.col(self.date_col).cast("date"), "month")
 
     def _exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+        return holds_rows(self.spark, self.path)
 
     def _stored_rows(self) -> DataFrame | None:
         if not self._exists():

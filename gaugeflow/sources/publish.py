@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.sources.storage import holds_rows
+
 PARTITIONS = ("sample_year", "sample_month")
 
 
@@ -27,20 +29,13 @@ def with_month_partitions(df: DataFrame, date_col: str = "sample_date") -> DataF
 
 def _fingerprints(df: DataFrame, ignore: tuple[str, ...]) -> DataFrame:
     cols = sorted(c for c in df.columns if c not in ignore and c not in PARTITIONS)
-    h = F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")
+    # The hash passes over NULLs, so their places are hashed too.
+    h = F.xxhash64(*[F.col(c) for c in cols], *[F.isnull(c) for c in cols]).cast("decimal(38,0)")
     return df.groupBy(*PARTITIONS).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(h).alias("_h")
     )
 
 
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def publish_by_month(
     df: DataFrame,
     path: str,
@@ -54,21 +49,31 @@ def publish_by_month(
     """
     spark = df.sparkSession
     rows = with_month_partitions(df, date_col)
-    if _folder_exists(spark, path):
+    if holds_rows(spark, path):
         old = spark.read.schema(rows.schema).parquet(path)
         new_fp = _fingerprints(rows, ignore)
         old_fp = _fingerprints(old, ignore)
         same = (F.col("n._n") == F.col("o._n")) & (F.col("n._h") == F.col("o._h"))
         changed = (
             new_fp.alias("n")
-            .join(old_fp.alias("o"), [F.col(f"n.{p}").eqNullSafe(F.col(f"o.{p}")) for p in PARTITIONS], "left")
+            .join(old_fp.alias("o"), [F.col(f"n.{p}").eqNullSafe(F.col(f"o.{p}")) for p in PARTITIONS], "full")
             .where(~F.coalesce(same, F.lit(False)))
-            .select(*[F.col(f"n.{p}").alias(p) for p in PARTITIONS])
+            .select(
+                F.isnull("n._n").alias("emptied"),
+                *[F.when(F.isnull("n._n"), F.col(f"o.{p}")).otherwise(F.col(f"n.{p}")).alias(p) for p in PARTITIONS],
+            )
             .collect()
         )
         months = [(r["sample_year"], r["sample_month"]) for r in changed]
         if not months:
             return []
+        if any(r["emptied"] for r in changed):
+            # A dynamic overwrite leaves a month without new rows as it was, so
+            # the whole table is written again, from a copy outside its folder.
+            rows.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+                *PARTITIONS
+            ).parquet(path)
+            return months
         keep = None
         for y, m in months:
             cond = F.col("sample_year").eqNullSafe(F.lit(y)) & F.col("sample_month").eqNullSafe(F.lit(m))

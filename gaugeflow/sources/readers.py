@@ -7,8 +7,10 @@ matched by their own header line, file by file, inside one distributed scan.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,56 +70,44 @@ def read_delimited_by_header(
     ``null_value`` is the text that stands for NULL; with a marker such as
     ``\\N``, empty fields stay empty strings instead of becoming NULL.
 
-    The files are scanned once without header handling. Each file's header row
-    is recognised by its cells being mostly schema column names; it yields a
-    small table (one row per file) of name-to-position maps, which is joined
-    back to the data rows by file path. Columns missing from a file's header
-    read as NULL and unknown columns are ignored. Values are then cast to the
-    declared schema, NULL on failure.
+    Each file's header line is read first. Files with the same header are then
+    scanned together with exactly its columns. Columns missing from a header
+    read as NULL and unknown ones are ignored. Values are cast to the declared
+    schema, NULL on failure. A file whose first line names fewer than two
+    known columns raises ``ValueError``.
     """
-    names = [f.name for f in schema.fields]
-    # A few spare cells so that files with extra, unknown columns still read.
-    width = len(names) + 8
-    text = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    raw = (
-        spark.read.schema(text)
-        .option("sep", sep)
-        .option("header", "false")
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", null_value)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(paths)
-        .select("*", F.col("_metadata.file_path").alias("_file"))
-    )
-    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    # A header row is one whose cells are mostly known column names; a data
-    # row never holds two of them.
-    present = F.size(F.filter(cells, lambda c: c.isNotNull()))
-    named = F.size(F.filter(cells, lambda c: c.isin(names)))
-    is_header = (named >= 2) & (named * 2 > present)
-    positions = F.filter(
-        F.transform(
-            F.sequence(F.lit(1), F.lit(width)),
-            lambda i: F.struct(F.element_at(cells, i).alias("k"), i.alias("v")),
-        ),
-        lambda e: e["k"].isin(names),
-    )
-    headers = raw.where(is_header).select(
-        "_file", F.map_from_entries(positions).alias("_pos")
-    ).dropDuplicates(["_file"])
-    data = raw.where(~is_header).join(headers, "_file", "inner")
-    cells_of = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    out = data.select(
-        *[
-            F.try_element_at(cells_of, F.col("_pos")[f.name])
+    options = {
+        "sep": sep, "encoding": encoding, "mode": "PERMISSIVE", "nullValue": null_value,
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    }
+    # Only names are read here: the content column is pruned.
+    files = [r.path for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
+
+    def header_of(path: str) -> tuple[str, ...]:
+        first = spark.read.options(**options).option("header", "false").csv(path).first()
+        return tuple(first or ())
+
+    with ThreadPool(16) as pool:
+        headers = pool.map(header_of, files)
+    known = {f.name for f in schema.fields}
+    by_header: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    for path, header in zip(files, headers, strict=True):
+        if len(known.intersection(header)) < 2:
+            raise ValueError(f"no header with known columns in {path}")
+        by_header[header].append(path)
+
+    def scan(header: tuple[str, ...], group: list[str]) -> DataFrame:
+        text = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+        rows = spark.read.schema(text).options(**options).option("header", "true").csv(group)
+        return rows.select(*[
+            (F.col(f"_c{header.index(f.name)}") if f.name in header else F.lit(None).cast("string"))
             .try_cast(f.dataType)
             .alias(f.name)
             for f in schema.fields
-        ]
-    )
-    return out
+        ])
+
+    parts = [scan(header, group) for header, group in by_header.items()]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_export_files(

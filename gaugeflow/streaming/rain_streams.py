@@ -89,7 +89,7 @@ def hourly_with_lateness(rows: DataFrame, allowed_hours: int = 24) -> DataFrame:
     when rows arrive in arrival-time order it is exactly an event-time
     watermark of ``allowed_hours`` on arrival.
     """
-    hour = F.date_trunc("hour", P.local_time("observed_at")).cast("timestamp_ntz")
+    hour = P.hour_start(P.local_time("observed_at"))
     arrived = P.arrival_time("received_at")
     timed = rows.select(
         "station_id",
@@ -145,7 +145,7 @@ def stream_sample_fact(
     """Keep the gold fact current as reading batches and sample loads stream in.
 
     Reading batches update daily rain and recency (``ReadingMerger``) and
-    re-emit the samples of the station days whose rain row changed; sample
+    re-emit the samples of each touched station from its earliest changed day on; sample
     loads are merged into silver (latest load wins) and their samples are
     re-emitted with current rain. Both upsert the gold table by ``sample_id``.
     The two streams run one after the other so their gold upserts never race.
@@ -158,11 +158,9 @@ def stream_sample_fact(
         if sample_ids is not None:
             current = current.join(sample_ids, "sample_id", "left_semi")
         if station_days is not None:
-            current = current.join(
-                station_days.select("station_id", F.col("obs_date").alias("sample_date")),
-                ["station_id", "sample_date"],
-                "left_semi",
-            )
+            # Rain on one day changes the days since rain of all later ones.
+            since = station_days.groupBy("station_id").agg(F.min("obs_date").alias("since"))
+            current = current.join(since, "station_id").where(F.col("sample_date") >= F.col("since")).drop("since")
         rows = fact.sample_fact(current, merger.recency()).checkpoint()
         if lake.exists("gold", "gold_sample_fact"):
             kept = lake.read("gold", "gold_sample_fact").join(rows.select("sample_id"), "sample_id", "left_anti")
@@ -181,8 +179,3 @@ def stream_sample_fact(
     _run(readings.writeStream.foreachBatch(on_readings), f"{checkpoint}/readings")
     _run(sample_rows.writeStream.foreachBatch(on_samples), f"{checkpoint}/samples")
     return lake.read("gold", "gold_sample_fact")
-
-
-def rain_recency_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], schemas.RAW_READINGS)
-    return rain.rain_recency(rain.daily_rain(empty)).schema
