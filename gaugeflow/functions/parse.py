@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Exact type used for rain amounts: enough scale for any gauge resolution and
 # room for sums over long periods without overflow.
-AMOUNT_TYPE = "decimal(20,6)"
+AMOUNT_TYPE = "decimal(28,8)"
 # Exact type used for sample measurements before they are stored as double.
 MEASURE_TYPE = "decimal(28,8)"
 

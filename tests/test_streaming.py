@@ -70,3 +70,33 @@ def test_sample_fact_stream_equals_gold(spark, sf0001, scratch_dir):
     gold = fact.sample_fact(samples.refine_samples(tables.water_samples(spark)), rain.rain_recency(rain.daily_rain(raw)))
     expected = gold.drop("ingested_at").select(*got.columns)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_late_rain_reaches_later_samples_after_a_restart(spark, scratch_dir):
+    """Made-up rows: a sample first sees no rain for four days, then a late reading of the day before."""
+    folders = {name: os.path.join(scratch_dir, name) for name in ("readings", "samples")}
+
+    def land(name, schema, **values):
+        row = [values.get(f.name) for f in schema.fields]
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folders[name])
+
+    def reading(day, amount):
+        land("readings", schemas.RAW_READINGS, reading_id=1, station_id=7, observed_at=f"{day} 10:00:00", amount=amount)
+
+    def run(namespace):
+        lake = Lake(spark, os.path.join(scratch_dir, "lake"), namespace)
+        sources = [
+            S.read_stream(spark, folders["readings"], schemas.RAW_READINGS, max_files_per_trigger=1),
+            S.read_stream(spark, folders["samples"], schemas.RAW_SAMPLES, max_files_per_trigger=1),
+        ]
+        got = S.stream_sample_fact(lake, *sources, os.path.join(scratch_dir, "ckpt"))
+        return sorted((r.sample_id, r.days_since_rain) for r in got.collect())
+
+    reading("2024-01-01", "3,0")
+    reading("2024-01-05", "0,0")
+    land("samples", schemas.RAW_SAMPLES, sample_id=1, load_id=1, station_id=7, sample_date="2024-01-05")
+    assert run("before") == [(1, 4)]
+    reading("2024-01-04", "2,0")
+    land("samples", schemas.RAW_SAMPLES, sample_id=2, load_id=2, station_id=7, sample_date="2024-01-04")
+    # A new namespace stands for a new process, whose catalog knows no tables.
+    assert run("after") == [(1, 1), (2, 0)]
