@@ -23,10 +23,10 @@ from gaugeflow.llm.scratch import unused_name
 
 LONGEST = 4096
 END_ID = 2
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 250_000
 #: Latin letters, each lower-cased to one letter, and marks that are tokens of their own after a letter.
 _PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([.,;:!?|*$%&#)]*)").fullmatch
-_BYTES_AT_ONCE = 8_000_000
+_BYTES_AT_ONCE = 4_000_000
 
 
 class WordTokenizer:
