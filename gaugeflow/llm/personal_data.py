@@ -23,8 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.scratch import unused_name
-
 KINDS = ("email", "ip", "card", "phone")
 #: Labels of the field: outside, then the kinds.
 LABELS = ("other", *KINDS)
@@ -232,6 +230,22 @@ def fit_entity_field(docs: DataFrame, text: str = "text") -> EntityField:
     return EntityField(dict(map(tuple, seen.collect())))
 
 
+def _text_spans(text: str, model: EntityField) -> tuple[list[Span], list[Span]]:
+    """Pattern matches of a text, and these with what the field adds."""
+    matches = pattern_spans(text)
+    return matches, sorted(matches + model.added_spans(document_nodes(text, matches)))
+
+
+def _masked(text: str, spans: list[Span]) -> str:
+    """``text`` with each span replaced by its kind, overlapping ones together."""
+    parts, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            parts += [text[at:start], f"[{KINDS[kind].upper()}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def find_personal_data(docs: DataFrame, model: EntityField, text: str = "text", out: str = "found") -> DataFrame:
     """``docs`` with a struct column ``out`` of two arrays of (kind, start, end).
 
@@ -247,10 +261,9 @@ def find_personal_data(docs: DataFrame, model: EntityField, text: str = "text",
         named = lambda spans: [{"kind": KINDS[k], "start": s, "end": e} for k, s, e in spans]
         base, every = [], []
         for t in texts.to_pylist():
-            spans = pattern_spans(t or "")
-            more = model.added_spans(document_nodes(t or "", spans))
-            base.append(named(spans))
-            every.append(named(sorted(spans + more)) if more else base[-1])
+            matches, spans = _text_spans(t or "", model)
+            base.append(named(matches))
+            every.append(named(spans) if len(spans) > len(matches) else base[-1])
         return pa.StructArray.from_arrays([pa.array(base, item), pa.array(every, item)], ["base", "spans"])
 
     return docs.withColumn(out, find(text))
@@ -262,19 +275,10 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     Overlapping spans are replaced together under the name of the first. All
     rows and other columns stay; a NULL text stays NULL.
     """
-    found, model = unused_name(docs, "found"), fit_entity_field(docs, text)
+    model = fit_entity_field(docs, text)
 
     @F.arrow_udf("string")
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for t, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            parts, at = [], 0
-            for s in sorted(own or [], key=lambda s: (s["start"], -s["end"])):
-                if s["start"] >= at:
-                    parts += [t[at : s["start"]], f"[{s['kind'].upper()}]"]
-                at = max(at, s["end"])
-            out.append("".join([*parts, t[at:]]) if parts else t)
-        return pa.array(out, pa.string())
-
-    marked = find_personal_data(docs, model, text, found)
-    return marked.withColumn(text, mask(text, F.col(found)["spans"])).select(*docs.columns)
+    def mask(texts: pa.Array) -> pa.Array:
+        return pa.array([_masked(t, _text_spans(t, model)[1]) if t else t for t in texts.to_pylist()], pa.string())
+
+    return docs.withColumn(text, mask(text))
