@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from functools import lru_cache
 from hashlib import blake2b
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,10 +60,11 @@ class LineHashes:
         """Hashes of the words from ``start`` up to ``end``."""
         return (self._sums[end] - self._sums[start]) * self._inverse[start]
 
-    def without_each(self, start: int, end: int) -> np.ndarray:
-        """Hashes of one line with each of its words deleted."""
-        at = np.arange(start, end)
-        return self.runs(np.full_like(at, start), at) + self.runs(at + 1, np.full_like(at, end)) * self._power[at - start]
+    def without_each(self) -> np.ndarray:
+        """For each word the hashes of its line without it."""
+        at, size = np.arange(self.ends[-1]), np.diff(self.ends)
+        start, end = np.repeat(self.ends[:-1], size), np.repeat(self.ends[1:], size)
+        return self.runs(start, at) + self.runs(at + 1, end) * self._power[at - start]
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -71,60 +73,64 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))).view("int64")
 
 
-def _slices(texts: list[str | None], size: int = 1_000_000):
-    """Texts in slices of about ``size`` characters."""
-    part, chars = [], 0
-    for text in texts:
-        part.append(text or "")
-        chars += len(part[-1])
-        if chars > size:
-            yield part
-            part, chars = [], 0
-    if part:
-        yield part
+def _slices(texts: pa.Array, size: int = 1_000_000):
+    """Starts and ends of runs of texts with about ``size`` bytes each."""
+    group = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // size
+    return pairwise([0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)])
+
+
+def _lists(sizes: np.ndarray, values: pa.Array) -> pa.Array:
+    """``values`` cut into lists of these sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
 def _line_keys(texts: pa.Array) -> pa.Array:
     """For each text its long lines: number, two whole hashes and keys of the halves."""
     out = []
-    for part in _slices(texts.to_pylist()):
-        split = [[line.split() for line in t.split("\n")] for t in part]
+    for a, b in _slices(texts):
+        split = [[line.split() for line in (t or "").split("\n")] for t in texts[a:b].to_pylist()]
         hashes = LineHashes(list(chain.from_iterable(split)))
-        start, end = hashes.ends[:-1], hashes.ends[1:]
-        whole = _signed(hashes.runs(start, end)).tolist()
-        size = end - start
-        halves = []
-        for half in (size // 2, np.maximum(size - 1, 0) // 2):
+        lines = np.array([len(x) for x in split], int)
+        number = np.arange(lines.sum()) - np.repeat(np.cumsum(lines) - lines, lines)
+        long = np.diff(hashes.ends) >= MIN_WORDS
+        start, end = hashes.ends[:-1][long], hashes.ends[1:][long]
+        size, whole, halves = end - start, _signed(hashes.runs(start, end)), []
+        for half in (size // 2, (size - 1) // 2):
             for side, run in enumerate((hashes.runs(start, start + half), hashes.runs(end - half, end))):
                 halves.append(_signed(run[:, 0] + (2 * half + side).astype("uint64")))
-        halves = np.stack(halves, 1).tolist()
-        at = 0
-        for lines in split:
-            out.append([
-                {"line": i, "key": whole[at + i][0], "check": whole[at + i][1],
-                 "halves": halves[at + i][: 2 + 2 * (len(words) % 2 == 0)]}
-                for i, words in enumerate(lines) if len(words) >= MIN_WORDS
-            ])
-            at += len(lines)
-    return pa.array(out, pa.list_(pa.struct([
-        ("line", pa.int32()), ("key", pa.int64()), ("check", pa.int64()), ("halves", pa.list_(pa.int64())),
-    ])))
+        # Both ways to halve an odd line are the same.
+        own = np.stack([size > 0, size > 0, size % 2 == 0, size % 2 == 0], 1)
+        columns = {
+            "line": pa.array(number[long], pa.int32()), "key": pa.array(whole[:, 0]), "check": pa.array(whole[:, 1]),
+            "halves": _lists(own.sum(1), pa.array(np.stack(halves, 1)[own])),
+        }
+        kept = np.bincount(np.repeat(np.arange(len(lines)), lines)[long], minlength=len(lines))
+        out.append(_lists(kept, pa.StructArray.from_arrays(list(columns.values()), list(columns))))
+    return pa.concat_arrays(out)
 
 
 def _line_variants(texts: pa.Array, wanted: pa.Array) -> pa.Array:
     """For each wanted line of each text the hashes of its variants, and at -1 its own."""
     out = []
-    for text, numbers in zip(texts.to_pylist(), wanted.to_pylist(), strict=True):
-        lines = text.split("\n")
-        hashes, rows = LineHashes([lines[i].split() for i in numbers]), []
-        for i, start, end in zip(numbers, hashes.ends[:-1], hashes.ends[1:], strict=True):
-            whole = hashes.runs(np.array([start]), np.array([end]))
-            keys = _signed(np.concatenate([whole, hashes.without_each(start, end)])).tolist()
-            rows += [{"line": i, "at": at - 1, "key": k, "check": c} for at, (k, c) in enumerate(keys)]
-        out.append(rows)
-    return pa.array(out, pa.list_(pa.struct([
-        ("line", pa.int32()), ("at", pa.int32()), ("key", pa.int64()), ("check", pa.int64()),
-    ])))
+    for a, b in _slices(texts):
+        numbers, lines = wanted[a:b].to_pylist(), []
+        for text, chosen in zip(texts[a:b].to_pylist(), numbers, strict=True):
+            split = text.split("\n")
+            lines.append([split[i].split() for i in chosen])
+        hashes = LineHashes(list(chain.from_iterable(lines)))
+        start, end = hashes.ends[:-1], hashes.ends[1:]
+        first = start + np.arange(len(start))
+        rows = np.insert(hashes.without_each(), start, hashes.runs(start, end), axis=0)
+        keys, size = _signed(rows), end - start + 1
+        columns = {
+            "line": pa.array(np.repeat(np.array(list(chain.from_iterable(numbers)), "int32"), size)),
+            "at": pa.array(np.arange(len(rows)) - np.repeat(first, size) - 1, pa.int32()),
+            "key": pa.array(keys[:, 0]), "check": pa.array(keys[:, 1]),
+        }
+        owner = np.repeat(np.arange(len(lines)), np.array([len(x) for x in lines], int))
+        of_text = np.bincount(np.repeat(owner, size), minlength=len(lines))
+        out.append(_lists(of_text, pa.StructArray.from_arrays(list(columns.values()), list(columns))))
+    return pa.concat_arrays(out)
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,6 +206,8 @@ def drop_repeated_lines(
             out.append("\n".join(x for i, x in enumerate(t.split("\n")) if i not in drop) if drop else t)
         return pa.array(out, pa.string())
 
+    # Else a later filter on the text would run the function a second time.
+    without = without.asNondeterministic()
     names = {n: unused_name(docs, n) for n in ("doc", "row", "lines")}
     own, lines = unused_name(docs, "own_row"), names["lines"]
     repeated = repeated_lines(docs, doc_id, text).withColumnsRenamed(names)
