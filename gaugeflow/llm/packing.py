@@ -26,7 +26,7 @@ END_ID = 2
 _CACHED_WORDS = 250_000
 #: Latin letters, each lower-cased to one letter, and marks that are tokens of their own after a letter.
 _PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([.,;:!?|*$%&#)]*)").fullmatch
-_BYTES_AT_ONCE = 4_000_000
+_BYTES_AT_ONCE = 2_000_000
 
 
 class WordTokenizer:
@@ -87,20 +87,21 @@ class WordTokenizer:
     def _learn_plain(self, stems: list[str]) -> None:
         """Encode words of lower-case letters many at a time; each has one token that ends it."""
         groups = [stems[i : i + 64] for i in range(0, len(stems), 64)]
-        encoded = self._tokenizer.encode_batch_fast(list(map(" ".join, groups)), add_special_tokens=False)
-        for group, got in zip(groups, encoded, strict=True):
-            ids = np.array(got.ids, "<u4")
-            raw, start = ids.tobytes(), 0
-            for stem, end in zip(group, np.flatnonzero(self._ends_word[ids]).tolist(), strict=True):
-                self._ids[stem] = raw[start : 4 * end + 4]
-                start = 4 * end + 4
+        for some in (groups[i : i + 64] for i in range(0, len(groups), 64)):
+            encoded = self._tokenizer.encode_batch_fast(list(map(" ".join, some)), add_special_tokens=False)
+            for group, got in zip(some, encoded, strict=True):
+                ids = np.array(got.ids, "<u4")
+                raw, start = ids.tobytes(), 0
+                for stem, end in zip(group, np.flatnonzero(self._ends_word[ids]).tolist(), strict=True):
+                    self._ids[stem] = raw[start : 4 * end + 4]
+                    start = 4 * end + 4
 
     def _learn_any(self, words: list[str]) -> None:
-        if words:
-            got = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        for some in (words[i : i + 4096] for i in range(0, len(words), 4096)):
+            got = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids, owner = np.array(got.ids, "<u4"), np.array(got.word_ids, "int64")
-            ends = np.searchsorted(owner, np.arange(len(words) + 1))
-            for i, word in enumerate(words):
+            ends = np.searchsorted(owner, np.arange(len(some) + 1))
+            for i, word in enumerate(some):
                 self._ids[word] = ids[ends[i] : ends[i + 1]].tobytes()
 
 
