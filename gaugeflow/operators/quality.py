@@ -101,37 +101,39 @@ def uncovered_samples(samples: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def coverage_by_station_month(daily: DataFrame) -> DataFrame:
-    """Monthly days with data, adequate and low days, and missing days per station."""
-    span = daily.groupBy("station_id").agg(
-        F.min("obs_date").alias("_first"), F.max("obs_date").alias("_last")
-    )
-    months = span.select(
-        "station_id",
-        "_first",
-        "_last",
-        F.explode(
-            F.sequence(
-                P.month_start("_first"), P.month_start("_last"), F.expr("INTERVAL 1 MONTH")
-            )
-        ).alias("month_start"),
-    )
-    counts = daily.groupBy("station_id", P.month_start("obs_date").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("days_with_data"),
-        F.count_if(F.col("coverage") == "adequate").alias("adequate_days"),
-        F.count_if(F.col("coverage") == "low").alias("low_days"),
-    )
-    joined = months.join(counts, ["station_id", "month_start"], "left")
+    """Monthly days with data, adequate and low days, and missing days per station.
+
+    Months without any row between a station's first and last day are filled
+    in from the month before them, so the daily rows are read only once.
+    """
+    counts = daily.groupBy("station_id", P.month_start("obs_date").alias("_month")).agg(
+        F.count(F.lit(1)).alias("_days"),
+        F.count_if(F.col("coverage") == "adequate").alias("_adequate"),
+        F.count_if(F.col("coverage") == "low").alias("_low"),
+        F.min("obs_date").alias("_from"),
+        F.max("obs_date").alias("_to"),
+    )
+    station = Window.partitionBy("station_id")
+    next_month = F.lead("_month").over(station.orderBy("_month"))
+    months = counts.select(
+        "*",
+        F.min("_from").over(station).alias("_first"),
+        F.max("_to").over(station).alias("_last"),
+        F.coalesce(F.add_months(next_month, -1), F.col("_month")).alias("_until"),
+    ).withColumn("month_start", F.explode(F.sequence("_month", "_until", F.expr("INTERVAL 1 MONTH"))))
+
+    def of_month(count: str) -> Column:
+        return F.when(F.col("month_start") == F.col("_month"), F.col(count)).otherwise(0).cast("int")
+
     lo = F.greatest(F.col("month_start"), F.col("_first"))
     hi = F.least(F.last_day("month_start"), F.col("_last"))
-    in_span = F.datediff(hi, lo) + 1
-    with_data = F.coalesce("days_with_data", F.lit(0))
-    return joined.select(
+    return months.select(
         "station_id",
         "month_start",
-        with_data.cast("int").alias("days_with_data"),
-        F.coalesce("adequate_days", F.lit(0)).cast("int").alias("adequate_days"),
-        F.coalesce("low_days", F.lit(0)).cast("int").alias("low_days"),
-        (in_span - with_data).cast("int").alias("missing_days"),
+        of_month("_days").alias("days_with_data"),
+        of_month("_adequate").alias("adequate_days"),
+        of_month("_low").alias("low_days"),
+        (F.datediff(hi, lo) + 1 - of_month("_days")).cast("int").alias("missing_days"),
     )
 
 
@@ -349,20 +351,21 @@ _READING_VALUE_COLUMNS = (
 def reading_repeats(raw: DataFrame) -> DataFrame:
     """Readings with two or more rows, the files they are in and whether copies agree.
 
-    Copies agree when the smallest and the largest row (ordered on every column
-    except ``source_file``) are equal with NULL equal to NULL.
+    Copies agree when they have equal values in every column except
+    ``source_file``, NULL being equal to NULL. Rows are compared by a 64-bit
+    hash of these values, so that only numbers are shuffled.
     """
-    values = F.struct(*_READING_VALUE_COLUMNS)
+    missing = [F.col(c).isNull() for c in _READING_VALUE_COLUMNS]
+    values = F.xxhash64(*_READING_VALUE_COLUMNS, *missing)
     return (
-        raw.groupBy("reading_id")
+        raw.select("reading_id", "source_file", values.alias("_values"))
+        .groupBy("reading_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("source_file").alias("n_files"),
-            F.min(values).alias("_lo"),
-            F.max(values).alias("_hi"),
+            (F.min("_values") == F.max("_values")).alias("same_values"),
         )
         .where(F.col("n_rows") >= 2)
-        .select("reading_id", "n_rows", "n_files", F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_values"))
     )
 
 

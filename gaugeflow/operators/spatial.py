@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions import parse as P
 from gaugeflow.functions.geo import great_circle_km, grid_cell, neighbour_cells
-from gaugeflow.operators.fact import days_of_samples
 
 
 def nearby_pairs(stations: DataFrame, max_km: float) -> DataFrame:
@@ -49,11 +48,7 @@ def nearby_pairs(stations: DataFrame, max_km: float) -> DataFrame:
 
 
 def neighbor_gauge_fill(
-    samples: DataFrame,
-    daily: DataFrame,
-    recency: DataFrame,
-    stations: DataFrame,
-    max_km: float = 25.0,
+    samples: DataFrame, recency: DataFrame, stations: DataFrame, max_km: float = 25.0
 ) -> DataFrame:
     """Rain from the nearest reliable gauge for samples whose own gauge has no row.
 
@@ -61,42 +56,39 @@ def neighbor_gauge_fill(
     own station; the donor is another registered station within ``max_km``
     whose row that day has adequate coverage, nearest first and then the
     smaller station id. Samples without a donor keep NULL donor columns.
+
+    Each sample asks its own gauge and all nearby ones in the same join, so
+    the daily rows are read only once.
     """
-    registered = stations.select("station_id")
-    own_days = days_of_samples(daily, samples).select("station_id", F.col("obs_date").alias("sample_date"))
-    wanting = (
-        samples.where(F.col("sample_date").isNotNull())
-        .select("sample_id", "station_id", "sample_date")
-        .join(registered, "station_id", "left_semi")
-        .join(own_days, ["station_id", "sample_date"], "left_anti")
-    )
     pairs = nearby_pairs(stations, max_km).select(
         F.col("station_a").alias("station_id"), F.col("station_b").alias("donor_station_id"), "distance_km"
     )
-    reliable = recency.where(F.col("coverage") == "adequate").select(
+    own = stations.select(
+        "station_id", F.col("station_id").alias("donor_station_id"), F.lit(None).cast("double").alias("distance_km")
+    )
+    asked = (
+        samples.where(F.col("sample_date").isNotNull())
+        .select("sample_id", "station_id", "sample_date")
+        .join(pairs.unionByName(own), "station_id")
+    )
+    days = recency.select(
         F.col("station_id").alias("donor_station_id"),
         F.col("obs_date").alias("sample_date"),
         "rain_mm",
         "rained",
+        "coverage",
     )
-    offers = wanting.join(pairs, "station_id", "inner").join(
-        reliable, ["donor_station_id", "sample_date"], "inner"
-    )
-    best = offers.groupBy("sample_id").agg(
-        F.min_by(
-            F.struct("donor_station_id", "distance_km", "rain_mm", "rained"),
-            F.struct("distance_km", "donor_station_id"),
-        ).alias("b")
-    )
-    return wanting.join(best, "sample_id", "left").select(
-        "sample_id",
-        "station_id",
-        "sample_date",
-        F.col("b.donor_station_id").alias("donor_station_id"),
-        F.col("b.distance_km").alias("distance_km"),
-        F.col("b.rain_mm").alias("rain_mm"),
-        F.col("b.rained").alias("rained"),
+    is_own = F.col("donor_station_id") == F.col("station_id")
+    nearest = F.when(~is_own & (F.col("coverage") == "adequate"), F.struct("distance_km", "donor_station_id"))
+    answers = (
+        asked.join(days, ["donor_station_id", "sample_date"], "left")
+        .groupBy("sample_id", "station_id", "sample_date")
+        .agg(
+            F.bool_or(is_own & F.col("coverage").isNotNull()).alias("covered"),
+            F.min_by(F.struct("donor_station_id", "distance_km", "rain_mm", "rained"), nearest).alias("b"),
+        )
     )
+    return answers.where(~F.col("covered")).select("sample_id", "station_id", "sample_date", "b.*")
 
 
 def network_agreement(recency: DataFrame, stations: DataFrame, max_km: float = 10.0) -> DataFrame:

@@ -71,26 +71,15 @@ def refresh_all_layers_job(spark: SparkSession, folder: str) -> DataFrame:
 _COMMENTED = ("silver_samples", "silver_daily_rain", "gold_sample_fact")
 
 
-def _pairs(comments) -> list[tuple[str, str]]:
-    return list(comments.items()) if isinstance(comments, dict) else list(comments)
-
-
 def column_comments(refresh: Refresh, comments: dict[str, str] | Iterable[tuple[str, str]]) -> DataFrame:
-    """Store column comments on the silver and gold tables and list them.
+    """Build the layers with column comments on the silver and gold tables, and list them.
 
     ``comments`` maps column name to text (pairs are accepted too; when a
-    column appears twice the last text wins). The tables are then rebuilt to
-    show that comments survive an overwrite.
+    column appears twice the last text wins). Later overwrites keep them.
     """
-    mapping: dict[str, str] = {}
-    for col, text in _pairs(comments):
-        mapping[col] = text
-    refresh.column_comments = {}
+    refresh.column_comments = dict(comments)
     refresh.run()
     lake = refresh.lake
-    for step in _COMMENTED:
-        lake.set_column_comments(LAYER_OF[step], step, mapping)
-    refresh.run(resume_from="silver_samples")
     rows = []
     for step in _COMMENTED:
         stored = lake.column_comments(LAYER_OF[step], step)
@@ -111,14 +100,10 @@ def column_comments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_comments(refresh: Refresh, comments: dict[str, str]) -> DataFrame:
-    """Comment each layer table, rebuild the layers, and list the stored comments."""
-    refresh.table_comments = {}
+    """Build the layers with a comment on each table, and list the stored comments."""
+    refresh.table_comments = comments
     refresh.run()
     lake = refresh.lake
-    for step, text in comments.items():
-        if step in LAYER_OF and lake.exists(LAYER_OF[step], step):
-            lake.set_table_comment(LAYER_OF[step], step, text)
-    refresh.run()
     rows = [(step, LAYER_OF[step], lake.table_comment(LAYER_OF[step], step)) for step in STEPS]
     schema = T.StructType(
         [T.StructField("table_name", T.StringType()), T.StructField("layer", T.StringType()),

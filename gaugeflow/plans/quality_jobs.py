@@ -386,7 +386,7 @@ QUARANTINE_BAD_SAMPLES_SQL = "\nUNION ALL\n".join(
 def neighbor_gauge_fill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rain from the nearest reliable gauge for samples whose gauge has no row."""
     i = Inputs(spark, folder)
-    return spatial.neighbor_gauge_fill(i.current_samples(), i.daily(), i.recency(), i.stations())
+    return spatial.neighbor_gauge_fill(i.current_samples(), i.recency(), i.stations())
 
 
 _HAVERSINE = (

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.columns import GOLD_COLUMNS
+from gaugeflow.plans.layer_jobs import column_comments, table_comments
 from gaugeflow.plans.layers import COLUMN_COMMENTS, STEPS, TABLE_COMMENTS, Refresh
 from gaugeflow.sources.lake import Lake, SchemaMismatch
 from gaugeflow.sources.publish import publish_by_month, read_published, with_month_partitions
@@ -43,6 +44,18 @@ def test_comments_survive_overwrite(spark, sf0001, scratch_dir):
     assert r.lake.table_comment("silver", "silver_daily_rain") == TABLE_COMMENTS["silver_daily_rain"]
 
 
+def test_given_comments_are_listed_and_survive_an_overwrite(spark, sf0001, scratch_dir):
+    r = _refresh(spark, sf0001, scratch_dir)
+    listed = column_comments(r, [("rain_mm", "first text"), ("rain_mm", "last text")]).collect()
+    texts = {(x.table_name, x.column_name): x.comment for x in listed}
+    assert texts["gold_sample_fact", "rain_mm"] == texts["silver_daily_rain", "rain_mm"] == "last text"
+    assert texts["gold_sample_fact", "sample_id"] is None
+    r.column_comments = {}
+    tables = {x.table_name: x.comment for x in table_comments(r, {"rain_recency": "days since rain"}).collect()}
+    assert tables["rain_recency"] == "days since rain"
+    assert r.lake.column_comments("gold", "gold_sample_fact")["rain_mm"] == "last text"
+
+
 def test_failed_step_keeps_previous_version_and_resumes(spark, sf0001, scratch_dir):
     r = _refresh(spark, sf0001, scratch_dir, run_ts=dt.datetime(2025, 1, 1))
     before = _rows(r.run(), drop=())

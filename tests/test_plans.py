@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from gaugeflow.operators import rain
+from gaugeflow.operators import quality, rain, spatial
 from gaugeflow.plans.inputs import Inputs
 
 
@@ -56,3 +56,16 @@ def test_results_do_not_depend_on_partitioning(spark):
 def test_gold_join_reduces_the_daily_rows_first(spark):
     plan = _plan(_inputs(spark).gold())
     assert "LeftSemi" in plan and "LeftOuter" in plan
+
+
+def test_station_reports_scan_the_readings_once(spark):
+    i = _inputs(spark)
+    cover = quality.coverage_by_station_month(i.daily())
+    fill = spatial.neighbor_gauge_fill(i.current_samples(), i.recency(), i.stations())
+    for df in (cover, fill):
+        assert _plan(df).count("observed_at:string") == 1
+
+
+def test_reading_repeats_shuffle_no_values(spark):
+    plan = _plan(quality.reading_repeats(_inputs(spark).readings()))
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
