@@ -11,6 +11,8 @@ years), however many raw readings the station sends.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +52,10 @@ def _rollup_days(parsed: DataFrame, min_readings: int) -> DataFrame:
 
 
 def daily_rain(
-    raw: DataFrame, min_readings: int = 5, stations: list[int] | None = None
+    raw: DataFrame,
+    min_readings: int = 5,
+    stations: Sequence[int] | None = None,
+    station_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Daily rain per station: exact total rounded to 0.1 mm, count and coverage.
 
@@ -58,10 +63,13 @@ def daily_rain(
     whose amount is missing (they add to ``n_readings`` but not to the total).
     A day whose amounts are all missing has a NULL total. Rows whose
     ``observed_at`` gives no day are left out. ``stations`` optionally keeps
-    only those station ids; the filter reaches the scan.
+    only those station ids, ``station_names`` only rows with exactly one of
+    those names; both filters reach the scan.
     """
     if stations is not None:
         raw = raw.where(F.col("station_id").isin(list(stations)))
+    if station_names is not None:
+        raw = raw.where(F.col("station_name").isin(list(station_names)))
     return _rollup_days(parsed_readings(raw), min_readings)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from gaugeflow.plans.layers import LAYER_OF, STEPS, TABLE_COMMENTS, Refresh
 from gaugeflow.sources.lake import Lake
 from gaugeflow.sources.publish import publish_by_month, read_published, with_month_partitions
-from gaugeflow.sources.readers import RawTables
+from gaugeflow.sources.readers import RawTables, read_sample_sheets
 
 
 def refresh_for(spark: SparkSession, folder: str, lake: Lake | None = None, **options) -> Refresh:
@@ -44,6 +44,17 @@ def bronze_samples_job(spark: SparkSession, folder: str) -> DataFrame:
 BRONZE_SAMPLES_SQL = "SELECT * FROM water_samples"
 
 
+def import_sample_sheets(lake: Lake, paths: str | list[str]) -> DataFrame:
+    """Replace the bronze samples table by the rows of all sample sheets in ``paths``.
+
+    Sheets are matched by their headers, so columns may be missing or in any order.
+    """
+    return lake.write(
+        read_sample_sheets(lake.spark, paths), "bronze", "bronze_samples",
+        replace_schema=True, comment=TABLE_COMMENTS["bronze_samples"],
+    )
+
+
 def silver_samples_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed current samples to the silver layer."""
     r = refresh_for(spark, folder)

@@ -7,10 +7,12 @@ DuckDB SQL over the raw tables; the test suite compares the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import fact, rain
-from gaugeflow.plans.common_sql import GOLD_CTES, RAIN_CTES, RECENCY_CTES, SILVER_CTES, number_sql, with_ctes
+from gaugeflow.plans.common_sql import DAILY_RAIN_CTE, GOLD_CTES, PARSED_READINGS_CTE, RAIN_CTES, RECENCY_CTES, SILVER_CTES, number_sql, with_ctes
 from gaugeflow.plans.inputs import Inputs
 
 
@@ -22,6 +24,23 @@ def daily_rain_job(spark: SparkSession, folder: str) -> DataFrame:
 DAILY_RAIN_SQL = with_ctes(RAIN_CTES, "SELECT * FROM daily_rain")
 
 
+#: The gauge on the monitored river.
+RIVER_STATION = "Rio Taquaré - Ponte Velha"
+
+
+def named_station_rain_job(
+    spark: SparkSession, folder: str, station_names: Sequence[str] = (RIVER_STATION,)
+) -> DataFrame:
+    """Daily rain of the stations exported under exactly one of the given names."""
+    return rain.daily_rain(Inputs(spark, folder).readings(), station_names=station_names)
+
+
+NAMED_STATION_RAIN_SQL = with_ctes(
+    [PARSED_READINGS_CTE, DAILY_RAIN_CTE.replace("WHERE", f"WHERE station_name = '{RIVER_STATION}' AND")],
+    "SELECT * FROM daily_rain",
+)
+
+
 def rain_recency_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rain flag and days since the last recorded rain per station day."""
     return Inputs(spark, folder).recency()

@@ -4,8 +4,9 @@ Incremental jobs change a small part of a table per batch. Storing the table
 partitioned by month (of a date column) lets a batch replace only the months
 it touches, with Spark's dynamic partition overwrite, instead of rewriting the
 whole table: late readings change recent months, not the whole record.
-Rows to write are first materialised with ``checkpoint()`` (in the shared
-checkpoint folder) so a rewrite never reads the files it replaces.
+The new rows are first written in full to a folder of their own, so a rewrite
+never reads the files it replaces, and one that was cut off is finished when
+the table is opened again. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeflow.sources.storage import holds_rows
+from gaugeflow.sources.storage import change_folder, holds_rows, mark_done, unfinished_changes
 
 PART = "_month"
 
@@ -31,6 +32,10 @@ class MonthlyTable:
         self.date_col = date_col
         self.keys = keys
         self._stored = T.StructType([*schema.fields, T.StructField(PART, T.DateType())])
+        self._changes = f"{self.path}-changes"
+        for change in unfinished_changes(spark, self._changes):
+            self._put_in_place(change)
+            mark_done(spark, change)
 
     def part_of(self) -> Column:
         return F.trunc(F.col(self.date_col).cast("date"), "month")
@@ -75,11 +80,15 @@ class MonthlyTable:
         if not months:
             return
         rows = contents.select(*self.schema.fieldNames()).withColumn(PART, self.part_of())
-        # One task per month keeps the rewrite to one file per month; months
-        # of daily rows are even in size (stations times days).
-        rows = rows.where(F.col(PART).isin(months)).repartition(PART).checkpoint()
+        with change_folder(self.spark, self._changes) as change:
+            # Few files for each month; Spark splits months that are large.
+            rows.where(F.col(PART).isin(months)).hint("rebalance", PART).write.parquet(change)
+            self._put_in_place(change)
+
+    def _put_in_place(self, change: str) -> None:
         (
-            rows.write.mode("overwrite")
+            self.spark.read.schema(self._stored).parquet(change)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART)
             .parquet(self.path)

@@ -64,11 +64,13 @@ def read_delimited_by_header(
     sep: str = ";",
     encoding: str = "UTF-8",
     null_value: str = "",
+    **csv_options: str,
 ) -> DataFrame:
     """Read delimited text files whose header lines may order columns differently.
 
     ``null_value`` is the text that stands for NULL; with a marker such as
     ``\\N``, empty fields stay empty strings instead of becoming NULL.
+    ``csv_options`` go to Spark's CSV reader.
 
     Each file's header line is read first. Files with the same header are then
     scanned together with exactly its columns. Columns missing from a header
@@ -79,6 +81,7 @@ def read_delimited_by_header(
     options = {
         "sep": sep, "encoding": encoding, "mode": "PERMISSIVE", "nullValue": null_value,
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        **csv_options,
     }
     # Only names are read here: the content column is pruned.
     files = [r.path for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
@@ -118,8 +121,18 @@ def read_export_files(
 
 
 def read_sample_sheets(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
-    """Field-sample sheets with a header, measurements kept as text."""
-    return read_delimited_by_header(spark, paths, schemas.RAW_SAMPLES, sep=sep)
+    """Field-sample sheets with a header, measurements kept as text.
+
+    Quotes in quoted text are doubled, as spreadsheets write them, and such
+    text may hold line breaks. Empty text is NULL.
+    """
+    sheets = read_delimited_by_header(
+        spark, paths, schemas.RAW_SAMPLES, sep=sep, multiLine="true", escape='"', lineSep="\n"
+    )
+    return sheets.select(*[
+        F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == T.StringType() else f.name
+        for f in schemas.RAW_SAMPLES.fields
+    ])
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:

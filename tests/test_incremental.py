@@ -1,9 +1,12 @@
 """Incremental loads, upserts and late-reading merges end where a full rebuild ends."""
 
+import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fixtures import edge_reading_rows, readings_df, sample_row, samples_df
 from gaugeflow.columns import SILVER_SAMPLE_COLUMNS
@@ -11,6 +14,7 @@ from gaugeflow.operators import rain, samples
 from gaugeflow.plans.incremental import ExportLoader, ReadingMerger, SampleMerger
 from gaugeflow.sources import schemas
 from gaugeflow.sources.lake import Lake
+from gaugeflow.sources.monthly import MonthlyTable
 from gaugeflow.sources.readers import RawTables, read_export_files
 
 COLUMNS = [f.name for f in schemas.RAW_READINGS.fields]
@@ -133,3 +137,22 @@ def test_load_files_reads_only_pending_files(spark, scratch_dir):
     expected = readings_df(spark, rows)
     got = loader.table()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_month_rewrite_that_was_cut_off_is_finished_on_reopening(spark, scratch_dir, monkeypatch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.DateType())])
+    opened = lambda: MonthlyTable(spark, f"{scratch_dir}/t", schema, "day", ["id"])
+    may = lambda day: dt.date(2024, 5, day)
+    opened().upsert(spark.createDataFrame([(1, may(1)), (2, may(2))], schema))
+
+    def stop(table, change):
+        # Made-up fault: the old files of the month are gone, the new ones not yet there.
+        for file in glob.glob(f"{scratch_dir}/t/_month=2024-05-01/part-*"):
+            os.remove(file)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MonthlyTable, "_put_in_place", stop)
+        opened().upsert(spark.createDataFrame([(2, may(3))], schema))
+    for _ in range(2):
+        assert sorted(opened().read().collect()) == [(1, may(1)), (2, may(3))]
