@@ -3,9 +3,10 @@
 Two codebooks, one for each half of the vectors, make a grid of cells. A
 vector lies in the cell of its nearest codes and visits further cells in order
 of distance, by the multi-sequence traversal of the two sorted code lists. How
-many it visits follows from a sample: its vectors are turned by the largest
-angle that still counts, and enough cells are visited to find the wanted share
-of them again. The vectors met there are compared exactly.
+many it visits follows from a sample that the codebooks have not seen: its
+vectors are turned by the largest angle that still counts, and enough cells are
+visited for the wanted share of them to meet their turned copies. The vectors
+met there are compared exactly.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from gaugeflow.llm.scratch import stored
 
 COSINE = 0.9
 RECALL = 0.98
-#: Vectors that the codebooks and the number of visits are fitted on.
+#: Vectors that the codebooks are fitted on, and others that the number of visits is fitted on.
 SAMPLE = 4096
+HELD_OUT = 1024
 #: Vectors that a cell holds on average, while no codebook has over ``MOST_CODES``.
 CELL_VECTORS = 64
 MOST_CODES = 1024
@@ -60,21 +62,32 @@ class MultiIndex:
     def fit(cls, sample: np.ndarray, codes: int, cosine: float, recall: float) -> MultiIndex:
         rng = np.random.default_rng(11)
         half = sample.shape[1] // 2
-        codes = max(1, min(codes, len(sample)))
-        index = cls(_codebook(sample[:, :half], codes, rng), _codebook(sample[:, half:], codes, rng))
-        some = sample[:1024]
+        # Codes lie closer to the vectors they are fitted on than to all others.
+        apart = min(HELD_OUT, len(sample) // 5)
+        some, rest = sample[:apart], sample[apart:]
+        codes = max(1, min(codes, apart))
+        index = cls(_codebook(rest[:, :half], codes, rng), _codebook(rest[:, half:], codes, rng))
+        if codes == 1:
+            return index
+        some = np.repeat(some, -(-HELD_OUT // len(some)), axis=0)
         turn = rng.normal(size=some.shape)
         turn -= (turn * some).sum(1, keepdims=True) * some
         turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-12)
-        cells = index.cells(cosine * some + math.sqrt(1 - cosine**2) * turn, 1)[:, 0]
-        a, b = index._sides(some)
-        reach = a[:, :, None] + b[:, None, :]
-        goal = reach.reshape(len(some), -1)[np.arange(len(some)), cells]
-        rank = (reach <= goal[:, None, None]).sum((1, 2))
+        other = cosine * some + math.sqrt(1 - cosine**2) * turn
         # A pair is met if either of the two visits the other's cell.
-        index.visits = int(np.quantile(rank, 1 - math.sqrt(1 - recall)))
+        needed = np.minimum(index._visits_to_meet(some, other), index._visits_to_meet(other, some))
+        index.visits = int(np.quantile(needed, recall, method="higher"))
         return index
 
+    def _visits_to_meet(self, vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many cells each vector visits until it comes to that of its other."""
+        a, b = self._sides(vectors)
+        x, y = (side.argmin(1) for side in self._sides(others))
+        at = np.arange(len(vectors))
+        # The margin keeps rounding from leaving out the goal itself.
+        rest = (a[at, x] + b[at, y] + 1e-12)[:, None] - a
+        return np.array([np.searchsorted(np.sort(d), r, "right").sum() for d, r in zip(b, rest, strict=True)])
+
     def _sides(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half = self.left.shape[1]
         return _distances(vectors[:, :half], self.left), _distances(vectors[:, half:], self.right)
@@ -165,7 +178,7 @@ def near_vectors(
 
 def _links_of_size(bodies: DataFrame, cosine: float, recall: float) -> DataFrame:
     """Links among distinct unit vectors of one length, summed for each vector and task."""
-    sample = bodies.select("body").orderBy(F.xxhash64("body")).limit(SAMPLE).collect()
+    sample = bodies.select("body").orderBy(F.xxhash64("body")).limit(SAMPLE + HELD_OUT).collect()
     points = np.array([np.frombuffer(r.body) for r in sample])
     codes = min(MOST_CODES, math.isqrt(max(1, bodies.count() // CELL_VECTORS)))
     index = MultiIndex.fit(points, codes, cosine, recall)
@@ -179,7 +192,9 @@ def _links_of_size(bodies: DataFrame, cosine: float, recall: float) -> DataFrame
     blocks = placed.groupBy(home.alias("cell")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     inside = placed.select(home.alias("cell"), "member", "copies", "body", "visited", F.lit(True).alias("lives"))
     inside = inside.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
-    guests = placed.select(F.explode("visited").alias("cell"), "member", "copies", "body", "visited")
+    guests = placed.select(
+        F.explode("visited").alias("cell"), "member", "copies", "body", F.slice("visited", 1, 1).alias("visited")
+    )
     guests = guests.withColumn("lives", F.lit(False)).join(blocks, "cell")
     guests = guests.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 

@@ -42,6 +42,21 @@ def test_groups_with_many_cells(spark):
     assert same > 0.98 * 3000 and got[5049].component_id == got[1000].component_id
 
 
+def test_new_pairs_meet_under_many_codes():
+    rng = np.random.default_rng(6)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    index = MultiIndex.fit(unit(rng.normal(size=(5120, 64))), 128, 0.9, 0.98)
+    one = unit(rng.normal(size=(1500, 64)))
+    aside = rng.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    a, b = index.cells(one), index.cells(0.9 * one + math.sqrt(1 - 0.9**2) * aside)
+    met = (a == b[:, :1]).any(1) | (b == a[:, :1]).any(1)
+    assert met.mean() > 0.96
+
+
 def test_odd_vectors(spark):
     nan = float("nan")
     data = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [nan, 1.0]), (6, [1.0, 0.0]), (6, [1.0, 0.0]),
