@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.groups import block_roots, connected_groups
@@ -176,6 +176,34 @@ def near_vectors(
     )
 
 
+def _meetings(placed: DataFrame, size: int = BLOCK) -> DataFrame:
+    """Each cell's residents (``lives``) and guests, in blocks of about ``size`` of each.
+
+    A resident is a guest of its own cell too. Each block of residents meets
+    each block of guests in a group of its own: ``cell``, ``block``, ``guest_block``.
+    """
+    def numbers(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("member"), count).cast("int")
+
+    home = F.col("visited")[0]
+    inside = placed.select(home.alias("cell"), "member", "copies", "body", "visited", F.lit(True).alias("lives"))
+    guests = placed.select(
+        F.explode("visited").alias("cell"), "member", "copies", "body",
+        F.slice("visited", 1, 1).alias("visited"), F.lit(False).alias("lives"),
+    )
+    blocks = placed.select(F.posexplode("visited").alias("at", "cell")).groupBy("cell").agg(
+        F.ceil(F.count_if(F.col("at") == 0) / size).cast("int").alias("blocks"),
+        F.ceil(F.count("*") / size).cast("int").alias("guest_blocks"),
+    ).where("blocks > 0")
+    inside = inside.join(blocks, "cell").withColumns({"block": own("blocks"), "guest_block": numbers("guest_blocks")})
+    guests = guests.join(blocks, "cell").withColumns({"block": numbers("blocks"), "guest_block": own("guest_blocks")})
+    # Without this, the joins' partitioning would leave all blocks of a cell in one task.
+    return inside.union(guests).drop("blocks", "guest_blocks").repartition("cell", "block", "guest_block")
+
+
 def _links_of_size(bodies: DataFrame, cosine: float, recall: float) -> DataFrame:
     """Links among distinct unit vectors of one length, summed for each vector and task."""
     sample = bodies.select("body").orderBy(F.xxhash64("body")).limit(SAMPLE + HELD_OUT).collect()
@@ -188,25 +216,16 @@ def _links_of_size(bodies: DataFrame, cosine: float, recall: float) -> DataFrame
         return pa.array(list(index.cells(np.array([np.frombuffer(b) for b in found.to_pylist()]))), pa.list_(pa.int64()))
 
     placed = stored(bodies.select("member", "copies", "body", cells("body").alias("visited")), "vector-cells")
-    home = F.col("visited")[0]
-    blocks = placed.groupBy(home.alias("cell")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    inside = placed.select(home.alias("cell"), "member", "copies", "body", "visited", F.lit(True).alias("lives"))
-    inside = inside.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
-    guests = placed.select(
-        F.explode("visited").alias("cell"), "member", "copies", "body", F.slice("visited", 1, 1).alias("visited")
-    )
-    guests = guests.withColumn("lives", F.lit(False)).join(blocks, "cell")
-    guests = guests.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        own, all_guests = rows[rows.lives], rows[~rows.lives]
+        own, guests = rows[rows.lives], rows[~rows.lives]
         out = [pd.DataFrame({"member": [], "n_links": [], "root": []})]
         if own.empty:
             return out[0]
         ids, body = own.member.to_numpy(), np.array([np.frombuffer(b) for b in own.body])
         visited, back = np.array(own.visited.tolist()), np.zeros(len(own), "int64")
-        for start in range(0, len(all_guests), BLOCK):
-            guest = all_guests.iloc[start : start + BLOCK]
+        for start in range(0, len(guests), BLOCK):
+            guest = guests.iloc[start : start + BLOCK]
             names = guest.member.to_numpy()
             match = np.array([np.frombuffer(b) for b in guest.body]) @ body.T >= cosine
             match &= names[:, None] != ids
@@ -223,6 +242,6 @@ def _links_of_size(bodies: DataFrame, cosine: float, recall: float) -> DataFrame
         found = pd.concat(out)
         return found[(found.n_links > 0) | (found.root != found.member)]
 
-    return inside.select(*guests.columns).union(guests).groupBy("cell", "block").applyInPandas(
+    return _meetings(placed).groupBy("cell", "block", "guest_block").applyInPandas(
         compare, "member long, n_links long, root long"
     )

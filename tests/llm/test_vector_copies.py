@@ -3,7 +3,7 @@ import math
 import numpy as np
 
 from gaugeflow.llm import jobs
-from gaugeflow.llm.vector_copies import MultiIndex, near_vectors
+from gaugeflow.llm.vector_copies import MultiIndex, _meetings, near_vectors
 
 
 def plain_links(vectors):
@@ -57,6 +57,19 @@ def test_new_pairs_meet_under_many_codes():
     assert met.mean() > 0.96
 
 
+def test_a_full_cell_is_met_in_small_groups(spark):
+    placed = spark.range(3000).selectExpr(
+        "id as member", "1L as copies", "binary('') as body", "if(id < 1000, array(7L, 8L), array(8L, 7L)) as visited"
+    )
+    rows = _meetings(placed, 100).select("cell", "block", "guest_block", "lives", "member").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.cell, r.block, r.guest_block), ([], []))[r.lives].append(r.member)
+    assert max(len(a) + len(b) for a, b in groups.values()) < 400
+    met = [(cell, own, guest) for (cell, *_), (guests, owns) in groups.items() for own in owns for guest in guests]
+    assert len(met) == len(set(met)) == 3000 * 3000
+
+
 def test_odd_vectors(spark):
     nan = float("nan")
     data = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [nan, 1.0]), (6, [1.0, 0.0]), (6, [1.0, 0.0]),
