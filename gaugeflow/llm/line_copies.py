@@ -1,12 +1,12 @@
 """Repeated and nearly repeated lines, found by a deletion-neighbourhood join.
 
-Lines of at least five words are compared by words: two lines are near if one
-word is replaced, added or left out. Every line emits the hash of itself with
-each of its words deleted. Two lines with equal hashes at the same place
-differ in that word; one whose whole hash equals a variant of another lacks
-one of its words. So equal keys prove the distance, and only the earliest
-position of each key travels. One edit leaves half of a line as it was, so
-lines whose halves occur nowhere else need not emit anything.
+Lines with the same words are repeats. Lines of at least five words are also
+near if one word is replaced, added or left out. Each of these emits the hash
+of itself with each of its words deleted. Two lines with equal hashes at the
+same place differ in that word; one whose whole hash equals a variant of
+another lacks one of its words. So equal keys prove the distance, and only the
+earliest position of each key travels. One edit leaves half of a line as it
+was, so lines whose halves occur nowhere else need not emit anything.
 """
 
 from __future__ import annotations
@@ -85,26 +85,27 @@ def _lists(sizes: np.ndarray, values: pa.Array) -> pa.Array:
 
 
 def _line_keys(texts: pa.Array) -> pa.Array:
-    """For each text its long lines: number, two whole hashes and keys of the halves."""
+    """For each text its lines with words: number, two whole hashes and, of long lines, keys of the halves."""
     out = []
     for a, b in _slices(texts):
         split = [[line.split() for line in (t or "").split("\n")] for t in texts[a:b].to_pylist()]
         hashes = LineHashes(list(chain.from_iterable(split)))
         lines = np.array([len(x) for x in split], int)
         number = np.arange(lines.sum()) - np.repeat(np.cumsum(lines) - lines, lines)
-        long = np.diff(hashes.ends) >= MIN_WORDS
-        start, end = hashes.ends[:-1][long], hashes.ends[1:][long]
+        filled = np.diff(hashes.ends) > 0
+        start, end = hashes.ends[:-1][filled], hashes.ends[1:][filled]
         size, whole, halves = end - start, _signed(hashes.runs(start, end)), []
         for half in (size // 2, (size - 1) // 2):
             for side, run in enumerate((hashes.runs(start, start + half), hashes.runs(end - half, end))):
                 halves.append(_signed(run[:, 0] + (2 * half + side).astype("uint64")))
         # Both ways to halve an odd line are the same.
-        own = np.stack([size > 0, size > 0, size % 2 == 0, size % 2 == 0], 1)
+        long = size >= MIN_WORDS
+        own = np.stack([long, long, long & (size % 2 == 0), long & (size % 2 == 0)], 1)
         columns = {
-            "line": pa.array(number[long], pa.int32()), "key": pa.array(whole[:, 0]), "check": pa.array(whole[:, 1]),
+            "line": pa.array(number[filled], pa.int32()), "key": pa.array(whole[:, 0]), "check": pa.array(whole[:, 1]),
             "halves": _lists(own.sum(1), pa.array(np.stack(halves, 1)[own])),
         }
-        kept = np.bincount(np.repeat(np.arange(len(lines)), lines)[long], minlength=len(lines))
+        kept = np.bincount(np.repeat(np.arange(len(lines)), lines)[filled], minlength=len(lines))
         out.append(_lists(kept, pa.StructArray.from_arrays(list(columns.values()), list(columns))))
     return pa.concat_arrays(out)
 
@@ -136,8 +137,8 @@ def _line_variants(texts: pa.Array, wanted: pa.Array) -> pa.Array:
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc, row, lines)``: numbers of the lines that repeat an earlier one, for rows that have any.
 
-    A line repeats another if it has the same words or is one word away from
-    it, and stands later by id (NULL first) and line. ``row`` is
+    A line repeats another if it has the same words or, from five words on, is
+    one word away from it, and stands later by id (NULL first) and line. ``row`` is
     ``xxhash64(id, text)``. Rows with the same id and text count as one.
     """
     key_type = "key:long,check:long"
@@ -195,7 +196,7 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one; all rows and columns stay.
 
-    Lines under five words always stay, and a NULL text stays NULL.
+    Lines without words always stay, and a NULL text stays NULL.
     ``removed`` names an added column with the number of lines taken out.
     """
     @F.arrow_udf("string")

@@ -19,10 +19,14 @@ def plain_result(rows):
         kept = []
         for line in text.split("\n") if text is not None else []:
             words = line.split()
-            near = [w for n in range(len(words) - 1, len(words) + 2) for w in seen.get(n, [])]
-            if len(words) < 5 or not any(one_edit(words, w) for w in near):
+            if len(words) < 5:
+                repeats = words in seen.get(len(words), [])
+            else:
+                near = [w for n in range(max(5, len(words) - 1), len(words) + 2) for w in seen.get(n, [])]
+                repeats = any(one_edit(words, w) for w in near)
+            if not words or not repeats:
                 kept.append(line)
-            if len(words) >= 5:
+            if words:
                 seen.setdefault(len(words), []).append(words)
         out[doc, text] = None if text is None else "\n".join(kept)
     return Counter((doc, out[doc, text]) for doc, text in rows)
@@ -34,6 +38,12 @@ def test_job_equals_comparing_with_all_earlier_lines(spark, sf0001):
     assert got == plain_result([tuple(r) for r in docs.collect()])
 
 
+def test_short_lines_repeat_only_exactly(spark):
+    rows = [(1, "Les.\n\nAll rights reserved."), (2, "Les.\n\nall rights reserved.\nAll  rights reserved."), (3, "Les")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), removed="gone").collect()
+    assert sorted(map(tuple, got)) == [(1, rows[0][1], 0), (2, "\nall rights reserved.", 2), (3, "Les", 0)]
+
+
 def test_edits_and_odd_rows(spark):
     base = "one two three four five six seven"
     rows = [
