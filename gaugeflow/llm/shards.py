@@ -1,15 +1,18 @@
 """Shards of equal row counts that keep linked rows together.
 
-Balanced label propagation: rows start in shards by hash. In each round every
-group of linked rows looks where most of its members are and moves the others
-there, as far as that shard has room. Rows without links then fill the shards
-to sizes that differ by one at most. Groups larger than a part of a shard are
-cut first. Only counts travel between rounds, and all steps are DataFrame
-operations.
+Groups that need a good part of a shard are placed first, largest first, where
+they fit whole; only what no shard can hold is cut, and fills a shard at a time.
+The others follow by balanced label propagation: rows start in shards by hash,
+as many as there is room. In each round every group of linked rows looks where
+most of its members are and moves the others there, as far as that shard has
+room. Rows without links then fill the shards to sizes that differ by one at
+most. Only counts travel between rounds.
 """
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +20,64 @@ from gaugeflow.llm.scratch import stored
 
 SHARDS = 40
 ROUNDS = 6
-#: Parts of a shard that the largest movable group may fill.
+#: Parts of a shard; groups that fill more than one are placed first.
 _PART = 8
 #: Steps in which a shard accepts groups until it is full.
 _STEPS = 256
+#: Starting places that the room of all shards is dealt to.
+_PLACES = 4096
 #: Rows that one task numbers.
 _NUMBERED_ROWS = 200_000
 
 
+def _place_whole(sizes: dict[int, int], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """``(group, first, end, shard)``: which rows of each group go where; takes them from ``room``.
+
+    The largest group comes first and takes the tightest shard that holds it.
+    If none does, it fills the one with most room, and its rest waits its turn.
+    """
+    waiting, placed = [(-n, group, 0) for group, n in sizes.items()], []
+    heapify(waiting)
+    while waiting:
+        n, group, first = heappop(waiting)
+        fits = [s for s, free in enumerate(room) if free >= -n]
+        shard = min(fits, key=room.__getitem__) if fits else max(range(len(room)), key=room.__getitem__)
+        taken = min(-n, room[shard])
+        room[shard] -= taken
+        placed.append((group, first, first + taken, shard))
+        if taken < -n:
+            heappush(waiting, (n + taken, group, first + taken))
+    return placed
+
+
+def _large_groups(large: DataFrame, part_rows: int, room: list[int]) -> DataFrame:
+    """``(row, unit, start)`` of the rows of large groups, with the shard that ``_place_whole`` gives them."""
+    part = F.pmod(F.xxhash64("row", F.lit(1)), F.ceil(F.col("size") / part_rows))
+    large = large.select("row", "unit", part.alias("part"))
+    # Bounded by the number of shards, as each group fills a part of one.
+    counts = large.groupBy("unit", "part").agg(F.count("*").alias("n")).orderBy("unit", "part").collect()
+    sizes, parts = {}, []
+    for r in counts:
+        parts.append((r.unit, r.part, sizes.get(r.unit, 0), r.n))
+        sizes[r.unit] = sizes.get(r.unit, 0) + r.n
+    shares = {}
+    for unit, first, end, shard in _place_whole(sizes, room):
+        shares.setdefault(unit, []).append((first, end, shard))
+    plan = [
+        (unit, part, max(first, before) - before, min(end, before + n) - before, shard)
+        for unit, part, before, n in parts
+        for first, end, shard in shares[unit]
+        if first < before + n and before < end
+    ]
+    plan = large.sparkSession.createDataFrame(plan, "unit long, part long, first long, end long, start int")
+    number = F.row_number().over(Window.partitionBy("unit", "part").orderBy("row")) - 1
+    return (
+        large.withColumn("number", number).join(F.broadcast(plan), ["unit", "part"])
+        .where("number >= first and number < end")
+        .select("row", F.xxhash64("unit", "start").alias("unit"), "start")
+    )
+
+
 def _propagate(cells: DataFrame, quota: int, shards: int, rounds: int) -> DataFrame:
     """Move cells, rows of one unit that share a shard, to the shard where most of their unit is."""
     cells = stored(cells, "shard-cells")
@@ -69,13 +122,15 @@ def assign_shards(rows: DataFrame, link: str, shards: int = SHARDS, rounds: int
     count = data.count()
     quota = count // shards
     largest = max(1, quota // _PART)
-    start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
+    room = [quota + (s < count % shards) for s in range(shards)]
 
     groups = data.where("link is not null").groupBy("link").agg(F.count("*").alias("size")).where("size > 1")
-    part = F.pmod(F.xxhash64("row", F.lit(1)), F.ceil(F.col("size") / largest))
-    linked = data.select("row", "link").join(groups, "link").select(
-        "row", F.xxhash64("link", part).alias("unit"), start.alias("start")
-    )
+    members = data.select("row", "link").join(groups, "link").select("row", F.xxhash64("link").alias("unit"), "size")
+    large = _large_groups(members.where(F.col("size") > largest), largest, room)
+    places = [s for s, free in enumerate(room) for _ in range(free * _PLACES // max(1, sum(room)))] or range(shards)
+    place = F.pmod(F.xxhash64("row"), F.lit(len(places))).cast("int")
+    start = F.get(F.expr(f"array({', '.join(map(str, places))})"), place)
+    linked = large.union(members.where(F.col("size") <= largest).select("row", "unit", start.alias("start")))
     cells = linked.groupBy("unit", "start").agg(F.count("*").alias("n")).withColumn("shard", F.col("start"))
     placed = linked.join(_propagate(cells, quota, shards, rounds), ["unit", "start"]).select("row", "shard")
 

@@ -27,6 +27,18 @@ def test_groups_stay_together_under_equal_sizes(spark):
     assert Counter(r.SHARD_ for r in got) == Counter(r[0] for r in rows)
 
 
+def test_only_groups_over_a_shard_are_cut(spark):
+    links = ["huge"] * 1350 + ["large"] * 300 + ["half"] * 200 + [f"pair{i // 2}" for i in range(600)]
+    rows = [(i, link) for i, link in enumerate(links + [None] * 1550)]
+    got = assign_shards(spark.createDataFrame(rows, "id long, link string"), "link", shards=10).collect()
+    check_slots(got, 10)
+    homes = defaultdict(set)
+    for r in got:
+        homes[r.link].add(r.shard)
+    assert (len(homes["huge"]), len(homes["large"]), len(homes["half"])) == (4, 1, 1)
+    assert sum(len(h) == 1 for link, h in homes.items() if link and link.startswith("pair")) > 290
+
+
 def test_small_and_empty_tables(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "id long, link string")
     check_slots(assign_shards(df, "link", shards=5).collect(), 5)
