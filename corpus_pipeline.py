@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import jobs, line_copies, near_copies, personal_data, quality_rules
-from gaugeflow.llm.scratch import stored
+from gaugeflow.llm import jobs, line_copies, near_copies, packing, personal_data, quality_rules
+from gaugeflow.llm.scratch import new_folder, stored
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -40,8 +40,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The packed pieces of each document."""
-    return jobs.piece_digests(docs)
+    """Training sequences with their token ids; those of one length share a ``bucket``."""
+    pieces = jobs.packed_sequences(docs.select("doc_id", "text"))
+    return pieces.select("doc_id", "piece", F.col("piece.length").alias("bucket"))
 
 
 STAGES = [
@@ -54,8 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; each result is written before the next stage reads it."""
+    """All stages over the documents of a folder; each result is written before the next stage reads it.
+
+    The sequences are written to one folder for each length.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), name.lower().replace(" ", "-"))
-    return docs
+    sequences, path = pack_sequences(spark, docs, sf_dir), new_folder(spark, "sequences")
+    packing.write_buckets(sequences, path)
+    return spark.read.schema(sequences.schema).parquet(path)

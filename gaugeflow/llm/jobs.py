@@ -92,16 +92,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The binary-length pieces of each document's tokens, each a sequence of its own."""
-    return piece_digests(_table(spark, folder, "documents"))
-
-
-def piece_digests(docs: DataFrame) -> DataFrame:
-    """Place, length and checksum of each packed piece of ``docs``.
-
-    Ids of sequences follow from the input's partitions and need no shuffle.
-    """
-    pieces = packing.pack_documents(docs.select("doc_id", "text"), _tokenizer("word_bpe_49k.json"))
-    return pieces.select(
+    # Ids of sequences follow from the input's partitions and need no shuffle.
+    return packed_sequences(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
         "piece.start",
         "piece.length",
@@ -112,6 +104,11 @@ def piece_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """The packed pieces of ``docs`` with their token ids, in the column ``piece``."""
+    return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of each document among texts that share 80 % of their five-word sequences."""
     groups = near_copies_of.near_copy_groups(_table(spark, folder, "documents"))

@@ -14,4 +14,9 @@ def test_stages_hand_over_documents(spark, odd):
     assert 0 < len(rows) < before
     assert len({r.text for r in rows}) == len(rows)
     assert not any(re.search(r"[\w.]+@\w+\.\w+", r.text) for r in rows)
-    assert corpus_pipeline.run(spark, odd).select("doc_id").distinct().count() == len({r.doc_id for r in rows})
+    sequences = corpus_pipeline.run(spark, odd).collect()
+    assert {r.doc_id for r in sequences} == {r.doc_id for r in rows}
+    assert all(len(r.piece.ids) == 4 * r.piece.length and r.bucket == r.piece.length for r in sequences)
+    ends = [r for r in sequences if r.piece.start + r.piece.length == r.piece.doc_tokens]
+    assert len(ends) == len(rows)
+    assert sum(r.piece.length for r in sequences) == sum(r.piece.doc_tokens for r in ends)
