@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact type used for rain amounts: enough scale for any gauge resolution and
-# room for sums over long periods without overflow.
-AMOUNT_TYPE = "decimal(28,8)"
-# Exact type used for sample measurements before they are stored as double.
-MEASURE_TYPE = "decimal(28,8)"
+# Exact type of rain amounts and of sums over measurements: 18 decimals, more
+# than a double can tell apart at the size of any measured value, and 20 digits
+# before the point.
+AMOUNT_TYPE = "decimal(38,18)"
 
 _ISO_DAY = r"^(\d{4}-\d{2}-\d{2})"
 _DMY_DAY = r"^(\d{2}/\d{2}/\d{4})"
@@ -51,8 +50,14 @@ def parse_decimal(c: Column | str, dtype: str = AMOUNT_TYPE) -> Column:
 
 
 def parse_measure(c: Column | str) -> Column:
-    """Sample measurement as double, read exactly first (see ``parse_decimal``)."""
-    return parse_decimal(c, MEASURE_TYPE).cast("double")
+    """Sample measurement as the double nearest to its plain decimal text, else NULL.
+
+    The same text counts as a number as in ``parse_decimal``, whatever its
+    length; one too large for a double is no number.
+    """
+    t = number_text(c)
+    value = t.try_cast("double")
+    return F.when(t.rlike(_PLAIN_NUMBER) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def is_blank(c: Column | str) -> Column:
@@ -63,7 +68,7 @@ def is_blank(c: Column | str) -> Column:
 
 def is_bad_number(c: Column | str) -> Column:
     """True when the text is present (not NULL, not blank) yet no finite number."""
-    return ~is_blank(c) & parse_decimal(c, MEASURE_TYPE).isNull()
+    return ~is_blank(c) & parse_measure(c).isNull()
 
 
 def day_of(c: Column | str) -> Column:
@@ -189,10 +194,14 @@ def exact(c: Column | str, dtype: str = "decimal(38,6)") -> Column:
     return _col(c).cast(dtype)
 
 
-def exact_mean(c: Column | str, dtype: str = MEASURE_TYPE) -> Column:
+def exact_mean(c: Column | str, dtype: str = AMOUNT_TYPE) -> Column:
     """Arithmetic mean summed exactly in decimal, returned as double.
 
     Values that came from decimal text convert back to decimal without loss,
     so the mean does not depend on the order in which partitions are added.
+    A group with values of sixteen or more digits before the point is averaged
+    in double.
     """
-    return F.avg(_col(c).cast(dtype)).cast("double")
+    c = _col(c)
+    summed = F.try_avg(c.try_cast(dtype)).cast("double")
+    return F.when(F.max(F.abs(c)) < F.lit(1e15), F.coalesce(summed, F.avg(c))).otherwise(F.avg(c))

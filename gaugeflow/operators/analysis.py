@@ -98,7 +98,7 @@ def range_compliance(long_samples: DataFrame, limits: DataFrame) -> DataFrame:
 def shortest_number_text(c: Column | str) -> Column:
     """Number written without trailing zeros: 7.0 gives ``7``, 6.50 gives ``6.5``."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col.cast("decimal(28,8)").cast("string"), r"\.?0+$", "")
+    return F.regexp_replace(col.cast(P.AMOUNT_TYPE).cast("string"), r"\.?0+$", "")
 
 
 def value_frequencies(samples: DataFrame) -> DataFrame:

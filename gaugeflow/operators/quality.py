@@ -156,13 +156,13 @@ def type_conformance(readings: DataFrame, samples: DataFrame) -> DataFrame:
     reading_checks = {
         "observed_at": P.day_of("observed_at").isNull(),
         "amount": P.parse_decimal("amount").isNull(),
-        "latitude": P.parse_decimal("latitude", P.MEASURE_TYPE).isNull(),
-        "longitude": P.parse_decimal("longitude", P.MEASURE_TYPE).isNull(),
+        "latitude": P.parse_measure("latitude").isNull(),
+        "longitude": P.parse_measure("longitude").isNull(),
         "received_at": P.arrival_time("received_at").isNull(),
     }
     sample_checks = {
         "sample_date": P.day_of("sample_date").isNull(),
-        **{m: P.parse_decimal(m, P.MEASURE_TYPE).isNull() for m in MEASURES},
+        **{m: P.parse_measure(m).isNull() for m in MEASURES},
     }
     return _conformance(readings, "gauge_readings", reading_checks).unionByName(
         _conformance(samples, "water_samples", sample_checks)

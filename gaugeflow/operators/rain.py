@@ -114,15 +114,26 @@ def rain_recency(daily: DataFrame, threshold_mm: float = 0.0) -> DataFrame:
     )
 
 
-def hourly_rain(raw: DataFrame) -> DataFrame:
-    """Hourly rain per station from raw rows that carry a readable local time."""
-    timed = raw.select(
+def timed_readings(raw: DataFrame, *others: str) -> DataFrame:
+    """Readings with a readable local time: its hour, the exact amount and the columns ``others``.
+
+    The time is parsed in a step of its own, so that it is parsed once per row.
+    """
+    parsed = raw.select("station_id", P.local_time("observed_at").alias("observed"), "amount", *others)
+    return parsed.where(F.col("observed").isNotNull()).select(
         "station_id",
-        P.hour_start(P.local_time("observed_at")).alias("hour_start"),
+        "observed",
+        P.hour_start(F.col("observed")).alias("hour_start"),
         P.parse_decimal("amount").alias("amount_mm"),
-    ).where(F.col("hour_start").isNotNull())
+        *others,
+    )
+
+
+def hourly_rain(raw: DataFrame) -> DataFrame:
+    """Hourly rain per station from raw rows that carry a readable local time."""
     return (
-        timed.groupBy("station_id", "hour_start")
+        timed_readings(raw)
+        .groupBy("station_id", "hour_start")
         .agg(F.sum("amount_mm").alias("_total"), F.count(F.lit(1)).alias("n_readings"))
         .select(
             "station_id",

@@ -24,8 +24,8 @@ def python_amount(text):
         value = Decimal(t)
     except InvalidOperation:
         return None
-    value = value.quantize(Decimal("0.000001"))
-    return value if abs(value) < Decimal(10) ** 14 else None
+    value = value.quantize(Decimal(1).scaleb(-18))
+    return value if abs(value) < Decimal(10) ** 20 else None
 
 
 def python_day(text):

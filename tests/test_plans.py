@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from gaugeflow.operators import quality, rain, spatial
 from gaugeflow.plans.inputs import Inputs
 

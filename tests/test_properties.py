@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from gaugeflow.functions import parse as P
 from gaugeflow.operators import quality, rain
 from gaugeflow.plans.inputs import Inputs

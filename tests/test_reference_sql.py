@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from data_folders import data_root
 from oracle import assert_same_rows
 
 MODULES = ("rain_jobs", "sample_jobs", "quality_jobs", "layer_jobs", "stream_jobs")

@@ -6,7 +6,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from fixtures import station_row, stations_df
 from gaugeflow.operators.forecast import turbidity_forecast
 from gaugeflow.operators.spatial import nearby_pairs

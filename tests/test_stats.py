@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from gaugeflow.functions.stats import t_two_sided_p
 from gaugeflow.operators import analysis
 from gaugeflow.plans.inputs import Inputs
