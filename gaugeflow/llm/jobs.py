@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import (
-    byte_pairs, credentials, line_copies, packing, personal_data, quality_rules, shards, web_archives,
+    byte_pairs, credentials, curriculum, line_copies, manifest, packing, personal_data, quality_rules, shards,
+    token_alignment, web_archives,
 )
 from gaugeflow.llm import near_copies as near_copies_of
 from gaugeflow.llm import vector_copies as vector_copies_of
@@ -148,3 +149,49 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all vectors with a cosine of at least 0.9."""
     return vector_copies_of.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document in a Merkle tree, and whether its proof still holds for an altered copy.
+
+    The altered copies, a third of all by id, have their text in lower case (A to Z).
+    """
+    letters = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    seen = F.when(altered, F.translate("text", letters, letters.lower())).otherwise(F.col("text"))
+    values = ("doc_id", "source", "lang", "n_chars")
+    docs = _table(spark, folder, "documents").select(
+        "doc_id",
+        "lang",
+        manifest.row_digest(*values, "text").alias("leaf"),
+        F.when(altered, manifest.row_digest(*values, seen)).alias("seen_leaf"),
+    )
+    proved = manifest.prove_rows(docs, leaf="leaf", group="lang", order="doc_id")
+    folded = manifest.fold(F.coalesce("seen_leaf", "leaf"), F.col("proof.path"))
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "proof.subroot",
+        "proof.root",
+        manifest.path_digest(F.col("proof.path")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a training mix takes from each document, in the order in which it first takes some."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    mixed = curriculum.mix_sources(docs).select("doc_id", "mix.*")
+    first = F.get("draws", F.lit(0))["position"]
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", "taken", F.size("draws").alias("n_draws"), first.alias("position")
+    ).orderBy(F.asc_nulls_last("position"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how common the pairs are that end together."""
+    summarise = token_alignment.summarise_tokens(_tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    tokens = _table(spark, folder, "documents").select("doc_id", summarise("text").alias("tokens"))
+    return token_alignment.weigh_links(tokens.select("doc_id", "tokens.*")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "weights.*", "groups_sha256"
+    )
