@@ -185,7 +185,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     first = F.get("draws", F.lit(0))["position"]
     return mixed.select(
         "doc_id", "size", "source_size", "target", "taken", F.size("draws").alias("n_draws"), first.alias("position")
-    ).orderBy(F.asc_nulls_last("position"))
+    ).orderBy(F.asc_nulls_last("position"), "doc_id")
 
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
