@@ -46,18 +46,21 @@ def byte_letters() -> dict[str, int]:
 class TokenEnds:
     """Token ids of texts and the byte offsets at which they end."""
 
-    def __init__(self, encode: Callable[[str], list[int]], token_bytes: list[bytes]):
+    def __init__(self, encode: Callable[[str], list[int]], token_bytes: list[bytes], lossless: bool = False):
+        """``lossless``: the tokens spell every text, so their length is proof enough."""
         self._encode = encode
+        self._lossless = lossless
         self._bytes = token_bytes
         self._length = np.fromiter(map(len, token_bytes), "int64", len(token_bytes))
 
     def __call__(self, text: str, covered: bytes) -> tuple[np.ndarray, np.ndarray] | None:
         """``(ids, ends)``, or nothing if the tokens do not spell ``covered``."""
         ids = self._encode(text)
-        if b"".join(map(self._bytes.__getitem__, ids)) != covered:
+        if not self._lossless and b"".join(map(self._bytes.__getitem__, ids)) != covered:
             return None
         ids = np.array(ids, "int32")
-        return ids, np.cumsum(self._length[ids])
+        ends = np.cumsum(self._length[ids])
+        return (ids, ends) if len(ids) and ends[-1] == len(covered) else None
 
 
 @lru_cache(maxsize=2)
@@ -69,7 +72,11 @@ def load_byte_level(path: str) -> TokenEnds:
     size = tokenizer.get_vocab_size()
     entries = [tokenizer.id_to_token(i) or "" for i in range(size)]
     token_bytes = [bytes(byte_of[c] for c in entry) for entry in entries]
-    return TokenEnds(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, token_bytes)
+    return TokenEnds(
+        lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+        token_bytes,
+        lossless=tokenizer.normalizer is None,
+    )
 
 
 @lru_cache(maxsize=2)
@@ -119,6 +126,12 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(met), place[met]
 
 
+@lru_cache
+def numerals(mark: str, count: int = 1 << 18) -> np.ndarray:
+    """The numbers below ``count``, more than vocabularies have entries, as text with a mark after each."""
+    return np.array([f"{i}{mark}" for i in range(count)], object)
+
+
 class Alignment(NamedTuple):
     """The ids of two tokenizers; group ``i`` ends after ``a_ends[i]`` and ``b_ends[i]`` of them."""
 
@@ -131,13 +144,13 @@ class Alignment(NamedTuple):
         """The ids of all groups: ``a1,a2|b1;a3|b2,b3``."""
         # A token follows all tokens of earlier groups, and those of B follow A's in their own.
         a_counts, b_counts = np.diff(self.a_ends, prepend=0), np.diff(self.b_ends, prepend=0)
-        a_place = np.arange(len(self.a_ids)) + np.repeat(self.b_ends - b_counts, a_counts)
-        b_place = np.arange(len(self.b_ids)) + np.repeat(self.a_ends, b_counts)
-        tokens = np.empty(len(self.a_ids) + len(self.b_ids), object)
-        tokens[a_place], tokens[b_place] = self.a_ids.tolist(), self.b_ids.tolist()
-        marks = np.full(len(tokens), ",", object)
-        marks[a_place[self.a_ends - 1]], marks[b_place[self.b_ends - 1]] = "|", ";"
-        return "".join(map("{}{}".format, tokens.tolist(), marks.tolist()))[:-1]
+        a_place = np.repeat(self.b_ends - b_counts, a_counts) + np.arange(len(self.a_ids))
+        b_place = np.repeat(self.a_ends, b_counts) + np.arange(len(self.b_ids))
+        written = np.empty(len(self.a_ids) + len(self.b_ids), object)
+        written[a_place], written[b_place] = numerals(",")[self.a_ids], numerals(",")[self.b_ids]
+        written[a_place[self.a_ends - 1]] = numerals("|")[self.a_ids[self.a_ends - 1]]
+        written[b_place[self.b_ends - 1]] = numerals(";")[self.b_ids[self.b_ends - 1]]
+        return "".join(written.tolist())[:-1]
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """The different pairs of ids that end together, as ``a << 32 | b``, and how often each does."""
