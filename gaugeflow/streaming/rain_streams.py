@@ -10,6 +10,8 @@ failure rewrites the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,7 @@ from gaugeflow.plans.incremental import ReadingMerger, SampleMerger
 from gaugeflow.sources import schemas
 from gaugeflow.sources.monthly import MonthlyTable
 from gaugeflow.sources.lake import Lake
+from gaugeflow.streaming.open_hours import HOUR_PART, OpenHours, keyed_state, open_hours
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, base_path: str | None = None,
@@ -81,59 +84,77 @@ def stream_daily_rain(
 
 
 def hourly_with_lateness(rows: DataFrame, allowed_hours: int = 24) -> DataFrame:
-    """Per-row hour, amount and lateness flag for the hourly lateness rollup.
+    """Per-row hour, amount, arrival and lateness flag for the hourly lateness rollup.
 
-    A row counts for its hour if it arrived at most ``allowed_hours`` after
-    the hour ended. The rule is evaluated on each row's own arrival time, so
-    the result does not depend on how rows are split into micro-batches;
-    when rows arrive in arrival-time order it is exactly an event-time
-    watermark of ``allowed_hours`` on arrival.
+    An hour closes ``allowed_hours`` after its end. A row counts for its hour if
+    it arrived by then. The rule is evaluated on each row's own arrival time, so
+    the result does not depend on how rows are split into micro-batches.
     """
-    hour = P.hour_start(P.local_time("observed_at"))
-    arrived = P.arrival_time("received_at")
-    timed = rows.select(
-        "station_id",
-        hour.alias("hour_start"),
-        P.parse_decimal("amount").alias("amount_mm"),
-        arrived.alias("arrived_at"),
-    ).where(F.col("hour_start").isNotNull())
-    deadline = F.col("hour_start") + F.expr(f"INTERVAL {allowed_hours + 1} HOURS")
-    on_time = F.coalesce(F.col("arrived_at") <= deadline, F.lit(False))
-    return timed.withColumn("on_time", on_time)
+    timed = rain.timed_readings(rows, "received_at").withColumn("arrived_at", P.arrival_time("received_at"))
+    closes = F.col("hour_start") + F.expr(f"INTERVAL {allowed_hours + 1} HOURS")
+    on_time = F.coalesce(F.col("arrived_at") <= closes, F.lit(False))
+    return timed.select("station_id", "hour_start", "amount_mm", "arrived_at", closes.alias("closes_at")).withColumn(
+        "on_time", on_time
+    )
 
 
 def hourly_rain_with_lateness(rows: DataFrame, allowed_hours: int = 24) -> DataFrame:
     """Batch form: counted rain, counted rows and late rows per station hour."""
     flagged = hourly_with_lateness(rows, allowed_hours)
-    return _hourly_totals(flagged)
+    on_time = F.col("on_time")
+    return _hourly_totals(
+        flagged.select(
+            "station_id",
+            "hour_start",
+            F.when(on_time, F.col("amount_mm")).alias("total_mm"),
+            on_time.cast("long").alias("n_readings"),
+            (~on_time).cast("long").alias("n_late"),
+        )
+    )
 
 
-def _hourly_totals(flagged: DataFrame) -> DataFrame:
-    agg = flagged.groupBy("station_id", "hour_start").agg(
-        F.sum(F.when(F.col("on_time"), F.col("amount_mm"))).alias("_total"),
-        F.count_if(F.col("on_time")).alias("n_readings"),
-        F.count_if(~F.col("on_time")).alias("n_late"),
+def _hourly_totals(parts: DataFrame) -> DataFrame:
+    totals = parts.groupBy("station_id", "hour_start").agg(
+        F.sum("total_mm").alias("total_mm"), F.sum("n_readings").alias("n_readings"), F.sum("n_late").alias("n_late")
     )
-    return agg.select(
-        "station_id", "hour_start", P.round_half_up("_total", 1).alias("rain_mm"), "n_readings", "n_late"
+    return totals.withColumn("rain_mm", P.round_half_up("total_mm", 1)).select(
+        "station_id", "hour_start", "rain_mm", "n_readings", "n_late"
     )
 
 
 def stream_rain_with_lateness(
     lake: Lake, source: DataFrame, checkpoint: str, allowed_hours: int = 24
 ) -> DataFrame:
-    """Maintain hourly rain with late-row counts from a stream of raw rows."""
-    shaped = _hourly_totals(hourly_with_lateness(source, allowed_hours))
+    """Maintain hourly rain with late-row counts from a stream of raw rows.
 
-    out = result_table(
-        lake, "silver", "hourly_rain_lateness", shaped.schema, "hour_start", ["station_id", "hour_start"]
+    The totals of open hours are the stream's state. An hour closes when a row
+    has arrived ``allowed_hours`` after the hour's end; its totals are then
+    written out and leave the state. Rows that follow later are written as
+    further parts of their hour. The result adds up the parts of each hour,
+    together with the hours that are still open.
+    """
+    flagged = hourly_with_lateness(source, allowed_hours)
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    seconds = {c: P.seconds_between(epoch, F.col(c)) for c in ("arrived_at", "closes_at")}
+    clock = flagged.withColumn("clock", F.timestamp_seconds(F.coalesce(seconds["arrived_at"], F.lit(0))))
+    # The arrival times move the watermark, but rows go on without them: Spark
+    # would drop those that are behind it.
+    rows = clock.withWatermark("clock", "0 seconds").select(
+        "station_id",
+        P.month_start(F.col("hour_start").cast("date")).alias("month"),
+        "hour_start",
+        (seconds["closes_at"] * 1000).alias("closes_ms"),
+        "amount_mm",
+        "on_time",
     )
-
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        out.upsert(batch)
-
-    _run(shaped.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return out.read()
+    parts = rows.groupBy("station_id", "month").transformWithState(
+        statefulProcessor=OpenHours(), outputStructType=HOUR_PART, outputMode="Append", timeMode="EventTime"
+    )
+    path = f"{lake.root}/silver/hourly_rain_parts"
+    with keyed_state(lake.spark):
+        _run(parts.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint)
+    closed = lake.spark.read.schema(HOUR_PART).parquet(path)
+    return _hourly_totals(closed.unionByName(open_hours(lake.spark, checkpoint)))
 
 
 def stream_sample_fact(

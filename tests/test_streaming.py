@@ -9,6 +9,7 @@ from gaugeflow.sources import schemas
 from gaugeflow.sources.lake import Lake
 from gaugeflow.sources.readers import RawTables
 from gaugeflow.streaming import rain_streams as S
+from gaugeflow.streaming.open_hours import open_hours
 
 
 def _land_in_parts(df, folder, column, n):
@@ -100,3 +101,26 @@ def test_late_rain_reaches_later_samples_after_a_restart(spark, scratch_dir):
     land("samples", schemas.RAW_SAMPLES, sample_id=2, load_id=2, station_id=7, sample_date="2024-01-04")
     # A new namespace stands for a new process, whose catalog knows no tables.
     assert run("after") == [(1, 1), (2, 0)]
+
+
+def test_closed_hours_leave_the_state_and_late_rows_still_count(spark, scratch_dir):
+    """Made-up readings of one station; each run of the stream resumes the one before."""
+    folder, checkpoint = os.path.join(scratch_dir, "readings"), os.path.join(scratch_dir, "ckpt")
+    lake = Lake.fresh(spark, scratch_dir)
+
+    def run(*readings):
+        rows = [(7, at, amount, received) for at, amount, received in readings]
+        frame = spark.createDataFrame(rows, "station_id long, observed_at string, amount string, received_at string")
+        frame.coalesce(1).write.mode("append").parquet(folder)
+        source = S.read_stream(spark, folder, schemas.RAW_READINGS)
+        got = S.stream_rain_with_lateness(lake, source, checkpoint)
+        whole = spark.read.schema(schemas.RAW_READINGS).parquet(folder)
+        assert sorted(got.collect()) == sorted(S.hourly_rain_with_lateness(whole).select(*got.columns).collect())
+        return [r.hour_start.hour for r in open_hours(spark, checkpoint).orderBy("hour_start").collect()]
+
+    first = ("2024-01-05 10:10:00", "1,5", "2024-01-05 10:20:00")
+    assert run(first, ("2024-01-05 11:10:00", None, "2024-01-05 11:20:00")) == [10, 11]
+    assert run(("2024-01-06 11:10:00", "2,0", "2024-01-06 11:30:00")) == [11, 11]
+    # An old row in time by its own arrival, one that came too late, and one whose arrival is unknown.
+    late = [("2024-01-05 10:50:00", "0,3", "2024-01-05 23:00:00"), ("2024-01-05 10:55:00", "9,0", "2024-01-08 10:00:00")]
+    assert run(*late, ("2024-01-05 10:56:00", "9,0", "soon")) == []
