@@ -73,23 +73,19 @@ def daily_rain(
     return _rollup_days(parsed_readings(raw), min_readings)
 
 
-def daily_rain_dedup(raw: DataFrame, min_readings: int = 5) -> DataFrame:
-    """Daily rain counting each ``reading_id`` once.
+def latest_readings(raw: DataFrame) -> DataFrame:
+    """Each ``reading_id`` once, with the station, time and amount of its row in the greatest ``source_file``.
 
-    Of the copies of a reading, the one in the greatest ``source_file`` is
-    kept (later exports supersede earlier ones). The choice is an aggregate by
+    Later exports supersede earlier ones. The choice is an aggregate by
     ``reading_id``, which Spark combines map-side before the shuffle.
     """
-    latest = (
-        raw.groupBy("reading_id")
-        .agg(
-            F.max_by(
-                F.struct("station_id", "observed_at", "amount"), F.col("source_file")
-            ).alias("r")
-        )
-        .select("reading_id", "r.*")
-    )
-    return _rollup_days(parsed_readings(latest), min_readings)
+    latest = F.max_by(F.struct("station_id", "observed_at", "amount"), F.col("source_file"))
+    return raw.groupBy("reading_id").agg(latest.alias("r")).select("reading_id", "r.*")
+
+
+def daily_rain_dedup(raw: DataFrame, min_readings: int = 5) -> DataFrame:
+    """Daily rain counting each ``reading_id`` once (see ``latest_readings``)."""
+    return _rollup_days(parsed_readings(latest_readings(raw)), min_readings)
 
 
 def rain_recency(daily: DataFrame, threshold_mm: float = 0.0) -> DataFrame:

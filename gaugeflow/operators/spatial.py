@@ -8,11 +8,12 @@ the square of the register.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import parse as P
 from gaugeflow.functions.geo import great_circle_km, grid_cell, neighbour_cells
+from gaugeflow.operators.rain import rain_recency
 
 
 def nearby_pairs(stations: DataFrame, max_km: float) -> DataFrame:
@@ -91,6 +92,52 @@ def neighbor_gauge_fill(
     return answers.where(~F.col("covered")).select("sample_id", "station_id", "sample_date", "b.*")
 
 
+def continuous_daily_rain(daily: DataFrame, stations: DataFrame, max_km: float = 25.0) -> DataFrame:
+    """Daily rain of every station without gaps, from its first to its last recorded day.
+
+    A day without a row takes its rain from the nearest other registered
+    station within ``max_km`` whose row that day has adequate coverage, ties to
+    the smaller id. ``origin`` tells ``own`` days from those of a ``neighbor``
+    and from days with ``none``, whose rain stays unknown. Rain is carried
+    forward over the filled series, but donors give recorded days only.
+    """
+    # Three parts of the plan read the daily rows, so the readings are added up once.
+    daily = daily.select("station_id", "obs_date", "rain_mm", "coverage").checkpoint()
+    following = F.lead("obs_date").over(Window.partitionBy("station_id").orderBy("obs_date"))
+    missing = F.when(
+        F.datediff(following, "obs_date") > 1, F.sequence(F.date_add("obs_date", 1), F.date_sub(following, 1))
+    )
+    gaps = daily.select("station_id", missing.alias("days")).select("station_id", F.explode("days").alias("obs_date"))
+    pairs = nearby_pairs(stations, max_km).select(
+        F.col("station_a").alias("station_id"), F.col("station_b").alias("donor_station_id"), "distance_km"
+    )
+    offers = daily.where(F.col("coverage") == "adequate").select(
+        F.col("station_id").alias("donor_station_id"), "obs_date", "rain_mm", F.lit(True).alias("offered")
+    )
+    nearest = F.when(F.col("offered"), F.struct("distance_km", "donor_station_id"))
+    filled = (
+        gaps.join(pairs, "station_id", "left")
+        .join(offers, ["donor_station_id", "obs_date"], "left")
+        .groupBy("station_id", "obs_date")
+        .agg(F.min_by(F.struct("donor_station_id", "rain_mm"), nearest).alias("donor"))
+        .select("station_id", "obs_date", "donor.*")
+    )
+    found = F.col("donor_station_id").isNotNull()
+    series = filled.withColumn("origin", F.when(found, "neighbor").otherwise("none")).unionByName(
+        daily.drop("coverage").withColumn("origin", F.lit("own")), allowMissingColumns=True
+    )
+    known = F.col("origin") != "none"
+    return rain_recency(series).select(
+        "station_id",
+        "obs_date",
+        "origin",
+        "donor_station_id",
+        "rain_mm",
+        F.when(known, F.col("rained")).alias("rained"),
+        F.when(known, F.col("days_since_rain")).alias("days_since_rain"),
+    )
+
+
 def network_agreement(recency: DataFrame, stations: DataFrame, max_km: float = 10.0) -> DataFrame:
     """Daily agreement between nearby stations of different networks.
 

@@ -32,6 +32,9 @@ class Inputs:
     def limits(self) -> DataFrame:
         return self.tables.parameter_limits(self.spark)
 
+    def sampling_times(self) -> DataFrame:
+        return self.tables.sample_times(self.spark)
+
     def daily(self) -> DataFrame:
         return rain.daily_rain(self.readings())
 

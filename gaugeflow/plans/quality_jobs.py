@@ -456,3 +456,32 @@ SELECT cov.station_id, cov.month_start, (days_with_data + missing_days)::INT AS
        median_delay_s, coalesce(n_over_day, 0)::BIGINT AS n_over_day,
        adequate_days::DOUBLE / (days_with_data + missing_days) AS reliability
 FROM cov LEFT JOIN dl USING (station_id, month_start)"""
+
+
+def continuous_daily_rain_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rain of every station with gap days filled from nearby gauges."""
+    i = Inputs(spark, folder)
+    return spatial.continuous_daily_rain(i.daily(), i.stations())
+
+
+CONTINUOUS_DAILY_RAIN_SQL = with_ctes(
+    RAIN_CTES,
+    f""", calendar AS (
+  SELECT station_id, unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date
+  FROM daily_rain GROUP BY 1),
+offers AS (
+  SELECT a.station_id, d.obs_date, b.station_id AS donor, d.rain_mm
+  FROM gauge_stations a JOIN gauge_stations b ON a.station_id <> b.station_id AND {_HAVERSINE} <= 25.0
+  JOIN daily_rain d ON d.station_id = b.station_id AND d.coverage = 'adequate'
+  QUALIFY row_number() OVER (PARTITION BY a.station_id, d.obs_date ORDER BY {_HAVERSINE}, b.station_id) = 1),
+series AS (
+  SELECT c.*, CASE WHEN d.station_id IS NOT NULL THEN 'own' WHEN o.donor IS NOT NULL THEN 'neighbor'
+              ELSE 'none' END AS origin, o.donor,
+         CASE WHEN d.station_id IS NOT NULL THEN d.rain_mm ELSE o.rain_mm END AS rain_mm
+  FROM calendar c LEFT JOIN daily_rain d USING (station_id, obs_date) LEFT JOIN offers o USING (station_id, obs_date))
+SELECT station_id, obs_date, origin, CASE WHEN origin = 'neighbor' THEN donor END AS donor_station_id, rain_mm,
+       CASE WHEN origin <> 'none' THEN coalesce(rain_mm > 0, false) END AS rained,
+       CASE WHEN origin <> 'none' THEN datediff('day', max(CASE WHEN rain_mm > 0 THEN obs_date END) OVER (
+         PARTITION BY station_id ORDER BY obs_date), obs_date)::INT END AS days_since_rain
+FROM series""",
+)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.operators import fact, rain
+from gaugeflow.operators import fact, rain, sample_rain
 from gaugeflow.plans.common_sql import DAILY_RAIN_CTE, GOLD_CTES, PARSED_READINGS_CTE, RAIN_CTES, RECENCY_CTES, SILVER_CTES, number_sql, with_ctes
 from gaugeflow.plans.inputs import Inputs
 
@@ -325,3 +325,75 @@ FROM silver_samples s LEFT JOIN daily_rain d
 WHERE s.sample_date IS NOT NULL
 GROUP BY 1, 2, 3""",
 )
+
+
+def sample_rain_intensity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Wettest hour in the 24 hours before each sample with a known time."""
+    i = Inputs(spark, folder)
+    return sample_rain.sample_rain_intensity(i.current_samples(), i.sampling_times(), i.readings())
+
+
+SAMPLE_RAIN_INTENSITY_SQL = with_ctes(
+    SILVER_CTES,
+    f""", moments AS (
+  SELECT s.sample_id, s.station_id,
+         s.sample_date + to_minutes(substr(trim(sampled_time), 1, 2)::INT * 60 + substr(trim(sampled_time), 4, 2)::INT)
+           AS sampled_at
+  FROM silver_samples s JOIN sampling_times t USING (sample_id)
+  WHERE sample_date IS NOT NULL AND regexp_matches(trim(sampled_time), '^([01][0-9]|2[0-3])[:h][0-5][0-9]$')),
+latest AS (
+  SELECT * FROM gauge_readings
+  QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY source_file DESC) = 1),
+near AS (
+  SELECT m.sample_id, ts, mm FROM moments m
+  JOIN (SELECT station_id, {LOCAL_TIME_SQL} AS ts, {number_sql("amount")} AS mm FROM latest) r
+    ON r.station_id = m.station_id AND ts > sampled_at - INTERVAL 24 HOUR AND ts <= sampled_at),
+hours AS (
+  SELECT a.sample_id, a.ts, sum(b.mm) AS total
+  FROM (SELECT DISTINCT sample_id, ts FROM near WHERE mm IS NOT NULL) a
+  JOIN near b ON b.sample_id = a.sample_id AND b.ts > a.ts - INTERVAL 1 HOUR AND b.ts <= a.ts GROUP BY 1, 2),
+wettest AS (
+  SELECT * FROM hours QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY total DESC, ts) = 1)
+SELECT m.sample_id, m.station_id, m.sampled_at,
+       (SELECT count(*) FROM near n WHERE n.sample_id = m.sample_id)::BIGINT AS n_readings,
+       w.total::DOUBLE AS max_hour_mm, w.ts AS hour_end
+FROM moments m LEFT JOIN wettest w USING (sample_id)""",
+)
+
+
+def restated_sample_rain_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples whose rain has gained readings since they were loaded."""
+    i = Inputs(spark, folder)
+    return sample_rain.restated_sample_rain(i.current_samples(), i.readings())
+
+
+RESTATED_SAMPLE_RAIN_SQL = with_ctes(
+    [*RAIN_CTES, *SILVER_CTES],
+    """, known AS (
+  SELECT s.sample_id, s.station_id, s.sample_date, r.amount_mm,
+         coalesce(CASE WHEN regexp_matches(received_at, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$')
+                       THEN try_strptime(received_at, '%Y-%m-%d %H:%M:%S') END <= loaded_at, false) AS before
+  FROM silver_samples s JOIN parsed_readings r ON r.station_id = s.station_id AND r.obs_date = s.sample_date),
+sums AS (
+  SELECT sample_id, station_id, sample_date, count(*) FILTER (WHERE before)::BIGINT AS n_then, count(*)::BIGINT AS n_now,
+         round(sum(amount_mm) FILTER (WHERE before), 1)::DOUBLE AS rain_then_mm,
+         round(sum(amount_mm), 1)::DOUBLE AS rain_now_mm
+  FROM known GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN n_then > 0 THEN coalesce(rain_then_mm > 0, false) END AS rained_then,
+       coalesce(rain_now_mm > 0, false) AS rained_now
+FROM sums WHERE n_now > n_then""",
+)
+
+
+def gold_rain_lineage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files that the rain of each gold sample comes from."""
+    i = Inputs(spark, folder)
+    return sample_rain.rain_lineage(i.current_samples(), i.readings())
+
+
+GOLD_RAIN_LINEAGE_SQL = with_ctes(
+    [PARSED_READINGS_CTE, *SILVER_CTES],
+    """SELECT s.sample_id, r.source_file, count(*)::BIGINT AS n_rows, sum(r.amount_mm)::DOUBLE AS amount_mm
+FROM silver_samples s JOIN parsed_readings r ON r.station_id = s.station_id AND r.obs_date = s.sample_date
+GROUP BY 1, 2""",
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.columns import MEASURES
-from gaugeflow.operators import analysis, samples
+from gaugeflow.operators import analysis, samples, warning
 from gaugeflow.plans.common_sql import GOLD_CTES, SILVER_CTES, long_form_cte, with_ctes
 from gaugeflow.plans.inputs import Inputs
 from gaugeflow.sources.lake import Lake
@@ -284,3 +284,30 @@ def turbidity_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
 
     i = Inputs(spark, folder)
     return turbidity_forecast(i.gold(), i.daily(), i.limits())
+
+
+def turbidity_warning_thresholds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and false alarms of every rain threshold as a warning of turbid water."""
+    i = Inputs(spark, folder)
+    return warning.warning_thresholds(i.gold(), i.limits())
+
+
+TURBIDITY_WARNING_THRESHOLDS_SQL = with_ctes(
+    GOLD_CTES,
+    """, judged AS (
+  SELECT rain_mm, coalesce(turbidity > (SELECT max(upper) FROM parameter_limits WHERE parameter = 'turbidity'), false)
+           AS exceeds
+  FROM gold_fact WHERE turbidity IS NOT NULL AND rain_mm IS NOT NULL),
+counts AS (
+  SELECT t.rain_mm AS threshold_mm,
+         count(*) FILTER (WHERE exceeds AND j.rain_mm >= t.rain_mm)::BIGINT AS n_hits,
+         count(*) FILTER (WHERE exceeds AND j.rain_mm < t.rain_mm)::BIGINT AS n_misses,
+         count(*) FILTER (WHERE NOT exceeds AND j.rain_mm >= t.rain_mm)::BIGINT AS n_false_alarms,
+         count(*) FILTER (WHERE NOT exceeds AND j.rain_mm < t.rain_mm)::BIGINT AS n_quiet
+  FROM (SELECT DISTINCT rain_mm FROM judged) t, judged j GROUP BY 1),
+rates AS (
+  SELECT *, n_hits / nullif(n_hits + n_misses, 0) AS hit_rate,
+         n_false_alarms / nullif(n_false_alarms + n_quiet, 0) AS false_alarm_rate
+  FROM counts)
+SELECT *, hit_rate - false_alarm_rate AS skill FROM rates""",
+)

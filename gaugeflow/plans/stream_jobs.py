@@ -13,6 +13,7 @@ from gaugeflow.plans.rain_jobs import LOCAL_TIME_SQL
 from gaugeflow.sources import schemas
 from gaugeflow.sources.lake import Lake
 from gaugeflow.streaming import rain_streams as S
+from gaugeflow.streaming.alert_stream import stream_rain_alerts
 
 
 def _stream_of(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
@@ -55,3 +56,30 @@ def stream_sample_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     readings = _stream_of(spark, folder, "gauge_readings", schemas.RAW_READINGS)
     sample_rows = _stream_of(spark, folder, "water_samples", schemas.RAW_SAMPLES)
     return S.stream_sample_fact(lake, readings, sample_rows, f"{lake.root}/_checkpoints/fact")
+
+
+def stream_rain_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of at least 50 mm of rain in 24 hours, maintained from a stream of gauge rows."""
+    lake = Lake.fresh(spark)
+    source = _stream_of(spark, folder, "gauge_readings", schemas.RAW_READINGS)
+    return stream_rain_alerts(lake, source, f"{lake.root}/_checkpoints/alerts")
+
+
+# Every clock hour of each station between its first reading and a day after its last.
+STREAM_RAIN_ALERTS_SQL = f"""WITH latest AS (
+  SELECT * FROM gauge_readings
+  QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY source_file DESC) = 1),
+hourly AS (
+  SELECT station_id, date_trunc('hour', {LOCAL_TIME_SQL}) AS h, sum({number_sql("amount")}) AS mm
+  FROM latest WHERE {LOCAL_TIME_SQL} IS NOT NULL GROUP BY 1, 2),
+calendar AS (
+  SELECT station_id, unnest(generate_series(min(h), max(h) + INTERVAL 24 HOUR, INTERVAL 1 HOUR)) AS h
+  FROM hourly GROUP BY 1),
+day_rain AS (
+  SELECT c.station_id, c.h, sum(r.mm) OVER (
+    PARTITION BY c.station_id ORDER BY c.h ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS mm
+  FROM calendar c LEFT JOIN hourly r ON r.station_id = c.station_id AND r.h = c.h)
+SELECT station_id, min(h) AS first_hour, max(h) AS last_hour, max(mm)::DOUBLE AS peak_mm
+FROM (SELECT *, h - to_hours(row_number() OVER (PARTITION BY station_id ORDER BY h)) AS run
+      FROM day_rain WHERE mm >= 50)
+GROUP BY station_id, run"""

@@ -26,12 +26,13 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 @dataclass(frozen=True)
 class RawTables:
-    """Locations of the four raw inputs, one Parquet dataset each."""
+    """Locations of the raw inputs, one Parquet dataset each."""
 
     readings: str
     samples: str
     stations: str
     limits: str
+    sampling_times: str
 
     @classmethod
     def in_folder(cls, folder: str) -> "RawTables":
@@ -42,6 +43,7 @@ class RawTables:
             samples=f"{folder}/water_samples.parquet",
             stations=f"{folder}/gauge_stations.parquet",
             limits=f"{folder}/parameter_limits.parquet",
+            sampling_times=f"{folder}/sampling_times.parquet",
         )
 
     def gauge_readings(self, spark: SparkSession) -> DataFrame:
@@ -56,6 +58,9 @@ class RawTables:
     def parameter_limits(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, self.limits, schemas.LIMITS)
 
+    def sample_times(self, spark: SparkSession) -> DataFrame:
+        return read_parquet(spark, self.sampling_times, schemas.SAMPLING_TIMES)
+
 
 def read_delimited_by_header(
     spark: SparkSession,

@@ -54,6 +54,8 @@ STATIONS = T.StructType(
     ]
 )
 
+SAMPLING_TIMES = T.StructType([T.StructField("sample_id", _L), T.StructField("sampled_time", _S)])
+
 LIMITS = T.StructType(
     [
         T.StructField("parameter", _S),

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("gauge_readings", "water_samples", "gauge_stations", "parameter_limits")
+RAW_TABLES = ("gauge_readings", "water_samples", "gauge_stations", "parameter_limits", "sampling_times")
 
 
 def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:

@@ -1,6 +1,8 @@
 """Streams end where the batch jobs end, across batches and restarts."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from gaugeflow.sources import schemas
 from gaugeflow.sources.lake import Lake
 from gaugeflow.sources.readers import RawTables
 from gaugeflow.streaming import rain_streams as S
+from gaugeflow.streaming.alert_stream import AlertTables, stream_rain_alerts
 from gaugeflow.streaming.open_hours import open_hours
 
 
@@ -124,3 +127,57 @@ def test_closed_hours_leave_the_state_and_late_rows_still_count(spark, scratch_d
     # An old row in time by its own arrival, one that came too late, and one whose arrival is unknown.
     late = [("2024-01-05 10:50:00", "0,3", "2024-01-05 23:00:00"), ("2024-01-05 10:55:00", "9,0", "2024-01-08 10:00:00")]
     assert run(*late, ("2024-01-05 10:56:00", "9,0", "soon")) == []
+
+
+def test_alerts_follow_late_corrected_and_repeated_readings_across_restarts(spark, scratch_dir):
+    """Made-up readings around the turn of a month; each run of the stream resumes the one before."""
+    folder, checkpoint = os.path.join(scratch_dir, "readings"), os.path.join(scratch_dir, "ckpt")
+    latest = {}
+
+    def expected():
+        """Alerts found by looking at every hour of the calendar."""
+        found = []
+        for station in {s for s, _, _ in latest.values()}:
+            rain = [(dt.datetime.fromisoformat(at).replace(minute=0), mm) for s, at, mm in latest.values() if s == station]
+            hour, run = min(h for h, _ in rain), []
+            while hour <= max(h for h, _ in rain) + dt.timedelta(hours=25):
+                total = sum(mm for h, mm in rain if hour - dt.timedelta(hours=24) < h <= hour)
+                if total >= 50:
+                    run.append((hour, total))
+                elif run:
+                    found.append((station, run[0][0], run[-1][0], float(max(t for _, t in run))))
+                    run = []
+                hour += dt.timedelta(hours=1)
+        return sorted(found)
+
+    def run(file, *readings):
+        rows = [(i, s, at, str(mm).replace(".", ","), file) for i, s, at, mm in readings]
+        frame = spark.createDataFrame(
+            rows, "reading_id long, station_id long, observed_at string, amount string, source_file string"
+        )
+        frame.coalesce(1).write.mode("append").parquet(folder)
+        latest.update({i: (s, at, Decimal(str(mm))) for i, s, at, mm in readings})
+        # A new namespace stands for a new process, whose catalog knows no tables.
+        lake = Lake(spark, os.path.join(scratch_dir, "lake"), f"alerts_{file}")
+        got = stream_rain_alerts(lake, S.read_stream(spark, folder, schemas.RAW_READINGS), checkpoint)
+        assert sorted(map(tuple, got.collect())) == expected()
+        return len(expected())
+
+    first = [(1, 7, "2024-01-31 20:10:00", 30.1), (2, 7, "2024-02-01 03:00:00", 19.8), (3, 8, "2024-01-31 20:10:00", 60)]
+    assert run("a", *first) == 1
+    late = (4, 7, "2024-01-31 22:59:59", 0.1)
+    assert run("b", late, first[0]) == 2
+    assert run("c", (3, 8, "2024-01-31 20:10:00", 6), (5, 7, "2024-02-03 00:00:00", 50)) == 2
+
+
+def test_an_alert_batch_that_runs_again_changes_nothing(spark, scratch_dir):
+    tables = AlertTables(Lake.fresh(spark, scratch_dir))
+    changes = spark.createDataFrame(
+        [(7, dt.datetime(2024, 1, 5, 10), Decimal(40))],
+        "station_id long, hour_start timestamp_ntz, added_mm decimal(38,18)",
+    )
+    tables.apply(changes, 0)
+    tables.apply(changes, 0)
+    assert tables.alerts().count() == 0
+    tables.apply(changes, 1)
+    assert [r.peak_mm for r in tables.alerts().collect()] == [80.0]
