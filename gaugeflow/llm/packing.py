@@ -17,13 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from gaugeflow.llm.scratch import unused_name
 
 LONGEST = 4096
 END_ID = 2
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 1_000_000
 #: Latin letters, each lower-cased to one letter, and marks that are tokens of their own after a letter.
 _PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([.,;:!?|*$%&#)]*)").fullmatch
 _BYTES_AT_ONCE = 2_000_000
@@ -40,6 +40,11 @@ class WordTokenizer:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._tokenizer.encode_special_tokens = True
+        # The same model without normalising and splitting, which lower-case letters do not need.
+        self._letters = Tokenizer(tokenizer.model)
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self._ids: dict[str, bytes] = {"": b""}
         vocabulary = tokenizer.get_vocab(with_added_tokens=False)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -88,7 +93,7 @@ class WordTokenizer:
         """Encode words of lower-case letters many at a time; each has one token that ends it."""
         groups = [stems[i : i + 64] for i in range(0, len(stems), 64)]
         for some in (groups[i : i + 64] for i in range(0, len(groups), 64)):
-            encoded = self._tokenizer.encode_batch_fast(list(map(" ".join, some)), add_special_tokens=False)
+            encoded = self._letters.encode_batch_fast(list(map(" ".join, some)), add_special_tokens=False)
             for group, got in zip(some, encoded, strict=True):
                 ids = np.array(got.ids, "<u4")
                 raw, start = ids.tobytes(), 0
