@@ -12,12 +12,12 @@ was, so lines whose halves occur nowhere else need not emit anything.
 from __future__ import annotations
 
 from functools import lru_cache
-from hashlib import blake2b
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,8 @@ from gaugeflow.llm.scratch import stored, unused_name
 
 MIN_WORDS = 5
 _BASE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], "uint64")
+#: Keys of the two hashes of a word.
+_WORD_KEYS = ("gaugeflow word 1", "gaugeflow word 2")
 _INVERSE = np.array([pow(int(b), -1, 2**64) for b in _BASE], "uint64")
 
 
@@ -40,21 +42,20 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 class LineHashes:
     """Two 64-bit hashes of any run of words in the lines given."""
 
-    _known: dict[str, bytes] = {}
-
-    def __init__(self, lines: list[list[str]]):
-        known = LineHashes._known
-        if len(known) > 200_000:
-            known.clear()
-        words = list(chain.from_iterable(lines))
-        for word in words:
-            if word not in known:
-                known[word] = blake2b(word.encode(), digest_size=16).digest()
-        hashes = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u8").reshape(-1, 2)
+    def __init__(self, lines: pa.Array):
+        lines = pc.utf8_trim_whitespace(lines)
+        split = pc.utf8_split_whitespace(lines)
+        # A line without words is split into one empty word.
+        sizes = np.where(pc.binary_length(lines).to_numpy() > 0, np.diff(split.offsets.to_numpy()), 0)
+        words = split.flatten()
+        words = words.filter(pc.not_equal(words, "")).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.stack([hash_array(distinct, hash_key=key, categorize=False) for key in _WORD_KEYS], 1)
+        hashes = hashes[words.indices.to_numpy()]
         self._power, self._inverse = _powers(1 << len(words).bit_length())
         self._sums = np.zeros((len(words) + 1, 2), "uint64")
         np.cumsum(hashes * self._power[: len(words)], axis=0, out=self._sums[1:])
-        self.ends = np.cumsum([0, *map(len, lines)])
+        self.ends = np.append(0, np.cumsum(sizes))
 
     def runs(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the words from ``start`` up to ``end``."""
@@ -88,9 +89,8 @@ def _line_keys(texts: pa.Array) -> pa.Array:
     """For each text its lines with words: number, two whole hashes and, of long lines, keys of the halves."""
     out = []
     for a, b in _slices(texts):
-        split = [[line.split() for line in (t or "").split("\n")] for t in texts[a:b].to_pylist()]
-        hashes = LineHashes(list(chain.from_iterable(split)))
-        lines = np.array([len(x) for x in split], int)
+        split = pc.split_pattern(pc.fill_null(texts[a:b], ""), "\n")
+        hashes, lines = LineHashes(split.flatten()), np.diff(split.offsets.to_numpy())
         number = np.arange(lines.sum()) - np.repeat(np.cumsum(lines) - lines, lines)
         filled = np.diff(hashes.ends) > 0
         start, end = hashes.ends[:-1][filled], hashes.ends[1:][filled]
@@ -117,8 +117,8 @@ def _line_variants(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         numbers, lines = wanted[a:b].to_pylist(), []
         for text, chosen in zip(texts[a:b].to_pylist(), numbers, strict=True):
             split = text.split("\n")
-            lines.append([split[i].split() for i in chosen])
-        hashes = LineHashes(list(chain.from_iterable(lines)))
+            lines.append([split[i] for i in chosen])
+        hashes = LineHashes(pa.array(chain.from_iterable(lines), pa.string()))
         start, end = hashes.ends[:-1], hashes.ends[1:]
         first = start + np.arange(len(start))
         rows = np.insert(hashes.without_each(), start, hashes.runs(start, end), axis=0)
