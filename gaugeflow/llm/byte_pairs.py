@@ -27,6 +27,8 @@ SPLIT_PATTERN = (
 #: Characters that are encoded in one go at the leaves of the tree.
 LEAF_CHARS = 2048
 FIRST_WINDOW = 32
+#: White space of the split pattern in a run too long for its search.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _STABLE = re.compile(r"(?<=\S)[ \n]")
 
 
@@ -37,6 +39,7 @@ class BytePairs:
         self._bpe = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
+        self._spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self._token = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self._token[rank] = token
@@ -44,17 +47,27 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         if len(text) <= max(1, self._leaf_chars):
-            return self._bpe.encode_ordinary(text)
+            return self._encode_part(text)
         seam = len(text) // 2
         return self._join(text, seam, self.encode(text[:seam]), self.encode(text[seam:]))
 
+    def _encode_part(self, text: str) -> list[int]:
+        """The ids of a text; of a long white run, all but the character before a word is one match."""
+        ids, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._bpe.encode_ordinary(text[at : run.start()])
+            ids += self._spaces.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self._bpe.encode_ordinary(text[at:])
+
     def _join(self, text: str, seam: int, left: list[int], right: list[int]) -> list[int]:
         start, end = self._window(text, seam)
         if start == end:
             return left + right
         keep = len(left) - self._count(reversed(left), text[start:seam])
         skip = self._count(right, text[seam:end])
-        return left[:keep] + self._bpe.encode_ordinary(text[start:end]) + right[skip:]
+        return left[:keep] + self._encode_part(text[start:end]) + right[skip:]
 
     @staticmethod
     def _window(text: str, seam: int) -> tuple[int, int]:

@@ -49,3 +49,14 @@ def test_job_returns_every_document(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     want = sorted(hashlib.sha256((r.text or "").encode()).hexdigest() for r in docs.collect())
     assert sorted(r.decoded_sha256 for r in got.collect()) == want
+
+
+def test_white_space_of_any_length(ranks):
+    bpe, direct = BytePairs(ranks), tiktoken.Encoding(
+        "d", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    for space in (" ", "\n", "\t  "):
+        for text in (f"a{space * 30_000}word", space * 20_000, f"\x1c{space * 9_999}.{space * 10_001}12 "):
+            assert bpe.encode(text) == direct.encode_ordinary(text)
+    long = f"a{' ' * 1_500_000}b"
+    assert bpe.decode(bpe.encode(long)) == long.encode()
