@@ -459,18 +459,44 @@ def unknown_stations(raw: DataFrame, samples: DataFrame, stations: DataFrame) ->
     )
 
 
+def delay_summary(delays: DataFrame, *keys: str) -> DataFrame:
+    """Rows, exact median, longest delay and delays over a day of ``delay_s`` for each ``keys``.
+
+    Equal delays are counted before the shuffle, and the middle ranks are found
+    by a running sum over these counts, which Spark can spill. So a group with
+    a large share of all rows needs no more memory than others.
+    """
+    counts = delays.groupBy(*keys, "delay_s").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_n").over(group.orderBy("delay_s").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.select("*", upto.alias("_upto"), F.sum("_n").over(group).alias("_all"))
+    # The two middle ranks are one and the same for an odd number of rows.
+    at_rank = lambda rank: F.min(F.when(F.col("_upto") >= rank, F.col("delay_s")))
+    lower, upper = F.expr("(_all + 1) div 2"), F.expr("_all div 2 + 1")
+    return ranked.groupBy(*keys).agg(
+        F.sum("_n").alias("n_rows"),
+        ((at_rank(lower) + at_rank(upper)) / 2).alias("median_delay_s"),
+        F.max("delay_s").alias("max_delay_s"),
+        F.coalesce(F.sum(F.when(F.col("delay_s") > 86400, F.col("_n"))), F.lit(0)).alias("n_over_day"),
+    )
+
+
+def delays_of_readings(raw: DataFrame) -> DataFrame:
+    """Station, observation time and seconds until arrival of the readings with readable times.
+
+    Both times are parsed in a step of their own, so that each is parsed once per row.
+    """
+    times = raw.select(
+        "station_id", P.local_time("observed_at").alias("observed"), P.arrival_time("received_at").alias("arrived")
+    ).where("observed IS NOT NULL AND arrived IS NOT NULL")
+    return times.select(
+        "station_id", "observed", P.seconds_between(F.col("observed"), F.col("arrived")).alias("delay_s")
+    )
+
+
 def arrival_delay(raw: DataFrame) -> DataFrame:
     """Per station: rows with a readable time, median and max delay, delays over a day."""
-    delays = raw.select(
-        "station_id",
-        P.seconds_between(P.local_time("observed_at"), P.arrival_time("received_at")).alias("d"),
-    ).where(F.col("d").isNotNull())
-    return delays.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.percentile("d", 0.5).alias("median_delay_s"),
-        F.max("d").alias("max_delay_s"),
-        F.count_if(F.col("d") > 86400).alias("n_over_day"),
-    )
+    return delay_summary(delays_of_readings(raw), "station_id")
 
 
 def samples_outside_service(samples: DataFrame, stations: DataFrame) -> DataFrame:
@@ -551,20 +577,8 @@ def station_reliability(raw: DataFrame, daily: DataFrame) -> DataFrame:
     and to flag stations for maintenance.
     """
     cover = coverage_by_station_month(daily)
-    delays = (
-        raw.select(
-            "station_id",
-            P.local_time("observed_at").alias("_t"),
-            P.seconds_between(P.local_time("observed_at"), P.arrival_time("received_at")).alias("_d"),
-        )
-        .where(F.col("_d").isNotNull())
-        .groupBy("station_id", F.trunc(F.col("_t").cast("date"), "month").alias("month_start"))
-        .agg(
-            F.count(F.lit(1)).alias("n_timed_rows"),
-            F.percentile("_d", 0.5).alias("median_delay_s"),
-            F.count_if(F.col("_d") > 86400).alias("n_over_day"),
-        )
-    )
+    month = F.trunc(F.col("observed").cast("date"), "month")
+    delays = delay_summary(delays_of_readings(raw).withColumn("month_start", month), "station_id", "month_start")
     joined = cover.join(delays, ["station_id", "month_start"], "left")
     span = F.col("days_with_data") + F.col("missing_days")
     return joined.select(
@@ -574,7 +588,7 @@ def station_reliability(raw: DataFrame, daily: DataFrame) -> DataFrame:
         "days_with_data",
         "adequate_days",
         "missing_days",
-        F.coalesce("n_timed_rows", F.lit(0)).alias("n_timed_rows"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_timed_rows"),
         "median_delay_s",
         F.coalesce("n_over_day", F.lit(0)).alias("n_over_day"),
         (F.col("adequate_days") / span).alias("reliability"),

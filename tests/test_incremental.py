@@ -122,6 +122,26 @@ def test_reading_merger_on_the_edge_case(spark, scratch_dir):
     assert sorted(merger.recency().collect()) == sorted(expected.select(*merger.recency().columns).collect())
 
 
+def test_a_batch_needs_no_daily_rows_of_older_months(spark, scratch_dir):
+    # Made-up readings of one station: rain in January, a dry March, and late rows for March.
+    row = edge_reading_rows()[0]
+    names = schemas.RAW_READINGS.fieldNames()
+    change = lambda **new: tuple(new.get(c, v) for c, v in zip(names, row, strict=True))
+    day = lambda n, date, amount: change(reading_id=n, observed_at=f"{date} 10:00:00", amount=amount)
+    first = [day(1, "2024-01-09", "2,5"), day(2, "2024-01-20", "0"), day(3, "2024-03-05", "0")]
+    late = [day(4, "2024-03-02", "0"), day(5, "2024-03-06", "0")]
+    merger = ReadingMerger(Lake.fresh(spark, scratch_dir))
+    merger.apply(readings_df(spark, first), "first")
+    for table in (merger.daily_table, merger.recency_table):
+        old_files = glob.glob(f"{table.path.removeprefix('file:')}/_month=2024-01-01/part-*")
+        assert old_files
+        for file in old_files:
+            os.remove(file)
+    merger.apply(readings_df(spark, late), "late")
+    got = {(r.obs_date.isoformat(), r.days_since_rain) for r in merger.recency().collect()}
+    assert got == {("2024-03-02", 53), ("2024-03-05", 56), ("2024-03-06", 57)}
+
+
 def test_load_files_reads_only_pending_files(spark, scratch_dir):
     rows = _many_file_rows()
     landing = os.path.join(scratch_dir, "landing")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from data_folders import data_root
 from fixtures import station_row, stations_df
-from gaugeflow.operators.forecast import turbidity_forecast
+from gaugeflow.operators.forecast import turbidity_forecast, with_alerts
 from gaugeflow.operators.spatial import nearby_pairs
 from gaugeflow.plans.inputs import Inputs
 
@@ -51,3 +51,35 @@ def test_forecast_beats_the_no_rain_baseline_on_held_out_samples(spark):
     base_rmse = np.sqrt(np.mean((np.log1p(train.turbidity.to_numpy()).mean() - y) ** 2))
     assert model_rmse < base_rmse
     out.unpersist()
+
+
+def _skill(rows):
+    """Share of exceeding samples with an alert, less that share of the others."""
+    share = lambda exceeds: np.mean([r.alert for r in rows if r.exceeds is exceeds])
+    return share(True) - share(False)
+
+
+def test_alerts_find_exceedances_on_held_out_samples(spark):
+    i = Inputs(spark, os.path.join(data_root(), "sf0.1"))
+    dated = sorted(r[0] for r in i.gold().where("turbidity IS NOT NULL AND sample_date IS NOT NULL").select("sample_date").collect())
+    out = turbidity_forecast(i.gold(), i.daily(), i.limits(), holdout_from=dated[len(dated) * 2 // 5])
+    later = out.where("split = 'test' AND exceeds IS NOT NULL").select("exceeds", "alert").collect()
+    assert sum(r.exceeds for r in later) >= 10
+    assert _skill(later) > 0.2
+
+
+def test_alerts_on_rare_exceedances_after_heavy_rain(spark):
+    # Made-up samples: one in a hundred exceeds, all of them after heavy rain.
+    rng = np.random.default_rng(3)
+    rows = []
+    for k in range(2000):
+        heavy = k % 50 == 0
+        rain = 3.5 if heavy else float(rng.uniform(0, 2))
+        rows.append(("train" if k < 1000 else "test", rain, rain, 0.0, heavy and k % 100 == 0))
+    rows += [("train", 0.0, 0.0, 1.0, None), ("test", 3.5, 3.5, 0.0, None)]
+    schema = "split string, rain_same_day double, rain_prev_3d_mm double, no_gauge_row double, exceeds boolean"
+    df = spark.createDataFrame(rows, schema)
+    got = with_alerts(df).collect()
+    assert len(got) == len(rows) and all(r.alert == (r.rain_same_day == 3.5) for r in got)
+    quiet = with_alerts(df.withColumn("exceeds", F.lit(False))).select("risk", "alert").distinct().collect()
+    assert [tuple(r) for r in quiet] == [(None, None)]

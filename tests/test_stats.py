@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from data_folders import data_root
 from gaugeflow.functions.stats import t_two_sided_p
 from gaugeflow.operators import analysis
+from gaugeflow.operators.quality import delay_summary
 from gaugeflow.plans.inputs import Inputs
 
 
@@ -121,3 +122,14 @@ def test_correlation_against_numpy(inputs):
         assert r.n_rain == len(grp)
         if len(grp) >= 2 and grp.value.std() > 0 and grp.rain_mm.std() > 0:
             assert r.r_rain == pytest.approx(np.corrcoef(grp.value, grp.rain_mm)[0, 1], rel=1e-6, abs=1e-9)
+
+
+def test_delay_summary_equals_plain_medians(spark):
+    rng = np.random.default_rng(5)
+    # Made-up delays: many equal ones, an even and an odd number of rows, and a single row.
+    groups = {1: rng.integers(0, 9, 1000), 2: rng.integers(80_000, 90_000, 501), 3: np.array([7]), 4: np.array([1, 4])}
+    rows = [(k, int(d)) for k, delays in groups.items() for d in delays]
+    got = delay_summary(spark.createDataFrame(rows, "station_id long, delay_s long"), "station_id").collect()
+    assert {tuple(r) for r in got} == {
+        (k, len(d), float(np.median(d)), int(d.max()), int((d > 86400).sum())) for k, d in groups.items()
+    }
