@@ -2,9 +2,9 @@
 
 Patterns find assignments, access keys and long hex strings. Further long
 mixed tokens are only candidates: whether one is reported depends on the
-whole corpus. The hash of each candidate is counted by distinct owner and
-repository. A value that many owners have is a copied example; one that only
-its owner has looks live.
+whole corpus. The hash of each candidate is counted by distinct owner,
+repository and document. A value that many of them have is a copied example;
+one that only few documents of its owner have looks live.
 """
 
 from __future__ import annotations
@@ -59,12 +59,14 @@ def find_secrets(
     keep: tuple[str, ...] = (),
     max_owners: int = 1,
     max_repositories: int = 3,
+    max_documents: int = 3,
 ) -> DataFrame:
     """The columns ``keep`` of each row of ``docs`` and a struct ``secrets``.
 
     ``base`` holds the pattern matches, ``spans`` these and the candidate
     tokens that look live: their value occurs with at most ``max_owners``
-    owners and ``max_repositories`` repositories (a NULL is none).
+    owners and ``max_repositories`` repositories (a NULL is none), in at most
+    ``max_documents`` rows of ``docs``.
     ``n_live`` counts the spans whose value looks live. Spans are
     (start, kind's place, kind, end) in code points, by start, then kind. A
     NULL or empty text has none.
@@ -97,11 +99,17 @@ def find_secrets(
     )
     finds = scanned.select("row", "owner", "repository", F.explode("finds").alias("find"))
     value = F.col("find")["value"].alias("value")
-    holders = finds.select(value, "owner", "repository").distinct()
+    values = F.explode(F.array_distinct(F.transform("finds", lambda s: s["value"]))).alias("value")
+    holders = scanned.select(values, "owner", "repository").groupBy("value", "owner", "repository").count()
     live = (
         holders.groupBy("value")
-        .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
+        .agg(
+            F.count_distinct("owner").alias("owners"),
+            F.count_distinct("repository").alias("repositories"),
+            F.sum("count").alias("documents"),
+        )
         .where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+        .where(F.col("documents") <= max_documents)
     )
     spans_of = lambda finds: F.array_sort(F.transform(finds, lambda s: s.dropFields("value")))
     live_finds = (

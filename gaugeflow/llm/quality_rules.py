@@ -21,8 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.scratch import unused_name
-
 _SPACES = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -107,11 +105,16 @@ RULES: dict[str, Callable[[Facts], bool]] = {
     "word_length": lambda f: not 2 <= f.word_chars / max(1, len(f.words)) <= 25,
     "repeated_lines": lambda f: f.repeated_lines > 0.6 * len(f.full_lines),
     "stutter": lambda f: f.stutters > 0.3 * len(f.words),
-    "repeated_words": lambda f: f.repeated_words > 0.2 * len(f.words),
+    "repeated_words": lambda f: 5 * f.repeated_words > len(f.words),
     "few_letters": lambda f: sum(not w.translate(None, _NO_LETTERS) for w in f.words) > 0.5 * len(f.words),
 }
 
 
+def passes_all(facts: Facts, rules: tuple[str, ...]) -> bool:
+    """Whether a text passes ``rules``, run in this order up to the first that it fails."""
+    return not any(RULES[rule](facts) for rule in rules)
+
+
 def cascade_order(
     docs: DataFrame, text: str = "text", sample_rows: int = 400, rules: tuple[str, ...] = tuple(RULES)
 ) -> tuple[str, ...]:
@@ -134,9 +137,9 @@ def cascade_order(
 
 
 def judge_quality(docs: DataFrame, text: str = "text", out: str = "quality") -> DataFrame:
-    """``docs`` with a struct column ``out`` of counts and the verdict ``kept``.
+    """``docs`` with a struct column ``out`` of all counts and the verdict ``kept``.
 
-    ``base_failed`` tells texts of under ten words, and those where over a
+    A column of ``docs`` with the name ``out`` is replaced. ``base_failed`` tells texts of under ten words, and those where over a
     fifth of the words repeat in five-word windows. A NULL text counts as one
     without words and is not kept.
     """
@@ -148,10 +151,9 @@ def judge_quality(docs: DataFrame, text: str = "text", out: str = "quality") ->
         rows = []
         for t in texts.to_pylist():
             f = Facts(t or "")
-            n = len(f.words)
-            failed = n < 10 or 100 * f.repeated_words > 20 * n
-            kept = not failed and not any(RULES[rule](f) for rule in order)
-            rows.append((n, f.word_chars, f.symbols, f.repeated_lines, f.repeated_words, failed, kept))
+            kept = passes_all(f, order)
+            failed = not kept and not passes_all(f, ("few_words", "repeated_words"))
+            rows.append((len(f.words), f.word_chars, f.symbols, f.repeated_lines, f.repeated_words, failed, kept))
         columns = list(zip(*rows, strict=True)) or [()] * 7
         kinds = [pa.int64()] * len(counts) + [pa.bool_()] * 2
         return pa.StructArray.from_arrays(
@@ -162,6 +164,15 @@ def judge_quality(docs: DataFrame, text: str = "text", out: str = "quality") ->
 
 
 def keep_good_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text passes all rules, unchanged."""
-    verdict = unused_name(docs, "quality")
-    return judge_quality(docs, text, verdict).where(F.col(verdict)["kept"]).select(*docs.columns)
+    """The rows of ``docs`` whose text passes all rules, unchanged.
+
+    Takes only the counts that the rules need until a text fails one. A NULL
+    text is not kept.
+    """
+    order = cascade_order(docs, text)
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array([passes_all(Facts(t or ""), order) for t in texts.to_pylist()], pa.bool_())
+
+    return docs.where(good(text))

@@ -2,7 +2,7 @@ import re
 from collections import Counter
 
 from gaugeflow.llm import jobs
-from gaugeflow.llm.quality_rules import RULES, Facts, cascade_order, judge_quality, keep_good_texts
+from gaugeflow.llm.quality_rules import RULES, Facts, cascade_order, judge_quality, keep_good_texts, passes_all
 
 GOOD = "the river rose over night and the gauge at the bridge sent its readings until noon"
 
@@ -46,3 +46,17 @@ def test_rules_on_odd_texts_and_columns(spark):
     assert keep_good_texts(df.limit(0)).collect() == []
     assert sorted(cascade_order(df)) == sorted(RULES)
     assert Facts("a b c d e f " * 2).repeated_words == 12
+
+
+def test_no_rule_runs_after_the_first_failure():
+    counted = lambda facts: {name for name in ("words", "symbols", "repeated_words") if name in vars(facts)}
+    short, noisy, good = Facts("too short"), Facts("# " * 20), Facts(GOOD)
+    order = ("few_words", "symbols", "repeated_words")
+    assert [passes_all(f, order) for f in (short, noisy, good)] == [False, False, True]
+    assert [counted(f) for f in (short, noisy, good)] == [{"words"}, {"words", "symbols"}, {"words", "symbols", "repeated_words"}]
+
+
+def test_filter_and_verdict_agree(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    kept = Counter(r.doc_id for r in keep_good_texts(docs).collect())
+    assert kept == Counter(r.doc_id for r in judge_quality(docs).where("quality.kept").collect())
