@@ -1,4 +1,4 @@
-"""How well each rain threshold would have warned of water outside its limit."""
+"""How well rain thresholds would have warned of water outside its limit."""
 
 from __future__ import annotations
 
@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 _BLOCKS = 64
 
 
+def judged_samples(fact: DataFrame, limits: DataFrame, parameter: str) -> DataFrame:
+    """Day, rain and ``exceeds`` of the samples with rain and a value of ``parameter``."""
+    upper = limits.where(F.col("parameter") == parameter).select("parameter", "upper")
+    return (
+        fact.where(F.col(parameter).isNotNull() & F.col("rain_mm").isNotNull())
+        .select("sample_date", "rain_mm", F.col(parameter).alias("value"), F.lit(parameter).alias("parameter"))
+        .join(upper, "parameter", "left")
+        .select("sample_date", "rain_mm", F.coalesce(F.col("value") > F.col("upper"), F.lit(False)).alias("exceeds"))
+    )
+
+
 def warning_thresholds(fact: DataFrame, limits: DataFrame, parameter: str = "turbidity") -> DataFrame:
     """One row for each distinct rain of the samples, judged as a threshold for a warning.
 
@@ -20,13 +31,8 @@ def warning_thresholds(fact: DataFrame, limits: DataFrame, parameter: str = "tur
     block by a window, and over the wetter blocks by their totals. So no task
     needs all thresholds, and only the edges of the blocks reach the driver.
     """
-    upper = limits.where(F.col("parameter") == parameter).select("parameter", "upper")
-    judged = (
-        fact.where(F.col(parameter).isNotNull() & F.col("rain_mm").isNotNull())
-        .select("rain_mm", F.col(parameter).alias("value"), F.lit(parameter).alias("parameter"))
-        .join(upper, "parameter", "left")
-    )
-    exceeds = F.coalesce(F.col("value") > F.col("upper"), F.lit(False))
+    judged = judged_samples(fact, limits, parameter)
+    exceeds = F.col("exceeds")
     counts = (
         judged.groupBy("rain_mm").agg(F.count_if(exceeds).alias("hits"), F.count_if(~exceeds).alias("alarms")).checkpoint()
     )
@@ -59,3 +65,53 @@ def warning_thresholds(fact: DataFrame, limits: DataFrame, parameter: str = "tur
         alarm_rate.alias("false_alarm_rate"),
         (hit_rate - alarm_rate).alias("skill"),
     )
+
+
+def warning_backtest(fact: DataFrame, daily: DataFrame, limits: DataFrame, parameter: str = "turbidity") -> DataFrame:
+    """Warnings replayed month by month, each with the threshold that had the most skill until then.
+
+    A month's threshold is the rain of an earlier sample; the lowest wins ties.
+    It is NULL, and nothing is warned of, until there were both exceeding
+    samples and others. ``n_warning_days`` are the station days of the month
+    with that much rain.
+
+    Samples are first counted by month and rain. Only these counts, which the
+    calendar and the scale of the gauges bound, go to each later month.
+    """
+    month = lambda day: F.trunc(day, "month").alias("month_start")
+    counts = (
+        judged_samples(fact, limits, parameter)
+        .groupBy(month("sample_date"), "rain_mm")
+        .agg(F.count_if("exceeds").alias("hits"), F.count_if(~F.col("exceeds")).alias("alarms"))
+        .checkpoint()
+    )
+    months = [r[0] for r in counts.select("month_start").distinct().collect()]
+    all_months = F.array(*map(F.lit, months)).cast("array<date>")
+    known = (
+        counts.select("*", F.explode(F.filter(all_months, lambda m: m > F.col("month_start"))).alias("later"))
+        .groupBy(F.col("later").alias("month_start"), "rain_mm")
+        .agg(F.sum("hits").alias("hits"), F.sum("alarms").alias("alarms"))
+    )
+    group = Window.partitionBy("month_start")
+    wetter = group.orderBy(F.desc("rain_mm")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    exact = lambda c, over: F.sum(c).over(over).cast("decimal(19,0)")
+    # Hit rate less false-alarm rate, times both totals of the month: whole numbers compare exactly.
+    skill = exact("hits", wetter) * exact("alarms", group) - exact("alarms", wetter) * exact("hits", group)
+    both = (F.sum("hits").over(group) > 0) & (F.sum("alarms").over(group) > 0)
+    best = (
+        known.select("month_start", "rain_mm", skill.alias("skill"), both.alias("both"))
+        .where("both")
+        .groupBy("month_start")
+        .agg(F.max_by("rain_mm", F.struct("skill", -F.col("rain_mm"))).alias("threshold_mm"))
+    )
+    warned = F.coalesce(F.col("rain_mm") >= F.col("threshold_mm"), F.lit(False))
+    total = lambda c, when: F.sum(F.when(when, F.col(c)).otherwise(0))
+    outcome = counts.join(best, "month_start", "left").groupBy("month_start", "threshold_mm").agg(
+        total("hits", warned).alias("n_hits"),
+        total("hits", ~warned).alias("n_misses"),
+        total("alarms", warned).alias("n_false_alarms"),
+        total("alarms", ~warned).alias("n_quiet"),
+    )
+    days = daily.groupBy(month("obs_date"), "rain_mm").count().join(best, "month_start")
+    warning_days = days.where(warned).groupBy("month_start").agg(F.sum("count").alias("n_warning_days"))
+    return outcome.join(warning_days, "month_start", "left").fillna(0, ["n_warning_days"])

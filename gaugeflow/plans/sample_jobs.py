@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.columns import MEASURES
-from gaugeflow.operators import analysis, samples, warning
+from gaugeflow.operators import analysis, planning, samples, warning
 from gaugeflow.plans.common_sql import GOLD_CTES, SILVER_CTES, long_form_cte, with_ctes
 from gaugeflow.plans.inputs import Inputs
 from gaugeflow.sources.lake import Lake
@@ -311,3 +311,82 @@ rates AS (
   FROM counts)
 SELECT *, hit_rate - false_alarm_rate AS skill FROM rates""",
 )
+
+
+def supply_warning_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply-stop warnings replayed month by month, each with the best threshold of earlier samples."""
+    i = Inputs(spark, folder)
+    return warning.warning_backtest(i.gold(), i.daily(), i.limits())
+
+
+SUPPLY_WARNING_BACKTEST_SQL = with_ctes(
+    GOLD_CTES,
+    """, judged AS (
+  SELECT date_trunc('month', sample_date)::DATE AS month_start, rain_mm,
+         coalesce(turbidity > (SELECT max(upper) FROM parameter_limits WHERE parameter = 'turbidity'), false) AS exceeds
+  FROM gold_fact WHERE turbidity IS NOT NULL AND rain_mm IS NOT NULL),
+months AS (SELECT DISTINCT month_start FROM judged),
+tried AS (
+  SELECT DISTINCT m.month_start, j.rain_mm AS threshold_mm FROM months m JOIN judged j ON j.month_start < m.month_start),
+rated AS (
+  SELECT t.month_start, t.threshold_mm,
+         count(*) FILTER (WHERE exceeds AND rain_mm >= threshold_mm) AS hits, count(*) FILTER (WHERE exceeds) AS all_hits,
+         count(*) FILTER (WHERE NOT exceeds AND rain_mm >= threshold_mm) AS alarms,
+         count(*) FILTER (WHERE NOT exceeds) AS all_alarms
+  FROM tried t JOIN judged j ON j.month_start < t.month_start GROUP BY ALL),
+best AS (
+  SELECT month_start, threshold_mm FROM rated WHERE all_hits > 0 AND all_alarms > 0
+  QUALIFY row_number() OVER (
+    PARTITION BY month_start ORDER BY hits * all_alarms - alarms * all_hits DESC, threshold_mm) = 1)
+SELECT month_start, threshold_mm,
+       count(*) FILTER (WHERE exceeds AND rain_mm >= threshold_mm)::BIGINT AS n_hits,
+       count(*) FILTER (WHERE exceeds AND (rain_mm >= threshold_mm) IS NOT TRUE)::BIGINT AS n_misses,
+       count(*) FILTER (WHERE NOT exceeds AND rain_mm >= threshold_mm)::BIGINT AS n_false_alarms,
+       count(*) FILTER (WHERE NOT exceeds AND (rain_mm >= threshold_mm) IS NOT TRUE)::BIGINT AS n_quiet,
+       (SELECT count(*) FROM daily_rain d
+        WHERE date_trunc('month', d.obs_date) = month_start AND d.rain_mm >= threshold_mm)::BIGINT AS n_warning_days
+FROM judged LEFT JOIN best USING (month_start) GROUP BY month_start, threshold_mm""",
+)
+
+
+def water_quality_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each parameter rises or falls over the years at each station, season by season."""
+    return planning.seasonal_trend(Inputs(spark, folder).long_samples())
+
+
+WATER_QUALITY_TREND_SQL = with_ctes(
+    _LONG_SILVER,
+    """, pairs AS (
+  SELECT a.station_id, a.parameter, sign(b.value - a.value) AS change
+  FROM long_samples a JOIN long_samples b
+    ON a.station_id = b.station_id AND a.parameter = b.parameter
+   AND month(a.sample_date) = month(b.sample_date) AND year(a.sample_date) < year(b.sample_date))
+SELECT station_id, parameter, count(*) FILTER (WHERE change > 0)::BIGINT AS n_rises,
+       count(*) FILTER (WHERE change < 0)::BIGINT AS n_falls, count(*) FILTER (WHERE change = 0)::BIGINT AS n_ties,
+       sum(change) / count(*) AS trend
+FROM pairs GROUP BY 1, 2""",
+)
+
+
+def rain_sampling_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely rain is per station and calendar month, and how many rainy-day samples are lacking."""
+    i = Inputs(spark, folder)
+    return planning.rain_sampling_plan(i.recency(), i.gold())
+
+
+RAIN_SAMPLING_PLAN_SQL = with_ctes(
+    GOLD_CTES,
+    """, days AS (
+  SELECT station_id, month(obs_date)::INT AS month, count(*)::BIGINT AS n_days, avg(rained::INT) AS wet_day_share
+  FROM rain_recency GROUP BY 1, 2),
+taken AS (
+  SELECT station_id, month(sample_date)::INT AS month, count(*) FILTER (WHERE rained)::BIGINT AS wet,
+         count(*) FILTER (WHERE NOT rained)::BIGINT AS dry
+  FROM gold_fact GROUP BY 1, 2),
+plan AS (
+  SELECT station_id, month, n_days, wet_day_share, coalesce(wet, 0) AS n_wet_samples,
+         coalesce(dry, 0) AS n_dry_samples, greatest(coalesce(dry, 0) - coalesce(wet, 0), 0) AS wet_samples_needed
+  FROM days LEFT JOIN taken USING (station_id, month))
+SELECT *, CASE WHEN wet_samples_needed = 0 THEN 0.0::DOUBLE
+               ELSE wet_samples_needed / nullif(wet_day_share, 0) END AS visits_needed FROM plan""",
+)
