@@ -3,8 +3,8 @@
 Both token lists of a text end at ascending byte offsets. Where a token of each
 list ends at the same offset, both texts are cut, so the tokens between two cuts
 cover the same bytes. The common offsets come from a galloping intersection:
-each end in the shorter list is looked for in the longer one by steps that
-double until they pass it, then by halving the last step. The ranks of the
+the ends in the shorter list are looked for in the longer one by steps that
+double until they pass them, then by halving what was passed. The ranks of the
 common offsets in both lists give the tokens of each group.
 
 Two tokens that end together are linked. The shorter of them ends the longer, so
@@ -91,29 +91,21 @@ def load_pieces(path: str) -> TokenEnds:
     return TokenEnds(model.encode, token_bytes)
 
 
-def gallop(wanted: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each of ``wanted``, the first place in ``ends`` with a value not below it; both ascend.
+def gallop(wanted: np.ndarray, ends: np.ndarray, block: int = 64) -> np.ndarray:
+    """For each of ``wanted``, the first place in ``ends`` with a value not below it; both ascend and end alike.
 
-    All searches run side by side. Each starts at its share of the list, which
-    is close for two lists over the same text.
+    ``wanted`` is taken in blocks. From where the last one ended, steps double
+    until they pass the block, and a binary search of that stretch places it.
     """
-    last = len(ends) - 1
-    low = np.arange(len(wanted)) * last // max(len(wanted) - 1, 1)
-    high, step, seeking = low.copy(), 1, np.arange(len(wanted))
-    while len(seeking):
-        seeking = seeking[(ends[low[seeking]] >= wanted[seeking]) & (low[seeking] > 0)]
-        low[seeking] = np.maximum(low[seeking] - step, 0)
-        step *= 2
-    step, seeking = 1, np.arange(len(wanted))
-    while len(seeking):
-        seeking = seeking[(ends[high[seeking]] < wanted[seeking]) & (high[seeking] < last)]
-        high[seeking] = np.minimum(high[seeking] + step, last)
-        step *= 2
-    while (low < high).any():
-        middle = (low + high) // 2
-        below = ends[middle] < wanted
-        low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
-    return low
+    place, low = np.empty(len(wanted), "int64"), 0
+    for start in range(0, len(wanted), block):
+        part = wanted[start : start + block]
+        high, step = low, block
+        while high < len(ends) and ends[high] < part[-1]:
+            high, step = high + step, 2 * step
+        found = low + np.searchsorted(ends[low : high + 1], part)
+        place[start : start + block], low = found, found[-1]
+    return place
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
