@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 _BLOCKS = 64
 
 
-def judged_samples(fact: DataFrame, limits: DataFrame, parameter: str) -> DataFrame:
-    """Day, rain and ``exceeds`` of the samples with rain and a value of ``parameter``."""
+def judged_samples(fact: DataFrame, limits: DataFrame, parameter: str, *others: str) -> DataFrame:
+    """Rain, ``exceeds`` and the columns ``others`` of the samples with rain and a value of ``parameter``."""
     upper = limits.where(F.col("parameter") == parameter).select("parameter", "upper")
     return (
         fact.where(F.col(parameter).isNotNull() & F.col("rain_mm").isNotNull())
-        .select("sample_date", "rain_mm", F.col(parameter).alias("value"), F.lit(parameter).alias("parameter"))
+        .select(*others, "rain_mm", F.col(parameter).alias("value"), F.lit(parameter).alias("parameter"))
         .join(upper, "parameter", "left")
-        .select("sample_date", "rain_mm", F.coalesce(F.col("value") > F.col("upper"), F.lit(False)).alias("exceeds"))
+        .select(*others, "rain_mm", F.coalesce(F.col("value") > F.col("upper"), F.lit(False)).alias("exceeds"))
     )
 
 
@@ -80,7 +80,7 @@ def warning_backtest(fact: DataFrame, daily: DataFrame, limits: DataFrame, param
     """
     month = lambda day: F.trunc(day, "month").alias("month_start")
     counts = (
-        judged_samples(fact, limits, parameter)
+        judged_samples(fact, limits, parameter, "sample_date")
         .groupBy(month("sample_date"), "rain_mm")
         .agg(F.count_if("exceeds").alias("hits"), F.count_if(~F.col("exceeds")).alias("alarms"))
         .checkpoint()
