@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.columns import FACT_RAIN_COLUMNS, GOLD_COLUMNS
@@ -114,36 +114,40 @@ def sampling_rain_coincidence(fact: DataFrame, recent_days: int = 5) -> DataFram
     )
 
 
-def _days_before(samples: DataFrame, first: int, last: int) -> DataFrame:
-    """Each dated sample repeated once per day offset in ``[first, last]``."""
-    return samples.where(F.col("sample_date").isNotNull()).select(
-        "sample_id",
-        "station_id",
-        "sample_date",
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("offset"),
-    ).withColumn("obs_date", F.date_sub("sample_date", F.col("offset")))
+def _days_before(farthest: int, nearest: int) -> WindowSpec:
+    """Rows of the station from ``farthest`` to ``nearest`` days before a row's own day."""
+    return Window.partitionBy("station_id").orderBy(F.unix_date("obs_date")).rangeBetween(-farthest, -nearest)
 
 
-def sample_asof_rain(samples: DataFrame, recency: DataFrame, lookback_days: int = 7) -> DataFrame:
-    """Latest recency row of the sample's station within the lookback, on or before the day.
+#: Tells daily rows from the sampled days next to them.
+_RECORDED = "sampled IS NULL"
+
+
+def _at_sampled_days(samples: DataFrame, daily: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Dated samples with ``columns``, expressions over windows of their station's daily rows.
 
-    The range condition becomes an equi-join: each sample asks for its
-    ``lookback_days + 1`` candidate days, so the join stays a hash or
-    sort-merge join on (station, day) and no range or cross join is planned.
+    Each sampled station day is worked out once, whatever its number of
+    samples, and stands among the daily rows of its station. So no row is
+    repeated for the days it looks back to, and a window partition is bounded
+    by the length of the record.
     """
-    asks = _days_before(samples, 0, lookback_days)
-    rain = recency.select("station_id", "obs_date", "rain_mm", "rained", "days_since_rain")
-    hits = asks.join(rain, ["station_id", "obs_date"], "inner")
-    best = hits.groupBy("sample_id").agg(
-        F.max_by(
-            F.struct("obs_date", "rain_mm", "rained", "days_since_rain"), F.col("obs_date")
-        ).alias("b")
-    )
-    dated = samples.where(F.col("sample_date").isNotNull()).select(
-        "sample_id", "station_id", "sample_date"
+    dated = samples.where(F.col("sample_date").isNotNull()).select("sample_id", "station_id", "sample_date")
+    asked = dated.select("station_id", F.col("sample_date").alias("obs_date"), F.lit(True).alias("sampled")).distinct()
+    found = (
+        daily.unionByName(asked, allowMissingColumns=True)
+        .select("station_id", F.col("obs_date").alias("sample_date"), "sampled", *[c.alias(n) for n, c in columns.items()])
+        .where("sampled")
+        .drop("sampled")
     )
-    out = dated.join(best, "sample_id", "left")
-    return out.select(
+    return dated.join(found, ["station_id", "sample_date"], "left").select(*dated.columns, *columns)
+
+
+def sample_asof_rain(samples: DataFrame, recency: DataFrame, lookback_days: int = 7) -> DataFrame:
+    """Latest recency row of the sample's station within the lookback, on or before the day."""
+    rain = recency.select("station_id", "obs_date", "rain_mm", "rained", "days_since_rain")
+    row = F.when(F.expr(_RECORDED), F.struct("obs_date", "rain_mm", "rained", "days_since_rain"))
+    latest = F.last(row, ignorenulls=True).over(_days_before(lookback_days, 0))
+    return _at_sampled_days(samples, rain, {"b": latest}).select(
         "sample_id",
         "station_id",
         "sample_date",
@@ -155,31 +159,21 @@ def sample_asof_rain(samples: DataFrame, recency: DataFrame, lookback_days: int
     )
 
 
+def _rain_before(days: int) -> Column:
+    """Exact total of the given number of days before a row's own day."""
+    return F.sum(P.exact("rain_mm")).over(_days_before(days, 1)).cast("double")
+
+
 def antecedent_rain(samples: DataFrame, daily: DataFrame) -> DataFrame:
     """Rain at the sample's station in the 3 and 7 days before the sampling day.
 
     The sampling day itself is excluded. Sums are exact and NULL when no day
     in the window has a total; ``days_with_data_7d`` counts daily rows.
     """
-    asks = _days_before(samples, 1, 7)
-    rain = daily.select("station_id", "obs_date", P.exact("rain_mm").alias("mm"))
-    hits = asks.join(rain, ["station_id", "obs_date"], "inner")
-    sums = hits.groupBy("sample_id").agg(
-        F.sum(F.when(F.col("offset") <= 3, F.col("mm"))).cast("double").alias("rain_prev_3d"),
-        F.sum("mm").cast("double").alias("rain_prev_7d"),
-        F.count(F.lit(1)).cast("int").alias("days_with_data_7d"),
-    )
-    dated = samples.where(F.col("sample_date").isNotNull()).select(
-        "sample_id", "station_id", "sample_date"
-    )
-    return dated.join(sums, "sample_id", "left").select(
-        "sample_id",
-        "station_id",
-        "sample_date",
-        "rain_prev_3d",
-        "rain_prev_7d",
-        F.coalesce("days_with_data_7d", F.lit(0)).alias("days_with_data_7d"),
-    )
+    recorded = F.count_if(F.expr(_RECORDED)).over(_days_before(7, 1)).cast("int")
+    columns = {"rain_prev_3d": _rain_before(3), "rain_prev_7d": _rain_before(7), "days_with_data_7d": recorded}
+    found = _at_sampled_days(samples, daily.select("station_id", "obs_date", "rain_mm"), columns)
+    return found.withColumn("days_with_data_7d", F.coalesce("days_with_data_7d", F.lit(0)))
 
 
 def sample_rain_windows(samples: DataFrame, daily: DataFrame, windows: tuple[int, ...] = (1, 3, 7, 30)) -> DataFrame:
@@ -188,20 +182,8 @@ def sample_rain_windows(samples: DataFrame, daily: DataFrame, windows: tuple[int
     For each dated current sample and each window of ``w`` days (the sampling
     day excluded), ``rain_prev_<w>d`` is the exact total of the daily rows in
     it (NULL when none has a total); ``wettest_day_7d_mm`` is the largest
-    daily total of the 7 days before. Each sample asks for its own candidate
-    days, so the window is an equi-join and never a range or cross join.
+    daily total of the 7 days before.
     """
-    longest = max(max(windows), 7)
-    asks = _days_before(samples, 1, longest)
-    rain = daily.select("station_id", "obs_date", "rain_mm", P.exact("rain_mm").alias("mm"))
-    hits = asks.join(rain, ["station_id", "obs_date"], "inner")
-    aggs = [
-        F.sum(F.when(F.col("offset") <= w, F.col("mm"))).cast("double").alias(f"rain_prev_{w}d")
-        for w in windows
-    ]
-    aggs.append(F.max(F.when(F.col("offset") <= 7, F.col("rain_mm"))).alias("wettest_day_7d_mm"))
-    sums = hits.groupBy("sample_id").agg(*aggs)
-    dated = samples.where(F.col("sample_date").isNotNull()).select("sample_id", "station_id", "sample_date")
-    return dated.join(sums, "sample_id", "left").select(
-        "sample_id", "station_id", "sample_date", *[f"rain_prev_{w}d" for w in windows], "wettest_day_7d_mm"
-    )
+    columns = {f"rain_prev_{w}d": _rain_before(w) for w in windows}
+    columns["wettest_day_7d_mm"] = F.max("rain_mm").over(_days_before(7, 1))
+    return _at_sampled_days(samples, daily.select("station_id", "obs_date", "rain_mm"), columns)

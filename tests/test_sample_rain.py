@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fixtures import station_row, stations_df
 from gaugeflow.operators import sample_rain, spatial, warning
+from gaugeflow.operators.fact import sample_rain_windows
 from gaugeflow.plans.inputs import Inputs
 
 DAY = dt.datetime(2024, 1, 5)
@@ -126,3 +127,25 @@ def test_thresholds_equal_a_count_of_all_samples_over_many_blocks(spark):
     assert warning.warning_thresholds(fact.where("rain_mm > 1000"), limits).count() == 0
     unlimited = warning.warning_thresholds(fact, limits.where("upper = 1")).first()
     assert (unlimited.n_hits, unlimited.hit_rate, unlimited.skill) == (0, None, None)
+
+
+def _history(spark):
+    """Two samples of one station day, one without data before it, and daily rain with a gap."""
+    samples = _samples(spark, (1, 7, DAY, DAY), (2, 7, DAY, DAY), (3, 8, DAY, DAY), (4, 7, None, DAY), (5, None, DAY, DAY))
+    days = [(7, 5, 50.0), (7, 4, 1.5), (7, 2, None), (7, 1, 3.0), (8, 6, 9.0), (None, 4, 8.0)]
+    rows = [(station, dt.date(2024, 1, day), rain, bool(rain), 0) for station, day, rain in days]
+    schema = "station_id long, obs_date date, rain_mm double, rained boolean, days_since_rain int"
+    return samples, spark.createDataFrame(rows, schema)
+
+
+def _looked_up(found):
+    """Rows by sample, after a check that no sample was repeated for each day it looks back to."""
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    return {r.sample_id: r[3:] for r in found.collect()}
+
+
+def test_rain_windows_work_out_each_station_day_once(spark):
+    nothing = (None,) * 5
+    assert _looked_up(sample_rain_windows(*_history(spark))) == {
+        1: (1.5, 1.5, 4.5, 4.5, 3.0), 2: (1.5, 1.5, 4.5, 4.5, 3.0), 3: nothing, 5: nothing
+    }
