@@ -92,6 +92,47 @@ def neighbor_gauge_fill(
     return answers.where(~F.col("covered")).select("sample_id", "station_id", "sample_date", "b.*")
 
 
+#: Nearby stations that a gap day asks first; each further round asks up to four times as many.
+_FIRST_ASKED = 4
+
+
+def _nearest_offers(gaps: DataFrame, offers: DataFrame, stations: DataFrame, max_km: float) -> DataFrame:
+    """Station days of ``gaps`` that a station within ``max_km`` has an offer for, with the nearest one.
+
+    Ties go to the smaller station id. Only days that the nearest few stations
+    leave open ask the ones farther away, so the rows to join follow the
+    number of gap days, not that of the stations around each.
+    """
+    by_distance = Window.partitionBy("station_a").orderBy("distance_km", "station_b")
+    pairs = (
+        nearby_pairs(stations, max_km)
+        .select(
+            F.col("station_a").alias("station_id"),
+            F.col("station_b").alias("donor_station_id"),
+            F.row_number().over(by_distance).alias("place"),
+        )
+        .checkpoint()
+    )
+    # At least one round, which finds nothing where no station has another nearby.
+    last = pairs.agg(F.max("place")).first()[0] or 1
+    asked, reach = 0, _FIRST_ASKED
+    while asked < last:
+        ring = pairs.where(F.col("place").between(asked + 1, reach))
+        answers = (
+            gaps.join(ring, "station_id")
+            .join(offers, ["donor_station_id", "obs_date"])
+            .groupBy("station_id", "obs_date")
+            .agg(F.min_by(F.struct("donor_station_id", "rain_mm"), "place").alias("donor"))
+            .select("station_id", "obs_date", "donor.*")
+            .checkpoint()
+        )
+        found = answers if asked == 0 else found.unionByName(answers)
+        asked, reach = reach, reach * 4
+        if asked < last:
+            gaps = gaps.join(answers, ["station_id", "obs_date"], "left_anti").checkpoint()
+    return found
+
+
 def continuous_daily_rain(daily: DataFrame, stations: DataFrame, max_km: float = 25.0) -> DataFrame:
     """Daily rain of every station without gaps, from its first to its last recorded day.
 
@@ -108,20 +149,10 @@ def continuous_daily_rain(daily: DataFrame, stations: DataFrame, max_km: float =
         F.datediff(following, "obs_date") > 1, F.sequence(F.date_add("obs_date", 1), F.date_sub(following, 1))
     )
     gaps = daily.select("station_id", missing.alias("days")).select("station_id", F.explode("days").alias("obs_date"))
-    pairs = nearby_pairs(stations, max_km).select(
-        F.col("station_a").alias("station_id"), F.col("station_b").alias("donor_station_id"), "distance_km"
-    )
     offers = daily.where(F.col("coverage") == "adequate").select(
-        F.col("station_id").alias("donor_station_id"), "obs_date", "rain_mm", F.lit(True).alias("offered")
-    )
-    nearest = F.when(F.col("offered"), F.struct("distance_km", "donor_station_id"))
-    filled = (
-        gaps.join(pairs, "station_id", "left")
-        .join(offers, ["donor_station_id", "obs_date"], "left")
-        .groupBy("station_id", "obs_date")
-        .agg(F.min_by(F.struct("donor_station_id", "rain_mm"), nearest).alias("donor"))
-        .select("station_id", "obs_date", "donor.*")
+        F.col("station_id").alias("donor_station_id"), "obs_date", "rain_mm"
     )
+    filled = gaps.join(_nearest_offers(gaps, offers, stations, max_km), ["station_id", "obs_date"], "left")
     found = F.col("donor_station_id").isNotNull()
     series = filled.withColumn("origin", F.when(found, "neighbor").otherwise("none")).unionByName(
         daily.drop("coverage").withColumn("origin", F.lit("own")), allowMissingColumns=True

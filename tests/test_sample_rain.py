@@ -149,3 +149,21 @@ def test_rain_windows_work_out_each_station_day_once(spark):
     assert _looked_up(sample_rain_windows(*_history(spark))) == {
         1: (1.5, 1.5, 4.5, 4.5, 3.0), 2: (1.5, 1.5, 4.5, 4.5, 3.0), 3: nothing, 5: nothing
     }
+
+
+def _cluster(spark, count):
+    """Stations of three networks in a row, each about 0.1 km after the one before it."""
+    networks = ("public", "agency", "project")
+    return stations_df(spark, [station_row(i, 0.0, i / 1000) for i in range(1, count + 1)]).withColumn(
+        "network", F.element_at(F.array(*map(F.lit, networks)), (F.col("station_id") % 3 + 1).cast("int"))
+    )
+
+
+def test_gap_days_ask_farther_gauges_only_if_the_nearest_have_nothing(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "_FIRST_ASKED", 2)
+    day = dt.date(2024, 1, 1)
+    rows = [(1, day + dt.timedelta(n), 0.0, "adequate") for n in (0, 3)] + [(2, day + dt.timedelta(1), 1.0, "adequate")]
+    rows += [(20, day + dt.timedelta(n), 2.0, "adequate") for n in (1, 2)]
+    daily = spark.createDataFrame(rows, "station_id long, obs_date date, rain_mm double, coverage string")
+    got = spatial.continuous_daily_rain(daily, _cluster(spark, 20)).where("station_id = 1").collect()
+    assert {r.obs_date.day: r.donor_station_id for r in got} == {1: None, 2: 2, 3: 20, 4: None}
