@@ -8,7 +8,7 @@ the square of the register.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import parse as P
@@ -58,38 +58,61 @@ def neighbor_gauge_fill(
     whose row that day has adequate coverage, nearest first and then the
     smaller station id. Samples without a donor keep NULL donor columns.
 
-    Each sample asks its own gauge and all nearby ones in the same join, so
-    the daily rows are read only once.
+    Daily rows and sampled days meet by station and day, which tells the days
+    without a row. These then meet the reliable rows of the day in their own
+    and the adjacent grid cells, so neither side is repeated for each nearby
+    gauge, and the daily rows are read only once.
     """
-    pairs = nearby_pairs(stations, max_km).select(
-        F.col("station_a").alias("station_id"), F.col("station_b").alias("donor_station_id"), "distance_km"
-    )
-    own = stations.select(
-        "station_id", F.col("station_id").alias("donor_station_id"), F.lit(None).cast("double").alias("distance_km")
-    )
-    asked = (
-        samples.where(F.col("sample_date").isNotNull())
-        .select("sample_id", "station_id", "sample_date")
-        .join(pairs.unionByName(own), "station_id")
+    dated = samples.where(F.col("sample_date").isNotNull()).select("sample_id", "station_id", "sample_date")
+    asked = dated.select("station_id", F.col("sample_date").alias("obs_date"), F.lit(True).alias("asked")).distinct()
+    reliable = F.coalesce(F.col("coverage") == "adequate", F.lit(False))
+    rows = recency.select("station_id", "obs_date", "rain_mm", "rained", reliable.alias("offers"))
+    days = (
+        rows.unionByName(asked, allowMissingColumns=True)
+        .groupBy("station_id", "obs_date")
+        .agg(
+            F.max("rain_mm").alias("rain_mm"),
+            F.bool_or("rained").alias("rained"),
+            F.bool_or("offers").alias("offers"),
+            F.bool_or("asked").alias("asked"),
+        )
     )
-    days = recency.select(
-        F.col("station_id").alias("donor_station_id"),
-        F.col("obs_date").alias("sample_date"),
-        "rain_mm",
-        "rained",
-        "coverage",
+    wants = F.col("asked") & F.col("offers").isNull()
+    located = stations.select(
+        "station_id", "latitude", "longitude", grid_cell(F.col("latitude"), F.col("longitude"), max_km).alias("cell")
     )
-    is_own = F.col("donor_station_id") == F.col("station_id")
-    nearest = F.when(~is_own & (F.col("coverage") == "adequate"), F.struct("distance_km", "donor_station_id"))
-    answers = (
-        asked.join(days, ["donor_station_id", "sample_date"], "left")
-        .groupBy("sample_id", "station_id", "sample_date")
+    cells = F.when(wants, neighbour_cells(F.col("cell"))).otherwise(F.array("cell"))
+    meeting = (
+        days.where(wants | F.col("offers"))
+        .join(located, "station_id")
+        .select("*", wants.alias("wants"), F.explode_outer(cells).alias("near"))
+        .groupBy("near", "obs_date")
         .agg(
-            F.bool_or(is_own & F.col("coverage").isNotNull()).alias("covered"),
-            F.min_by(F.struct("donor_station_id", "distance_km", "rain_mm", "rained"), nearest).alias("b"),
+            F.collect_list(F.when(F.col("wants"), F.struct("station_id", "latitude", "longitude"))).alias("wanting"),
+            F.collect_list(
+                F.when(F.col("offers"), F.struct("station_id", "latitude", "longitude", "rain_mm", "rained"))
+            ).alias("offered"),
         )
+        .select("obs_date", "offered", F.explode("wanting").alias("own"))
+    )
+
+    def answer(other: Column) -> Column:
+        km = great_circle_km(F.col("own.latitude"), F.col("own.longitude"), other["latitude"], other["longitude"])
+        found = F.struct(
+            km.alias("distance_km"), other["station_id"].alias("donor_station_id"), other["rain_mm"].alias("rain_mm"),
+            other["rained"].alias("rained"),
+        )
+        return F.when(km <= F.lit(max_km), found)
+
+    nearest = F.array_min(F.transform("offered", answer))
+    answers = (
+        meeting.select(F.col("own.station_id").alias("station_id"), F.col("obs_date").alias("sample_date"), nearest.alias("b"))
+        .groupBy("station_id", "sample_date")
+        .agg(F.min("b").alias("b"))
+    )
+    return dated.join(answers, ["station_id", "sample_date"]).select(
+        "sample_id", "station_id", "sample_date", "b.donor_station_id", "b.distance_km", "b.rain_mm", "b.rained"
     )
-    return answers.where(~F.col("covered")).select("sample_id", "station_id", "sample_date", "b.*")
 
 
 #: Nearby stations that a gap day asks first; each further round asks up to four times as many.

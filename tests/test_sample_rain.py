@@ -167,3 +167,17 @@ def test_gap_days_ask_farther_gauges_only_if_the_nearest_have_nothing(spark, mon
     daily = spark.createDataFrame(rows, "station_id long, obs_date date, rain_mm double, coverage string")
     got = spatial.continuous_daily_rain(daily, _cluster(spark, 20)).where("station_id = 1").collect()
     assert {r.obs_date.day: r.donor_station_id for r in got} == {1: None, 2: 2, 3: 20, 4: None}
+
+
+def test_samples_meet_nearby_gauges_by_grid_cell(spark):
+    days = [(3, 5, 7.0, "low"), (4, 5, 2.0, "adequate"), (5, 5, 9.0, "adequate"), (8, 5, 0.0, "low")]
+    rows = [(station, dt.date(2024, 1, number), rain, rain > 0, coverage) for station, number, rain, coverage in days]
+    recency = spark.createDataFrame(
+        rows, "station_id long, obs_date date, rain_mm double, rained boolean, coverage string"
+    )
+    samples = _samples(spark, (1, 1, DAY, DAY), (2, 1, DAY, DAY), (3, 8, DAY, DAY), (4, 99, DAY, DAY), (5, 1, DAY.replace(day=6), DAY))
+    found = spatial.neighbor_gauge_fill(samples, recency, _cluster(spark, 8))
+    got = {r.sample_id: (r.donor_station_id, r.rain_mm, r.rained) for r in found.collect()}
+    assert got == {1: (4, 2.0, True), 2: (4, 2.0, True), 5: (None, None, None)}
+    # No join of days with pairs of stations, whose number grows with the density of gauges.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 2
