@@ -197,19 +197,38 @@ def network_agreement(recency: DataFrame, stations: DataFrame, max_km: float = 1
 
     For each pair a < b of different network within ``max_km``: common days,
     days with the same rain flag, and mean absolute difference of totals.
+
+    A station's month goes once to each grid cell with partners, not once to
+    each partner, so the rows sent do not grow with the density of stations.
     """
     pairs = nearby_pairs(stations, max_km).where(
         (F.col("station_a") < F.col("station_b")) & (F.col("network_a") != F.col("network_b"))
-    ).select("station_a", "station_b", "distance_km")
-    side_a = recency.select(
-        F.col("station_id").alias("station_a"), "obs_date",
-        F.col("rain_mm").alias("mm_a"), F.col("rained").alias("rained_a"),
     )
-    side_b = recency.select(
-        F.col("station_id").alias("station_b"), "obs_date",
-        F.col("rain_mm").alias("mm_b"), F.col("rained").alias("rained_b"),
+    cells = stations.select(
+        F.col("station_id").alias("station_b"), grid_cell(F.col("latitude"), F.col("longitude"), max_km).alias("cell")
+    )
+    partners = (
+        pairs.join(cells, "station_b")
+        .groupBy("station_a", "cell")
+        .agg(F.map_from_entries(F.collect_list(F.struct("station_b", "distance_km"))).alias("partners"))
+    )
+    day = F.struct(F.dayofmonth("obs_date").alias("day"), F.struct("rain_mm", "rained").alias("row"))
+    months = recency.groupBy("station_id", P.month_start("obs_date").alias("month")).agg(F.collect_list(day).alias("days"))
+    side_a = months.withColumnRenamed("station_id", "station_a").join(partners, "station_a")
+    side_b = months.select(F.col("station_id").alias("station_b"), "month", F.map_from_entries("days").alias("days_b"))
+    common = (
+        side_a.join(side_b.join(cells, "station_b"), ["cell", "month"])
+        .select("station_a", "station_b", F.col("partners")[F.col("station_b")].alias("distance_km"), "days", "days_b")
+        .where("distance_km IS NOT NULL")
+        .select("station_a", "station_b", "distance_km", "days_b", F.explode("days").alias("a"))
+        .select("station_a", "station_b", "distance_km", "a.row", F.col("days_b")[F.col("a.day")].alias("row_b"))
+        .where("row_b IS NOT NULL")
+        .select(
+            "station_a", "station_b", "distance_km",
+            F.col("row.rain_mm").alias("mm_a"), F.col("row.rained").alias("rained_a"),
+            F.col("row_b.rain_mm").alias("mm_b"), F.col("row_b.rained").alias("rained_b"),
+        )
     )
-    common = pairs.join(side_a, "station_a", "inner").join(side_b, ["station_b", "obs_date"], "inner")
     return common.groupBy("station_a", "station_b").agg(
         F.first("distance_km").alias("distance_km"),
         F.count(F.lit(1)).alias("n_common_days"),

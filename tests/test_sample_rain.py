@@ -181,3 +181,21 @@ def test_samples_meet_nearby_gauges_by_grid_cell(spark):
     assert got == {1: (4, 2.0, True), 2: (4, 2.0, True), 5: (None, None, None)}
     # No join of days with pairs of stations, whose number grows with the density of gauges.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 2
+
+
+def test_agreement_sends_months_to_cells_and_not_to_pairs(spark):
+    recency = spark.range(0, 12 * 40).select(
+        (F.col("id") % 12 + 1).alias("station_id"),
+        F.date_add(F.lit(dt.date(2024, 1, 10)), (F.col("id") / 12).cast("int")).alias("obs_date"),
+        F.when(F.col("id") % 7 > 0, (F.col("id") % 5).cast("double")).alias("rain_mm"),
+        (F.col("id") % 5 > 0).alias("rained"),
+    ).where("(station_id + day(obs_date)) % 4 > 0")
+    found = spatial.network_agreement(recency, _cluster(spark, 12))
+    rows = {(r.station_id, r.obs_date): r for r in recency.collect()}
+    got = {(r.station_a, r.station_b): (r.n_common_days, r.n_agree, round(r.mean_abs_diff_mm, 6)) for r in found.collect()}
+    assert len(got) == 48
+    for (a, b), counts in got.items():
+        both = [(r, rows[b, day]) for (station, day), r in rows.items() if station == a and (b, day) in rows]
+        off = [abs(x.rain_mm - y.rain_mm) for x, y in both if x.rain_mm is not None and y.rain_mm is not None]
+        assert counts == (len(both), sum(x.rained == y.rained for x, y in both), round(sum(off) / len(off), 6))
+    assert "(cell" in found._jdf.queryExecution().optimizedPlan().toString().split("Join Inner, (")[1]
