@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fixtures import station_row, stations_df
 from gaugeflow.operators import sample_rain, spatial, warning
-from gaugeflow.operators.fact import sample_rain_windows
+from gaugeflow.operators.fact import antecedent_rain, sample_rain_windows
 from gaugeflow.plans.inputs import Inputs
 
 DAY = dt.datetime(2024, 1, 5)
@@ -199,3 +199,9 @@ def test_agreement_sends_months_to_cells_and_not_to_pairs(spark):
         off = [abs(x.rain_mm - y.rain_mm) for x, y in both if x.rain_mm is not None and y.rain_mm is not None]
         assert counts == (len(both), sum(x.rained == y.rained for x, y in both), round(sum(off) / len(off), 6))
     assert "(cell" in found._jdf.queryExecution().optimizedPlan().toString().split("Join Inner, (")[1]
+
+
+def test_antecedent_rain_works_out_each_station_day_once(spark):
+    assert _looked_up(antecedent_rain(*_history(spark))) == {
+        1: (1.5, 4.5, 3), 2: (1.5, 4.5, 3), 3: (None, None, 0), 5: (None, None, 0)
+    }
