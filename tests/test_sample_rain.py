@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fixtures import station_row, stations_df
 from gaugeflow.operators import sample_rain, spatial, warning
-from gaugeflow.operators.fact import antecedent_rain, sample_rain_windows
+from gaugeflow.operators.fact import antecedent_rain, sample_asof_rain, sample_rain_windows
 from gaugeflow.plans.inputs import Inputs
 
 DAY = dt.datetime(2024, 1, 5)
@@ -205,3 +205,8 @@ def test_antecedent_rain_works_out_each_station_day_once(spark):
     assert _looked_up(antecedent_rain(*_history(spark))) == {
         1: (1.5, 4.5, 3), 2: (1.5, 4.5, 3), 3: (None, None, 0), 5: (None, None, 0)
     }
+
+
+def test_latest_rain_is_found_once_for_each_station_day(spark):
+    latest = (dt.date(2024, 1, 5), 0, 50.0, True, 0)
+    assert _looked_up(sample_asof_rain(*_history(spark))) == {1: latest, 2: latest, 3: (None,) * 5, 5: (None,) * 5}
