@@ -6,7 +6,7 @@ busy station is spread over its days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import parse as P
@@ -31,35 +31,99 @@ def sample_moments(samples: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
+def _minutes_of_rain(timed: DataFrame) -> DataFrame:
+    """Readings added up by minute: ``n``, ``mm`` and the wettest 60 minutes ending in it (``hour``).
+
+    ``start`` is the most that fell from the start of the minute. ``all_n`` and
+    ``all_hour`` hold for the whole clock hour up to ``hour_end``, whose last
+    minute with readings is marked ``last``. A minute or hour ends with its
+    label, so a reading on the full minute belongs to the one before it.
+
+    An amount is added when it is read and taken off 60 minutes later, so one
+    running sum a day gives all hour totals, however dense the readings.
+    """
+    read, leaves = F.col("observed"), F.col("observed") + F.expr("INTERVAL 1 HOUR")
+    on_day = leaves.cast("date")
+
+    def change(day: Column, at: Column, mm: Column, is_reading: bool = False) -> Column:
+        return F.struct(day.alias("day"), at.alias("at"), mm.alias("mm"), F.lit(is_reading).alias("is_reading"))
+
+    amount = F.col("amount_mm")
+    carried = F.when(on_day > F.col("day"), change(on_day, on_day.cast("timestamp_ntz"), amount))
+    changes = F.array_compact(
+        F.array(change(F.col("day"), read, amount, is_reading=True), change(on_day, leaves, -amount), carried)
+    )
+    by_day, minute = ["station_id", "day"], F.col("minute")
+    to_minute = F.make_dt_interval(secs=F.pmod(60 - F.extract(F.lit("SECOND"), F.col("at")), F.lit(60)))
+    readings = (
+        timed.select("station_id", F.explode(changes).alias("c"))
+        .select("station_id", "c.*")
+        .withColumn("total", F.sum("mm").over(Window.partitionBy(*by_day).orderBy("at")))
+        .where("is_reading")
+        .withColumn("minute", F.col("at") + to_minute)
+        .withColumn("hour_end", minute + F.make_dt_interval(mins=F.pmod(60 - F.minute(minute), F.lit(60))))
+        .withColumn("so_far", F.sum("mm").over(Window.partitionBy(*by_day, "hour_end", "minute").orderBy("at")))
+    )
+
+    def wettest(total: str) -> Column:
+        return F.min(F.when(F.col("mm").isNotNull(), F.struct((-F.col(total)).alias("minus"), "at")))
+
+    hour = Window.partitionBy(*by_day, "hour_end")
+    return (
+        readings.groupBy(*by_day, "hour_end", "minute")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("mm").alias("mm"), wettest("total").alias("hour"), wettest("so_far").alias("start"))
+        .select(
+            "*",
+            F.sum("n").over(hour).alias("all_n"),
+            F.min("hour").over(hour).alias("all_hour"),
+            (minute == F.max("minute").over(hour)).alias("last"),
+        )
+    )
+
+
 def sample_rain_intensity(samples: DataFrame, times: DataFrame, readings: DataFrame) -> DataFrame:
     """The wettest 60 minutes at a sample's gauge in the 24 hours up to the sample.
 
     Each ``reading_id`` counts once. An hour ends at one of the readings and
     holds the amounts later than 60 minutes before it. ``n_readings`` counts
     the readings of the 24 hours; without amounts the hour is NULL, not dry.
-    Windows hold one sample's day of readings.
+
+    Samples are taken on full minutes, so they meet minutes of readings, and
+    one row for each clock hour that lies wholly in their last 23 hours. In the
+    first of the 24 hours, totals start with the window.
     """
     moments = sample_moments(samples, times)
-    day = F.col("sampled_at").cast("date")
-    asked = moments.select("*", F.explode(F.array(day, F.date_sub(day, 1))).alias("day"))
+    at, day = F.col("sampled_at"), F.col("sampled_at").cast("date")
+    asked = moments.select("station_id", "sampled_at").distinct().select(
+        "*", F.explode(F.array(day, F.date_sub(day, 1))).alias("day")
+    )
     timed = timed_readings(latest_readings(readings)).select(
         "station_id", F.col("observed").cast("date").alias("day"), "observed", "amount_mm"
     )
-    day_before = F.col("sampled_at") - F.expr("INTERVAL 24 HOURS")
-    near = asked.join(timed, ["station_id", "day"]).where(
-        (F.col("observed") > day_before) & (F.col("observed") <= F.col("sampled_at"))
+    needed = timed.join(asked.select("station_id", "day").distinct(), ["station_id", "day"], "left_semi")
+    hours_before = lambda n: at - F.expr(f"INTERVAL {n} HOURS")
+    whole = (F.col("hour_end") <= at) & (F.col("hour_end") >= hours_before(22))
+    near = (
+        asked.join(_minutes_of_rain(needed), ["station_id", "day"])
+        .where((F.col("minute") > hours_before(24)) & (F.col("minute") <= at))
+        .withColumn("whole", whole)
+        .where("last OR NOT whole")
     )
-    # Times are exact to the microsecond, so this frame leaves out the reading 60 minutes before.
-    hour_total = F.expr(
-        "sum(amount_mm) OVER (PARTITION BY sample_id ORDER BY observed"
-        " RANGE BETWEEN INTERVAL '59:59.999999' MINUTE TO SECOND PRECEDING AND CURRENT ROW)"
+    earlier = Window.partitionBy("station_id", "sampled_at").orderBy("minute", "day").rowsBetween(Window.unboundedPreceding, -1)
+    # One digit less before the point leaves room for the sum of the two.
+    exact = lambda c: c.cast("decimal(37,18)")
+    from_start = exact(F.col("start.minus")) - exact(F.coalesce(F.sum("mm").over(earlier), F.lit(0)))
+    wettest = (
+        F.when(F.col("whole"), F.col("all_hour"))
+        .when(F.col("minute") > hours_before(23), F.col("hour"))
+        .when(F.col("start").isNotNull(), F.struct(from_start.alias("minus"), F.col("start.at").alias("at")))
     )
-    hours = near.select("sample_id", "observed", "amount_mm", hour_total.alias("total"))
-    first_wettest = F.min(
-        F.when(F.col("amount_mm").isNotNull(), F.struct((-F.col("total")).alias("minus"), F.col("observed").alias("at")))
+    found = (
+        near.select("station_id", "sampled_at", F.when(F.col("whole"), F.col("all_n")).otherwise(F.col("n")).alias("n"), wettest.alias("hour"))
+        .groupBy("station_id", "sampled_at")
+        .agg(F.sum("n").alias("n"), F.min("hour").alias("hour"))
     )
-    found = hours.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n"), first_wettest.alias("hour"))
-    return moments.join(found, "sample_id", "left").select(
+    return moments.join(found, ["station_id", "sampled_at"], "left").select(
         "sample_id",
         "station_id",
         "sampled_at",

@@ -1,6 +1,7 @@
 """Sample rain in detail, filled series and warning thresholds on small made-up rows."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -210,3 +211,26 @@ def test_antecedent_rain_works_out_each_station_day_once(spark):
 def test_latest_rain_is_found_once_for_each_station_day(spark):
     latest = (dt.date(2024, 1, 5), 0, 50.0, True, 0)
     assert _looked_up(sample_asof_rain(*_history(spark))) == {1: latest, 2: latest, 3: (None,) * 5, 5: (None,) * 5}
+
+
+def test_wettest_hours_of_dense_readings_equal_a_search(spark):
+    # Made-up readings of three days, some on full minutes or at the same second, some corrected downwards.
+    rng = random.Random(5)
+    seconds = [rng.randrange(3 * 1440) * 60 + rng.choice((0, 0, 1, 30, 59)) for _ in range(1500)]
+    amounts = [rng.choice((None, 0, 0, 0, 2, 4, 6, -2)) for _ in seconds]
+    start = DAY.replace(day=3)
+    readings = [(start + dt.timedelta(seconds=s), mm) for s, mm in zip(seconds, amounts, strict=True)]
+    rows = [(i, 7, str(t), None if mm is None else str(mm), None, "a") for i, (t, mm) in enumerate(readings)]
+    clocks = ["00:00", "00:01", "07:59", "12:00", "23:59"]
+    samples = _samples(spark, *[(i, 7, DAY, DAY) for i in range(len(clocks))])
+    times = spark.createDataFrame(list(enumerate(clocks)), "sample_id long, sampled_time string")
+    found = sample_rain.sample_rain_intensity(samples, times, _readings(spark, *rows))
+    hour, got = dt.timedelta(hours=1), found.collect()
+    assert len(got) == len(clocks)
+    for r in got:
+        near = [(t, mm) for t, mm in readings if r.sampled_at - 24 * hour < t <= r.sampled_at]
+        totals = {t: sum(m or 0 for u, m in near if t - hour < u <= t) for t, mm in near if mm is not None}
+        wettest = max(totals.values())
+        assert r[3:] == (len(near), wettest, min(t for t, total in totals.items() if total == wettest))
+    # No window over all readings of each sample.
+    assert "windowspecdefinition(sample_id" not in found._jdf.queryExecution().optimizedPlan().toString()
