@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from data_folders import data_root
 from fixtures import station_row, stations_df
-from gaugeflow.operators.forecast import turbidity_forecast, with_alerts
+from gaugeflow.operators.forecast import forecast_features, turbidity_forecast, with_alerts
 from gaugeflow.operators.spatial import nearby_pairs
 from gaugeflow.plans.inputs import Inputs
 
@@ -83,3 +83,10 @@ def test_alerts_on_rare_exceedances_after_heavy_rain(spark):
     assert len(got) == len(rows) and all(r.alert == (r.rain_same_day == 3.5) for r in got)
     quiet = with_alerts(df.withColumn("exceeds", F.lit(False))).select("risk", "alert").distinct().collect()
     assert [tuple(r) for r in quiet] == [(None, None)]
+
+
+def test_forecast_features_do_not_repeat_samples_for_the_days_before(spark):
+    i = Inputs(spark, os.path.join(data_root(), "sf0.001"))
+    features = forecast_features(i.gold(), i.daily())
+    assert "Generate" not in features._jdf.queryExecution().optimizedPlan().toString()
+    assert features.where("rain_prev_7d >= 0").count() > 0
