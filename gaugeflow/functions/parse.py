@@ -106,13 +106,18 @@ def _make_ts(y, mo, d, h, mi, s) -> Column:
     )
 
 
+def _cast_or(text: Column, from_fields: Column) -> Column:
+    return F.coalesce(text.try_cast("timestamp_ntz"), from_fields)
+
+
 def local_time(c: Column | str) -> Column:
     """Local time of a reading as ``timestamp_ntz``, independent of session zone.
 
     Accepted layouts: ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-ddTHH:mm:ss.000Z``
     (the ``Z`` is ignored: exports write local time) and ``dd/MM/yyyy HH:mm``.
     Other text, or an impossible date or time, gives NULL. One regular
-    expression checks the layout; the fields are then fixed-width substrings.
+    expression checks the layout, then a cast reads ISO text at once. Only what
+    the cast refuses, such as second 60, is put together from its fields.
     """
     c = _col(c)
 
@@ -128,12 +133,21 @@ def local_time(c: Column | str) -> Column:
         sub(7, 4), sub(4, 2), sub(1, 2), sub(12, 2), sub(15, 2), F.lit(0).cast("decimal(8,6)")
     )
     return (
-        F.when(c.rlike(_TS_ISO), iso_like)
-        .when(c.rlike(_TS_ZULU), zulu)
+        F.when(c.rlike(_TS_ISO), _cast_or(c, iso_like))
+        .when(c.rlike(_TS_ZULU), _cast_or(c, zulu))
         .when(c.rlike(_TS_DMY), dmy)
     )
 
 
+def parsed_once(**columns: Column) -> Column:
+    """``columns`` as a generator of one row, for ``select``.
+
+    Spark moves a filter on plain parsed columns below their parsing, and so
+    would parse every text twice; it leaves generated columns as they are.
+    """
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+
+
 def hour_start(time: Column) -> Column:
     """Start of the hour of a ``timestamp_ntz``; ``date_trunc`` would go through the session zone."""
     day, zero = time.cast("date"), F.lit(0)
@@ -160,7 +174,7 @@ def arrival_time(c: Column | str) -> Column:
         return F.substring(c, pos, length)
 
     ts = _make_ts(sub(1, 4), sub(6, 2), sub(9, 2), sub(12, 2), sub(15, 2), sub(18, 2).cast("decimal(8,6)"))
-    return F.when(c.rlike(_TS_ISO), ts)
+    return F.when(c.rlike(_TS_ISO), _cast_or(c, ts))
 
 
 def file_month(c: Column | str) -> Column:

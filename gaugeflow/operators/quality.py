@@ -487,7 +487,7 @@ def delays_of_readings(raw: DataFrame) -> DataFrame:
     Both times are parsed in a step of their own, so that each is parsed once per row.
     """
     times = raw.select(
-        "station_id", P.local_time("observed_at").alias("observed"), P.arrival_time("received_at").alias("arrived")
+        "station_id", P.parsed_once(observed=P.local_time("observed_at"), arrived=P.arrival_time("received_at"))
     ).where("observed IS NOT NULL AND arrived IS NOT NULL")
     return times.select(
         "station_id", "observed", P.seconds_between(F.col("observed"), F.col("arrived")).alias("delay_s")

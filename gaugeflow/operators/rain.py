@@ -115,7 +115,7 @@ def timed_readings(raw: DataFrame, *others: str) -> DataFrame:
 
     The time is parsed in a step of its own, so that it is parsed once per row.
     """
-    parsed = raw.select("station_id", P.local_time("observed_at").alias("observed"), "amount", *others)
+    parsed = raw.select("station_id", "amount", *others, P.parsed_once(observed=P.local_time("observed_at")))
     return parsed.where(F.col("observed").isNotNull()).select(
         "station_id",
         "observed",

@@ -69,3 +69,7 @@ def test_station_reports_scan_the_readings_once(spark):
 def test_reading_repeats_shuffle_no_values(spark):
     plan = _plan(quality.reading_repeats(_inputs(spark).readings()))
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_times_are_parsed_once_for_each_reading(spark):
+    assert _plan(quality.delays_of_readings(_inputs(spark).readings())).count("RLIKE(received_at") == 1
