@@ -21,6 +21,11 @@ def change_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     path = f"{parent}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     yield path
     mark_done(spark, path)
+    remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself in this run."""
     folder, store = _located(spark, path)
     store.delete(folder, True)
 

@@ -1,16 +1,15 @@
-"""State of the hours that still receive readings, released when an hour closes."""
+"""Totals of the hours that still receive readings, released when an hour closes."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from gaugeflow.functions.parse import AMOUNT_TYPE
+from gaugeflow.sources.storage import change_folder, children, holds_rows, remove_folder
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,14 +23,14 @@ HOUR_PART = T.StructType(
         T.StructField("n_late", T.LongType()),
     ]
 )
-_OPEN = (
-    f"hours array<struct<hour_start:timestamp_ntz,total_mm:{AMOUNT_TYPE},n_readings:long,n_late:long,closes_ms:long>>"
+_OPEN = T.StructType(
+    [*HOUR_PART.fields, T.StructField("closes_at", T.TimestampNTZType()), T.StructField("arrived_at", T.TimestampNTZType())]
 )
 
 
 @contextmanager
 def keyed_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, which keyed state with timers needs."""
+    """Queries started inside keep their state in RocksDB, outside the memory of the executors' heap."""
     before = spark.conf.get(_PROVIDER)
     spark.conf.set(_PROVIDER, _ROCKSDB)
     try:
@@ -40,55 +39,76 @@ def keyed_state(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_PROVIDER, before)
 
 
-class OpenHours(StatefulProcessor):
-    """Adds readings up by hour for one station and month, and emits each hour when it closes.
+class OpenHours:
+    """Adds micro-batches of readings up by station and hour, and puts each hour in ``path`` when it closes.
 
-    The watermark is the latest arrival so far. A reading for an hour that has
-    closed goes out at once, in a part of its own, and takes no state.
+    The clock is the latest arrival so far. The hours still open after a
+    micro-batch are stored in a folder of its own beside the stream's
+    ``checkpoint``. A batch starts from the folder of the one before it and
+    writes its closed hours to one folder, so it may run again after a failure.
+    A reading for an hour that has closed goes out at once, in a further part.
     """
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._open = handle.getValueState("open", _OPEN)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        hours = self._stored()
-        for row in rows:
-            total_mm, n_readings, n_late, _ = hours.get(row.hour_start, (None, 0, 0, 0))
-            if not row.on_time:
-                n_late += 1
-            else:
-                n_readings += 1
-                if row.amount_mm is not None:
-                    total_mm = row.amount_mm if total_mm is None else total_mm + row.amount_mm
-            hours[row.hour_start] = (total_mm, n_readings, n_late, row.closes_ms)
-        return self._release(key, hours, timerValues)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        return self._release(key, self._stored(), timerValues)
-
-    def close(self) -> None:
-        pass
-
-    def _stored(self) -> dict:
-        stored = self._open.get() if self._open.exists() else None
-        return {hour: tuple(totals) for hour, *totals in stored[0]} if stored else {}
-
-    def _release(self, key, hours: dict, timerValues) -> Iterator[Row]:
-        now = timerValues.getCurrentWatermarkInMs()
-        still_open = [(hour, *totals) for hour, totals in hours.items() if totals[-1] > now]
-        if still_open:
-            self._open.update((still_open,))
-            self._handle.registerTimer(min(closes for *_, closes in still_open))
-        elif self._open.exists():
-            self._open.clear()
-        for hour, (total_mm, n_readings, n_late, closes) in hours.items():
-            if closes <= now:
-                yield Row(station_id=key[0], hour_start=hour, total_mm=total_mm, n_readings=n_readings, n_late=n_late)
+    def __init__(self, spark: SparkSession, checkpoint: str, path: str):
+        self._spark = spark
+        self._checkpoint = checkpoint
+        self._path = path
+        self._own: list[str] = []
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        on_time = F.col("on_time")
+        totals = rows.groupBy("station_id", "hour_start", "closes_at").agg(
+            F.sum(F.when(on_time, F.col("amount_mm"))).alias("total_mm"),
+            F.count_if(on_time).alias("n_readings"),
+            F.count_if(~on_time).alias("n_late"),
+            F.max("arrived_at").alias("arrived_at"),
+        )
+        with change_folder(self._spark, f"{self._path}-changes") as change:
+            totals.write.parquet(change)
+            hours = self._spark.read.schema(_OPEN).parquet(change).unionByName(_stored(self._spark, self._checkpoint, batch))
+            clock = F.lit(hours.agg(F.max("arrived_at").cast("string")).first()[0]).cast("timestamp_ntz")
+            closed = F.coalesce(F.col("closes_at") <= clock, F.lit(False))
+            parts = hours.where(closed & F.col("hour_start").isNotNull()).select(*HOUR_PART.fieldNames())
+            parts.write.mode("overwrite").parquet(f"{self._path}/batch={batch}")
+            self._keep(hours.where(~closed & F.col("hour_start").isNotNull()), clock, batch)
+
+    def _keep(self, still_open: DataFrame, clock, batch: int) -> None:
+        state = still_open.groupBy("station_id", "hour_start", "closes_at").agg(
+            *[F.sum(c).cast(_OPEN[c].dataType).alias(c) for c in ("total_mm", "n_readings", "n_late")],
+            F.max("arrived_at").alias("arrived_at"),
+        )
+        # A row without an hour holds the clock, also when no hour is open.
+        now = self._spark.range(1).select(clock.alias("arrived_at"))
+        folder = f"{_folder(self._checkpoint)}/{batch:012d}"
+        state.unionByName(now, allowMissingColumns=True).write.mode("overwrite").parquet(folder)
+        self._own.append(folder)
+        # A batch that runs again needs the one before it, no older ones.
+        for old in self._own[:-2]:
+            remove_folder(self._spark, old)
+        self._own = self._own[-2:]
+
+    def parts(self) -> DataFrame:
+        """Parts of all hours: of those that closed and of those still open."""
+        still_open = open_hours(self._spark, self._checkpoint)
+        if not holds_rows(self._spark, self._path):
+            return still_open
+        closed = self._spark.read.schema(HOUR_PART).parquet(self._path)
+        return closed.select(*HOUR_PART.fieldNames()).unionByName(still_open)
+
+
+def _folder(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/open-hours"
+
+
+def _stored(spark: SparkSession, checkpoint: str, before: int | None = None) -> DataFrame:
+    """What the last complete micro-batch left, or the last one ``before`` a number."""
+    folder = _folder(checkpoint)
+    for name in reversed(children(spark, folder)):
+        if (before is None or int(name) < before) and "_SUCCESS" in children(spark, f"{folder}/{name}"):
+            return spark.read.schema(_OPEN).parquet(f"{folder}/{name}")
+    return spark.createDataFrame([], _OPEN)
 
 
 def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Totals so far of the hours that are still open, read from the stream's last checkpoint."""
-    state = spark.read.format("statestore").option("stateVarName", "open").load(checkpoint)
-    each = state.select("key.station_id", F.explode("value.hours").alias("hour"))
-    return each.select("station_id", "hour.hour_start", "hour.total_mm", "hour.n_readings", "hour.n_late")
+    """Totals so far of the hours that are still open after the stream's last micro-batch."""
+    return _stored(spark, checkpoint).where(F.col("hour_start").isNotNull()).select(*HOUR_PART.fieldNames())

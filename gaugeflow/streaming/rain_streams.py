@@ -10,8 +10,6 @@ failure rewrites the same rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +21,7 @@ from gaugeflow.plans.incremental import ReadingMerger, SampleMerger
 from gaugeflow.sources import schemas
 from gaugeflow.sources.monthly import MonthlyTable
 from gaugeflow.sources.lake import Lake
-from gaugeflow.streaming.open_hours import HOUR_PART, OpenHours, keyed_state, open_hours
+from gaugeflow.streaming.open_hours import OpenHours
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, base_path: str | None = None,
@@ -127,34 +125,17 @@ def stream_rain_with_lateness(
 ) -> DataFrame:
     """Maintain hourly rain with late-row counts from a stream of raw rows.
 
-    The totals of open hours are the stream's state. An hour closes when a row
-    has arrived ``allowed_hours`` after the hour's end; its totals are then
-    written out and leave the state. Rows that follow later are written as
-    further parts of their hour. The result adds up the parts of each hour,
-    together with the hours that are still open.
+    Each micro-batch is added up by hour first, and the totals of open hours
+    are kept from one to the next. An hour closes when a row has arrived
+    ``allowed_hours`` after the hour's end; its totals are then written out and
+    are no longer kept. Rows that follow later are written as further parts of
+    their hour. The result adds up the parts of each hour, together with the
+    hours that are still open.
     """
     flagged = hourly_with_lateness(source, allowed_hours)
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    seconds = {c: P.seconds_between(epoch, F.col(c)) for c in ("arrived_at", "closes_at")}
-    clock = flagged.withColumn("clock", F.timestamp_seconds(F.coalesce(seconds["arrived_at"], F.lit(0))))
-    # The arrival times move the watermark, but rows go on without them: Spark
-    # would drop those that are behind it.
-    rows = clock.withWatermark("clock", "0 seconds").select(
-        "station_id",
-        P.month_start(F.col("hour_start").cast("date")).alias("month"),
-        "hour_start",
-        (seconds["closes_at"] * 1000).alias("closes_ms"),
-        "amount_mm",
-        "on_time",
-    )
-    parts = rows.groupBy("station_id", "month").transformWithState(
-        statefulProcessor=OpenHours(), outputStructType=HOUR_PART, outputMode="Append", timeMode="EventTime"
-    )
-    path = f"{lake.root}/silver/hourly_rain_parts"
-    with keyed_state(lake.spark):
-        _run(parts.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint)
-    closed = lake.spark.read.schema(HOUR_PART).parquet(path)
-    return _hourly_totals(closed.unionByName(open_hours(lake.spark, checkpoint)))
+    hours = OpenHours(lake.spark, checkpoint, f"{lake.root}/silver/hourly_rain_parts")
+    _run(flagged.writeStream.foreachBatch(hours.add), checkpoint)
+    return _hourly_totals(hours.parts())
 
 
 def stream_sample_fact(

@@ -12,7 +12,7 @@ from gaugeflow.sources.lake import Lake
 from gaugeflow.sources.readers import RawTables
 from gaugeflow.streaming import rain_streams as S
 from gaugeflow.streaming.alert_stream import AlertTables, stream_rain_alerts
-from gaugeflow.streaming.open_hours import open_hours
+from gaugeflow.streaming.open_hours import OpenHours, open_hours
 
 
 def _land_in_parts(df, folder, column, n):
@@ -129,6 +129,22 @@ def test_closed_hours_leave_the_state_and_late_rows_still_count(spark, scratch_d
     assert run(*late, ("2024-01-05 10:56:00", "9,0", "soon")) == []
 
 
+def test_readings_of_open_hours_are_added_up_before_they_are_kept(spark, scratch_dir):
+    """Made-up readings: an hour with many rows is one row of what is kept, also when its batch runs again."""
+    at = dt.datetime(2024, 1, 5, 10)
+    rows = [(7, at, Decimal("0.1"), at, at + dt.timedelta(hours=25), True)] * 500
+    columns = "station_id long, hour_start timestamp_ntz, amount_mm decimal(38,18), arrived_at timestamp_ntz, closes_at timestamp_ntz, on_time boolean"
+    hours = OpenHours(spark, os.path.join(scratch_dir, "ckpt"), os.path.join(scratch_dir, "parts"))
+    batch = spark.createDataFrame(rows, columns)
+    for number in (0, 1, 1, 2, 3):
+        hours.add(batch, number)
+    assert [tuple(r) for r in hours.parts().collect()] == [(7, at, Decimal(200), 2000, 0)]
+    closing = dt.datetime(2024, 1, 6, 11)
+    hours.add(batch.limit(1).withColumn("arrived_at", F.lit(closing.isoformat()).cast("timestamp_ntz")), 4)
+    assert open_hours(spark, os.path.join(scratch_dir, "ckpt")).count() == 0
+    assert sorted(r.n_readings for r in hours.parts().collect()) == [1, 2000]
+
+
 def test_alerts_follow_late_corrected_and_repeated_readings_across_restarts(spark, scratch_dir):
     """Made-up readings around the turn of a month; each run of the stream resumes the one before."""
     folder, checkpoint = os.path.join(scratch_dir, "readings"), os.path.join(scratch_dir, "ckpt")
