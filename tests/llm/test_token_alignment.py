@@ -80,6 +80,38 @@ def test_documents_equal_plain_alignment(spark, tokenizers, scratch_dir):
     assert got[0].n_groups > 5 and got[9].n_groups > 10_000
 
 
+def _tokenizers(folder):
+    return (
+        token_alignment.load_byte_level(os.path.join(folder, "byte_bpe_50k.json")),
+        token_alignment.load_pieces(os.path.join(folder, "piece_bpe_32k.model")),
+    )
+
+
+def test_summaries_from_parts_equal_those_of_whole_texts(tokenizers):
+    loaded = _tokenizers(tokenizers)
+    parts = token_alignment.AlignedParts(*loaded)
+    bits = ["a", "It's", "żółty", "É", "河", "7", ".", "'", "};", "_", "▁", " ", "  ", "\n", "\r", "\t", "\x1c", "\x85", "\u180e", "\u3000", "\u0301", "\x00", "<s>"]
+
+    @given(st.lists(st.lists(st.sampled_from(bits), max_size=12).map("".join), max_size=4))
+    def check(texts):
+        for got, text in zip(parts.summaries(texts), texts, strict=True):
+            want = token_alignment.summary_of(token_alignment.align_text(text, *loaded))
+            assert got[:3] == want[:3] and got.links.tolist() == want.links.tolist()
+
+    check()
+
+
+def test_a_part_that_stands_often_is_aligned_once(tokenizers, monkeypatch):
+    read = []
+    align = token_alignment.align_text
+    monkeypatch.setattr(token_alignment, "align_text", lambda text, *loaded: read.append(text) or align(text, *loaded))
+    parts = token_alignment.AlignedParts(*_tokenizers(tokenizers))
+    texts = ["The river rose.\nThe river fell. " * 1000] * 3
+    first, *others = [*parts.summaries(texts), *parts.summaries(texts)]
+    assert first.n_a > 8000 and {other.groups for other in others} == {first.groups}
+    assert sum(map(len, read)) < 100
+
+
 def test_all_fields_and_other_columns(spark, tokenizers):
     align = token_alignment.align_tokens(*(os.path.join(tokenizers, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
     text = "The river rose."
