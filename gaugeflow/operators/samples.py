@@ -19,12 +19,13 @@ def latest_loads(raw: DataFrame) -> DataFrame:
     """One raw row per ``sample_id``: the one from its highest ``load_id``.
 
     Rows equal in ``sample_id`` and ``load_id`` are identical, so ties need no
-    rule. ``max_by`` is an aggregate, so Spark keeps one candidate per sample
-    map-side before the shuffle instead of sorting every row.
+    rule. Spark sorts the rows to pick whole rows. They are dealt by sample
+    first, so that no task sorts all rows of a file.
     """
     best = F.max_by(F.struct(*_KEEP), F.col("load_id"))
     return (
-        raw.groupBy("sample_id")
+        raw.repartition("sample_id")
+        .groupBy("sample_id")
         .agg(F.max("load_id").alias("load_id"), best.alias("r"))
         .select("sample_id", "load_id", "r.*")
     )

@@ -71,3 +71,17 @@ def test_sample_sheets_by_header_and_inferred_scan(spark, scratch_dir):
     ]
     inferred = read_csv_inferred(spark, path)
     assert dict(inferred.dtypes)["sample_id"] == "int"
+
+
+def _assert_rows_are_dealt_before_they_are_sorted(df):
+    """No task that reads a table sorts it: a file may hold all samples."""
+    for below in df._jdf.queryExecution().executedPlan().toString().split("Exchange ")[1:]:
+        read, scan, _ = below.partition("Scan ")
+        assert not scan or "Sort" not in read
+
+
+def test_latest_loads_are_picked_after_the_rows_are_dealt(spark):
+    latest = samples.latest_loads(_deliveries(spark))
+    _assert_rows_are_dealt_before_they_are_sorted(latest)
+    highest = {r[0]: r[1] for r in _deliveries(spark).groupBy("sample_id").agg({"load_id": "max"}).collect()}
+    assert highest and {r.sample_id: r.load_id for r in latest.collect()} == highest
