@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from fixtures import sample_row, samples_df
-from gaugeflow.operators import quality, samples
+from gaugeflow.operators import fact, quality, rain, samples
 from gaugeflow.sources.readers import read_csv_inferred, read_sample_sheets
 
 
@@ -85,3 +85,13 @@ def test_latest_loads_are_picked_after_the_rows_are_dealt(spark):
     _assert_rows_are_dealt_before_they_are_sorted(latest)
     highest = {r[0]: r[1] for r in _deliveries(spark).groupBy("sample_id").agg({"load_id": "max"}).collect()}
     assert highest and {r.sample_id: r.load_id for r in latest.collect()} == highest
+
+
+def _daily(spark):
+    return spark.sql("SELECT 7L AS station_id, DATE'2024-01-01' AS obs_date, 2.5D AS rain_mm, 24L AS n_readings, 'adequate' AS coverage")
+
+
+def test_rain_up_to_a_sample_does_not_sort_samples_where_they_are_read(spark):
+    found = fact.sample_asof_rain(samples.refine_samples(_deliveries(spark)), rain.rain_recency(_daily(spark)))
+    _assert_rows_are_dealt_before_they_are_sorted(found)
+    assert {r.sample_id: (r.lag_days, r.rain_mm) for r in found.collect()} == {1: (1, 2.5), 2: (2, 2.5), 3: (4, 2.5), 4: (4, 2.5)}
