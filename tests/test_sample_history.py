@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from fixtures import sample_row, samples_df
-from gaugeflow.operators import fact, quality, rain, samples
+from gaugeflow.operators import fact, forecast, quality, rain, samples
 from gaugeflow.sources.readers import read_csv_inferred, read_sample_sheets
 
 
@@ -95,3 +95,10 @@ def test_rain_up_to_a_sample_does_not_sort_samples_where_they_are_read(spark):
     found = fact.sample_asof_rain(samples.refine_samples(_deliveries(spark)), rain.rain_recency(_daily(spark)))
     _assert_rows_are_dealt_before_they_are_sorted(found)
     assert {r.sample_id: (r.lag_days, r.rain_mm) for r in found.collect()} == {1: (1, 2.5), 2: (2, 2.5), 3: (4, 2.5), 4: (4, 2.5)}
+
+
+def test_forecast_features_do_not_sort_samples_where_they_are_read(spark):
+    gold = fact.sample_fact(samples.refine_samples(_deliveries(spark)), rain.rain_recency(_daily(spark)))
+    features = forecast.forecast_features(gold, _daily(spark))
+    _assert_rows_are_dealt_before_they_are_sorted(features)
+    assert {r.sample_id: r.rain_prev_3d for r in features.collect()} == {1: 2.5, 2: 2.5, 3: None, 4: None}
