@@ -1,6 +1,6 @@
 """Heavy-rain alerts kept current while readings stream in.
 
-The stream's state holds the versions of each reading, so a reading that is
+The versions of each reading are kept beside the checkpoint, so a reading that is
 exported again replaces its earlier version and a repeat changes nothing. Each
 micro-batch changes the stored totals of some hours, and the alerts of the
 months that these hours reach are found anew. Nothing is dropped for lateness.
@@ -8,7 +8,7 @@ months that these hours reach are found anew. Nothing is dropped for lateness.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +16,18 @@ from gaugeflow.functions import parse as P
 from gaugeflow.operators import alerts
 from gaugeflow.sources.lake import Lake
 from gaugeflow.sources.monthly import MonthlyTable
-from gaugeflow.streaming.open_hours import keyed_state
+from gaugeflow.sources.storage import children
 
+_VERSION = T.StructType(
+    [
+        # Compared in this order: the version in the greatest file counts.
+        T.StructField("source_file", T.StringType()),
+        T.StructField("station_id", T.LongType()),
+        T.StructField("hour_start", T.TimestampNTZType()),
+        T.StructField("amount_mm", T.DecimalType(38, 18)),
+    ]
+)
+_READINGS = T.StructType([T.StructField("reading_id", T.LongType()), T.StructField("version", _VERSION)])
 _HOURS = T.StructType(
     [
         T.StructField("station_id", T.LongType()),
@@ -91,24 +101,42 @@ class AlertTables:
         return alerts.joined_alerts(self._months.read().select("station_id", F.inline("spans")))
 
 
-def _version_changes(rows: DataFrame) -> DataFrame:
-    """What the new version of each reading takes from one hour and adds to another."""
-    timed = rows.select(
-        "reading_id", "source_file", "station_id", P.local_time("observed_at").alias("observed"), "amount"
-    ).select(
-        "reading_id",
-        F.struct(
-            "source_file",
-            "station_id",
-            P.hour_start(F.col("observed")).alias("hour_start"),
-            P.parse_decimal("amount").alias("amount_mm"),
-            # The same for all rows of a micro-batch, also when it runs again.
-            F.current_timestamp().alias("seen"),
-        ).alias("version"),
-    )
-    versions = timed.groupBy("reading_id").agg(F.collect_set("version").alias("versions"))
-    earlier = F.filter("versions", lambda v: v["seen"] != F.current_timestamp())
-    return versions.select(F.array_max(earlier).alias("old"), F.array_max("versions").alias("new"))
+class ReadingVersions:
+    """The version of each reading that counts, by micro-batch, in a folder beside the stream's ``checkpoint``.
+
+    A batch writes a folder of its own and looks its readings up in those of
+    earlier batches. So it may run again after a failure, and what is stored is
+    never rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._spark = spark
+        self._path = f"{checkpoint.rstrip('/')}/reading-versions"
+
+    def replace(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the readings in ``rows``; return the ``old`` and ``new`` version of each."""
+        folder = f"{self._path}/batch={batch}"
+        # Dealt by reading first, so that rows are sorted once, to pick the greatest version.
+        versions = _versions(rows).repartition("reading_id").groupBy("reading_id").agg(F.max("version").alias("version"))
+        versions.write.mode("overwrite").parquet(folder)
+        read = self._spark.read.schema(_READINGS)
+        found = read.parquet(folder)
+        before = [n for n in children(self._spark, self._path) if int(n.removeprefix("batch=")) < batch]
+        if not before:
+            return found.select(F.lit(None).cast(_VERSION).alias("old"), F.col("version").alias("new"))
+        same = F.col("stored.reading_id").eqNullSafe(F.col("found.reading_id"))
+        stored = read.parquet(*[f"{self._path}/{name}" for name in before]).alias("stored")
+        stored = stored.join(found.alias("found"), same, "left_semi").groupBy("reading_id").agg(F.max("version").alias("old"))
+        both = found.alias("found").join(stored.alias("stored"), same, "left")
+        return both.select("old", F.greatest("old", "version").alias("new"))
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    observed = P.parsed_once(observed=P.local_time("observed_at"))
+    timed = rows.select("reading_id", "source_file", "station_id", "amount", observed)
+    hour, amount = P.hour_start(F.col("observed")), P.parse_decimal("amount")
+    version = F.struct("source_file", "station_id", hour.alias("hour_start"), amount.alias("amount_mm"))
+    return timed.select("reading_id", version.alias("version"))
 
 
 def _part(version: str, amount: Column) -> Column:
@@ -123,15 +151,15 @@ def stream_rain_alerts(
     lake: Lake, source: DataFrame, checkpoint: str, threshold_mm: float = alerts.THRESHOLD_MM
 ) -> DataFrame:
     """Maintain heavy-rain alerts from a stream of raw rows, in any order and batching."""
-    tables = AlertTables(lake, threshold_mm)
+    tables, readings = AlertTables(lake, threshold_mm), ReadingVersions(lake.spark, checkpoint)
     old, new = _part("old", -F.col("old.amount_mm")), _part("new", F.col("new.amount_mm"))
 
     def sink(batch: DataFrame, number: int) -> None:
-        parts = batch.select(F.inline(F.array(old, new))).where("hour_start IS NOT NULL AND added_mm IS NOT NULL")
+        replaced = readings.replace(batch, number)
+        parts = replaced.select(F.inline(F.array(old, new))).where("hour_start IS NOT NULL AND added_mm <> 0")
         changes = parts.groupBy("station_id", "hour_start").agg(F.sum("added_mm").alias("added_mm"))
         tables.apply(changes.where("added_mm <> 0"), number)
 
-    with keyed_state(lake.spark):
-        stream = _version_changes(source).writeStream.outputMode("update").foreachBatch(sink)
-        stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    stream = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    stream.trigger(availableNow=True).start().awaitTermination()
     return tables.alerts()

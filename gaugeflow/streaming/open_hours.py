@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugeflow.sources.storage import change_folder, children, holds_rows, remove_folder
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: A part of an hour's totals; the hour is the sum of its parts.
 HOUR_PART = T.StructType(
     [
@@ -28,17 +23,6 @@ _OPEN = T.StructType(
 )
 
 
-@contextmanager
-def keyed_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, outside the memory of the executors' heap."""
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PROVIDER, before)
-
-
 class OpenHours:
     """Adds micro-batches of readings up by station and hour, and puts each hour in ``path`` when it closes.
 

@@ -11,7 +11,7 @@ from gaugeflow.sources import schemas
 from gaugeflow.sources.lake import Lake
 from gaugeflow.sources.readers import RawTables
 from gaugeflow.streaming import rain_streams as S
-from gaugeflow.streaming.alert_stream import AlertTables, stream_rain_alerts
+from gaugeflow.streaming.alert_stream import AlertTables, ReadingVersions, stream_rain_alerts
 from gaugeflow.streaming.open_hours import OpenHours, open_hours
 
 
@@ -197,3 +197,23 @@ def test_an_alert_batch_that_runs_again_changes_nothing(spark, scratch_dir):
     assert tables.alerts().count() == 0
     tables.apply(changes, 1)
     assert [r.peak_mm for r in tables.alerts().collect()] == [80.0]
+
+
+def test_a_batch_of_readings_meets_only_stored_versions_of_earlier_batches(spark, scratch_dir):
+    """Made-up readings; the second batch runs twice, and the third brings an older file late."""
+    versions = ReadingVersions(spark, os.path.join(scratch_dir, "ckpt"))
+
+    def replaced(batch, *readings):
+        rows = [(i, 7, "2024-01-05 10:20:00", amount, file) for i, amount, file in readings]
+        frame = spark.createDataFrame(
+            rows, "reading_id long, station_id long, observed_at string, amount string, source_file string"
+        )
+        pairs = versions.replace(frame, batch).selectExpr("old.amount_mm AS old", "new.amount_mm AS new").collect()
+        return {(r.old and int(r.old), int(r.new)) for r in pairs}
+
+    assert replaced(0, (1, "5", "b"), (1, "4", "a"), (2, "1", "a")) == {(None, 5), (None, 1)}
+    for _ in range(2):
+        assert replaced(1, (1, "9", "c"), (3, "2", "c")) == {(5, 9), (None, 2)}
+    assert replaced(2, (1, "4", "a")) == {(9, 9)}
+    # The stored versions are the only state.
+    assert os.listdir(os.path.join(scratch_dir, "ckpt")) == ["reading-versions"]
